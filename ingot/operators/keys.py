@@ -84,10 +84,12 @@ def number_within_groups(
     """
     seq = "_grp_seq"
     numbered = dense_sequence(df, [*groups, *order], seq, partitions)
+    renamed = {g: f"_grp_key_{i}" for i, g in enumerate(groups)}
     firsts = numbered.groupBy(*groups).agg(F.min(seq).alias("_grp_first"))
-    cond = [numbered[g].eqNullSafe(firsts[g]) for g in groups]
+    firsts = firsts.select(*[F.col(g).alias(r) for g, r in renamed.items()], "_grp_first")
+    cond = [F.col(g).eqNullSafe(F.col(r)) for g, r in renamed.items()]
     joined = numbered.join(firsts, cond, "inner")
     return joined.select(
-        *[numbered[c] for c in df.columns],
+        *df.columns,
         (F.col(seq) - F.col("_grp_first") + 1).cast("int").alias(name),
     )

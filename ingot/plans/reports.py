@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from ingot.functions.dates import int_date
 from ingot.operators.joins import lookup_join
 from ingot.operators.sketches import approx_distinct, approx_quantile, heavy_hitters
-from ingot.plans.gold import Gold
-from ingot.plans.silver import Silver
+from ingot.plans.gold import GOLD_CTES_SQL, Gold
+from ingot.plans.silver import SILVER_PRODUCTS_CTE_SQL, SILVER_SALES_CTE_SQL, Silver
 from ingot.sources.extracts import Extracts
 
 
@@ -155,3 +155,66 @@ def approx_heavy_hitter_products(spark: SparkSession, source_dir: str, min_share
     sales = Extracts(spark, source_dir)["crm_sales_details"]
     hitters = heavy_hitters(sales, "sls_prd_key", min_share)
     return hitters.select(F.col("key").alias("sls_prd_key"), "estimated_share")
+
+
+SALES_BY_COUNTRY_YEAR_SQL = f"""
+WITH {GOLD_CTES_SQL}
+SELECT dc.country, CAST(year(fs.order_date) AS INTEGER) AS order_year,
+  CAST(sum(fs.sales) AS BIGINT) AS revenue, CAST(sum(fs.quantity) AS BIGINT) AS quantity,
+  count(DISTINCT fs.order_number) AS orders, count(*) AS lines
+FROM fs LEFT JOIN dc ON fs.customer_key = dc.customer_key
+GROUP BY 1, 2
+"""
+
+SALES_BY_CATEGORY_YEAR_SQL = f"""
+WITH {GOLD_CTES_SQL}
+SELECT dp.category, dp.subcategory, CAST(year(fs.order_date) AS INTEGER) AS order_year,
+  CAST(sum(fs.sales) AS BIGINT) AS revenue, CAST(sum(fs.quantity) AS BIGINT) AS quantity, count(*) AS lines
+FROM fs LEFT JOIN dp ON fs.product_key = dp.product_key
+GROUP BY 1, 2, 3
+"""
+
+TOP_PRODUCTS_BY_REVENUE_SQL = f"""
+WITH {GOLD_CTES_SQL},
+r AS (SELECT product_key, CAST(sum(sales) AS BIGINT) AS revenue FROM fs
+      WHERE product_key IS NOT NULL GROUP BY 1 HAVING sum(sales) IS NOT NULL),
+rk AS (SELECT *, CAST(rank() OVER (ORDER BY revenue DESC) AS INTEGER) AS rank FROM r)
+SELECT rk.product_key, dp.product_number, dp.product_name, rk.revenue, rk.rank
+FROM rk LEFT JOIN dp ON rk.product_key = dp.product_key
+WHERE rk.rank <= 10
+"""
+
+CUSTOMER_ORDER_SUMMARY_SQL = f"""
+WITH {GOLD_CTES_SQL}
+SELECT fs.customer_key, dc.customer_id, count(DISTINCT fs.order_number) AS orders, count(*) AS lines,
+  CAST(sum(fs.sales) AS BIGINT) AS revenue, min(fs.order_date) AS first_order_date, max(fs.order_date) AS last_order_date
+FROM fs LEFT JOIN dc ON fs.customer_key = dc.customer_key
+WHERE fs.customer_key IS NOT NULL
+GROUP BY 1, 2
+"""
+
+FACT_SALES_HISTORICAL_SQL = f"""
+WITH {SILVER_PRODUCTS_CTE_SQL}, {SILVER_SALES_CTE_SQL}
+SELECT ss.sls_order_num AS order_number, ss.sls_cust_id AS customer_id, ss.sls_order_dt AS order_date,
+  ss.sls_sales AS sales, ss.sls_quantity AS quantity, ss.sls_price AS price,
+  sp.prd_id AS product_id, sp.prd_cost AS cost, sp.prd_line AS product_line
+FROM ss LEFT JOIN sp ON ss.sls_prd_key = sp.prd_key AND sp.prd_start_dt <= ss.sls_order_dt
+  AND (sp.prd_end_dt IS NULL OR sp.prd_end_dt >= ss.sls_order_dt)
+"""
+
+# Exact figures the approximate reports are checked against (estimates, not oracles).
+EXACT_DISTINCT_CUSTOMERS_BY_YEAR_SQL = f"""
+WITH {SILVER_SALES_CTE_SQL}
+SELECT CAST(year(sls_order_dt) AS INTEGER) AS order_year, count(*) AS lines, count(DISTINCT sls_cust_id) AS customers
+FROM ss GROUP BY 1
+"""
+
+EXACT_PRODUCT_SHARES_SQL = """
+SELECT sls_prd_key, count(*) / (SELECT count(*) FROM crm_sales_details) AS share
+FROM crm_sales_details GROUP BY 1
+"""
+
+EXACT_SALES_BY_CATEGORY_SQL = f"""
+WITH {GOLD_CTES_SQL}
+SELECT dp.category, fs.sales FROM fs LEFT JOIN dp ON fs.product_key = dp.product_key
+"""

@@ -36,6 +36,17 @@ COMMIT_SCHEMA = T.StructType(
     ]
 )
 
+RELEASE_SCHEMA = T.StructType(
+    [
+        T.StructField("release", T.StringType()),
+        T.StructField("table_name", T.StringType()),
+        T.StructField("version", T.StringType()),
+        T.StructField("run_id", T.StringType()),
+        T.StructField("row_count", T.LongType()),
+        T.StructField("committed_at", T.StringType()),
+    ]
+)
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -43,6 +54,8 @@ class Commit:
     run_id: str
     row_count: int
     committed_at: str
+    # Order of the commit among all commits of the table (a release commits several tables).
+    sequence: str = ""
 
 
 def new_version() -> str:
@@ -50,6 +63,10 @@ def new_version() -> str:
     return f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
+def _now() -> str:
+    return dt.datetime.now(dt.timezone.utc).isoformat()
+
+
 class TableStore:
     """Tables of one warehouse root, addressed by (layer, name)."""
 
@@ -61,15 +78,26 @@ class TableStore:
     def table_path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
-    def commits(self, layer: str, name: str) -> list[Commit]:
-        """Committed versions of a table, oldest first (one small record each)."""
-        path = f"{self.table_path(layer, name)}/_commits/*"
+    def data_path(self, layer: str, name: str, version: str) -> str:
+        return f"{self.table_path(layer, name)}/{version}"
+
+    def _read_records(self, path: str, schema: T.StructType) -> list:
         try:
-            rows = self.spark.read.schema(COMMIT_SCHEMA).json(path).collect()
+            return self.spark.read.schema(schema).json(path).collect()
         except AnalysisException:
             return []
-        commits = [Commit(r.version, r.run_id, r.row_count, r.committed_at) for r in rows]
-        return sorted(commits, key=lambda c: c.version)
+
+    def commits(self, layer: str, name: str) -> list[Commit]:
+        """Committed versions of a table, oldest first (one small record each)."""
+        rows = self._read_records(f"{self.table_path(layer, name)}/_commits/*", COMMIT_SCHEMA)
+        commits = [Commit(r.version, r.run_id, r.row_count, r.committed_at, r.version) for r in rows]
+        released = self._read_records(f"{self.root}/{layer}/_releases/*", RELEASE_SCHEMA)
+        commits += [
+            Commit(r.version, r.run_id, r.row_count, r.committed_at, r.release)
+            for r in released
+            if r.table_name == name
+        ]
+        return sorted(commits, key=lambda c: c.sequence)
 
     def current(self, layer: str, name: str) -> Commit | None:
         commits = self.commits(layer, name)
@@ -83,24 +111,45 @@ class TableStore:
         commit = self.current(layer, name)
         if commit is None:
             raise FileNotFoundError(f"no committed version of {layer}.{name} under {self.root}")
-        return self.spark.read.parquet(f"{self.table_path(layer, name)}/{commit.version}")
+        return self.spark.read.parquet(self.data_path(layer, name, commit.version))
 
-    def write(self, df: DataFrame, layer: str, name: str, run_id: str) -> Commit:
-        """Write a new version and make it current; the row count is observed during the write."""
+    def write_data(self, df: DataFrame, layer: str, name: str) -> tuple[str, int]:
+        """Write a new, not yet visible version; returns its name and row count.
+
+        The row count is observed during the write, without a second pass.
+        """
         version = new_version()
-        data_path = f"{self.table_path(layer, name)}/{version}"
         observation = Observation(f"rows_{version.replace('-', '_')}")
-        df.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(data_path)
-        rows = int(observation.get["rows"])
-        commit = Commit(version, run_id, rows, dt.datetime.now(dt.timezone.utc).isoformat())
-        record = self.spark.createDataFrame([tuple(commit.__dict__.values())], COMMIT_SCHEMA)
-        record.coalesce(1).write.mode("errorifexists").json(
-            f"{self.table_path(layer, name)}/_commits/{version}"
-        )
+        counted = df.observe(observation, F.count(F.lit(1)).alias("rows"))
+        counted.write.mode("errorifexists").parquet(self.data_path(layer, name, version))
+        return version, int(observation.get["rows"])
+
+    def commit(self, layer: str, name: str, version: str, rows: int, run_id: str) -> Commit:
+        """Make a written version current."""
+        commit = Commit(version, run_id, rows, _now(), version)
+        record = self.spark.createDataFrame([(version, run_id, rows, commit.committed_at)], COMMIT_SCHEMA)
+        record.coalesce(1).write.mode("errorifexists").json(f"{self.table_path(layer, name)}/_commits/{version}")
         if self.register:
-            self._register(layer, name, data_path)
+            self._register(layer, name, self.data_path(layer, name, version))
         return commit
 
+    def write(self, df: DataFrame, layer: str, name: str, run_id: str) -> Commit:
+        """Write a new version and make it current."""
+        version, rows = self.write_data(df, layer, name)
+        return self.commit(layer, name, version, rows, run_id)
+
+    def release(self, layer: str, versions: dict[str, tuple[str, int]], run_id: str) -> dict[str, Commit]:
+        """Make written versions of several tables current together, with one record."""
+        release = new_version()
+        at = _now()
+        rows = [(release, name, version, run_id, count, at) for name, (version, count) in versions.items()]
+        record = self.spark.createDataFrame(rows, RELEASE_SCHEMA)
+        record.coalesce(1).write.mode("errorifexists").json(f"{self.root}/{layer}/_releases/{release}")
+        if self.register:
+            for name, (version, _) in versions.items():
+                self._register(layer, name, self.data_path(layer, name, version))
+        return {name: Commit(version, run_id, count, at, release) for name, (version, count) in versions.items()}
+
     def ensure(self, layer: str, name: str, schema: T.StructType) -> None:
         """Create an empty typed table when the table has no version yet."""
         if not self.exists(layer, name):
