@@ -15,11 +15,19 @@ from ingot.functions.text import col
 
 
 def int_date(c: str | Column) -> Column:
-    """Date from a ``yyyyMMdd`` integer; NULL when NULL, at most 0, not 8 digits or not a date."""
+    """Date from a ``yyyyMMdd`` integer; NULL when NULL, at most 0, not 8 digits or not a date.
+
+    Computed arithmetically (year, month and day by integer division, the day checked against
+    the month's length), which stays in generated code and is several times faster than
+    parsing text with a date formatter.
+    """
     value = col(c)
-    text = value.cast("string")
-    valid = (value > 0) & (F.length(text) == 8)
-    return F.when(valid, F.try_to_date(text, "yyyyMMdd"))
+    year = (value / 10000).cast("int")
+    month = (value / 100).cast("int") % 100
+    day = value % 100
+    shaped = (value >= 10000000) & (value <= 99999999) & (month >= 1) & (month <= 12) & (day >= 1)
+    first = F.make_date(F.when(shaped, year), F.when(shaped, month), F.lit(1))
+    return F.when(shaped & (day <= F.dayofmonth(F.last_day(first))), F.date_add(first, day - 1))
 
 
 def is_bad_int_date(c: str | Column) -> Column:

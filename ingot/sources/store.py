@@ -36,6 +36,9 @@ COMMIT_SCHEMA = T.StructType(
     ]
 )
 
+# One row per table attempted in a release.  Rows with status 'ok' publish their version;
+# the others record a failed load (the table keeps its previous version).  The records of a
+# layer are also its load audit, and carry the run's load time and as_of for restarts.
 RELEASE_SCHEMA = T.StructType(
     [
         T.StructField("release", T.StringType()),
@@ -44,6 +47,11 @@ RELEASE_SCHEMA = T.StructType(
         T.StructField("run_id", T.StringType()),
         T.StructField("row_count", T.LongType()),
         T.StructField("committed_at", T.StringType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("seconds", T.DoubleType()),
+        T.StructField("error", T.StringType()),
+        T.StructField("load_time", T.StringType()),
+        T.StructField("as_of", T.StringType()),
     ]
 )
 
@@ -67,13 +75,25 @@ def _now() -> str:
     return dt.datetime.now(dt.timezone.utc).isoformat()
 
 
+# Catalog tables this process registered, by (layer, name), with the root that owns them.
+_REGISTERED: dict[tuple[str, str], str] = {}
+
+
 class TableStore:
-    """Tables of one warehouse root, addressed by (layer, name)."""
+    """Tables of one warehouse root, addressed by (layer, name).
+
+    A store instance reads each table's commit log once and then follows its own commits, so
+    a job that writes and re-reads tables does not list storage again.
+    """
 
     def __init__(self, spark: SparkSession, root: str, register: bool = True):
         self.spark = spark
         self.root = root.rstrip("/")
         self.register = register
+        self._known: dict[tuple[str, str], list[Commit]] = {}
+        self._releases: dict[str, list] = {}
+        self._schemas: dict[str, T.StructType] = {}
+        self._release_rows: dict[str, list[tuple]] = {}
 
     def table_path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
@@ -89,13 +109,20 @@ class TableStore:
 
     def commits(self, layer: str, name: str) -> list[Commit]:
         """Committed versions of a table, oldest first (one small record each)."""
+        if (layer, name) not in self._known:
+            self._known[(layer, name)] = self._load_commits(layer, name)
+        return list(self._known[(layer, name)])
+
+    def _load_commits(self, layer: str, name: str) -> list[Commit]:
         rows = self._read_records(f"{self.table_path(layer, name)}/_commits/*", COMMIT_SCHEMA)
         commits = [Commit(r.version, r.run_id, r.row_count, r.committed_at, r.version) for r in rows]
-        released = self._read_records(f"{self.root}/{layer}/_releases/*", RELEASE_SCHEMA)
+        if layer not in self._releases:
+            self._releases[layer] = self._read_records(f"{self.root}/{layer}/_releases/*", RELEASE_SCHEMA)
+        released = self._releases[layer]
         commits += [
             Commit(r.version, r.run_id, r.row_count, r.committed_at, r.release)
             for r in released
-            if r.table_name == name
+            if r.table_name == name and (r.status or "ok") == "ok"
         ]
         return sorted(commits, key=lambda c: c.sequence)
 
@@ -122,6 +149,7 @@ class TableStore:
         observation = Observation(f"rows_{version.replace('-', '_')}")
         counted = df.observe(observation, F.count(F.lit(1)).alias("rows"))
         counted.write.mode("errorifexists").parquet(self.data_path(layer, name, version))
+        self._schemas[self.data_path(layer, name, version)] = df.schema
         return version, int(observation.get["rows"])
 
     def commit(self, layer: str, name: str, version: str, rows: int, run_id: str) -> Commit:
@@ -129,26 +157,77 @@ class TableStore:
         commit = Commit(version, run_id, rows, _now(), version)
         record = self.spark.createDataFrame([(version, run_id, rows, commit.committed_at)], COMMIT_SCHEMA)
         record.coalesce(1).write.mode("errorifexists").json(f"{self.table_path(layer, name)}/_commits/{version}")
+        self._remember(layer, name, commit)
         if self.register:
             self._register(layer, name, self.data_path(layer, name, version))
         return commit
 
+    def _remember(self, layer: str, name: str, commit: Commit) -> None:
+        known = self.commits(layer, name)
+        self._known[(layer, name)] = sorted(known + [commit], key=lambda c: c.sequence)
+
     def write(self, df: DataFrame, layer: str, name: str, run_id: str) -> Commit:
         """Write a new version and make it current."""
         version, rows = self.write_data(df, layer, name)
         return self.commit(layer, name, version, rows, run_id)
 
-    def release(self, layer: str, versions: dict[str, tuple[str, int]], run_id: str) -> dict[str, Commit]:
-        """Make written versions of several tables current together, with one record."""
+    def release(
+        self,
+        layer: str,
+        versions: dict[str, tuple[str, int]],
+        run_id: str,
+        failures: dict[str, str] | None = None,
+        seconds: dict[str, float] | None = None,
+        run_info: dict[str, str] | None = None,
+    ) -> dict[str, Commit]:
+        """Make written versions of several tables current together, with one record.
+
+        Readers see either all of them or none.  ``failures`` (table -> error) are recorded in
+        the same record without publishing anything for those tables.
+        """
+        failures = failures or {}
+        if not versions and not failures:
+            return {}
+        seconds = seconds or {}
+        run_info = run_info or {}
         release = new_version()
         at = _now()
-        rows = [(release, name, version, run_id, count, at) for name, (version, count) in versions.items()]
+        rows = [
+            (release, name, version, run_id, count, at, "ok", seconds.get(name), None,
+             run_info.get("load_time"), run_info.get("as_of"))
+            for name, (version, count) in versions.items()
+        ] + [
+            (release, name, None, run_id, 0, at, "failed", seconds.get(name), error,
+             run_info.get("load_time"), run_info.get("as_of"))
+            for name, error in failures.items()
+        ]
         record = self.spark.createDataFrame(rows, RELEASE_SCHEMA)
         record.coalesce(1).write.mode("errorifexists").json(f"{self.root}/{layer}/_releases/{release}")
-        if self.register:
-            for name, (version, _) in versions.items():
-                self._register(layer, name, self.data_path(layer, name, version))
-        return {name: Commit(version, run_id, count, at, release) for name, (version, count) in versions.items()}
+        commits = {name: Commit(version, run_id, count, at, release) for name, (version, count) in versions.items()}
+        for name, commit in commits.items():
+            self._remember(layer, name, commit)
+            if self.register:
+                self._register(layer, name, self.data_path(layer, name, commit.version))
+        self._release_rows.setdefault(layer, []).extend(rows)
+        return commits
+
+    def release_log(self, layer: str) -> list[tuple]:
+        """Release records of a layer, as written (for load audits and run metadata)."""
+        if layer not in self._releases:
+            self._releases[layer] = self._read_records(f"{self.root}/{layer}/_releases/*", RELEASE_SCHEMA)
+        stored = [tuple(r) for r in self._releases[layer]]
+        seen = {(r[0], r[1]) for r in stored}
+        return stored + [r for r in self._release_rows.get(layer, []) if (r[0], r[1]) not in seen]
+
+    def register_empty(self, layer: str, name: str, schema: T.StructType) -> None:
+        """Create the catalog table ``layer.name`` with its schema and no rows, if absent."""
+        if not self.register:
+            return
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
+        if not self.spark.catalog.tableExists(f"{layer}.{name}"):
+            path = f"{self.table_path(layer, name)}/_empty"
+            self.spark.catalog.createTable(f"{layer}.{name}", path=path, source="parquet", schema=schema)
+            _REGISTERED[(layer, name)] = self.root
 
     def ensure(self, layer: str, name: str, schema: T.StructType) -> None:
         """Create an empty typed table when the table has no version yet."""
@@ -156,21 +235,19 @@ class TableStore:
             self.write(self.spark.createDataFrame([], schema), layer, name, run_id="create")
 
     def _register(self, layer: str, name: str, data_path: str) -> None:
-        """Point the catalog table ``layer.name`` at the new version (external table)."""
+        """Point the catalog table ``layer.name`` at the new version (an external table).
+
+        Only tables this store registered are replaced; a catalog table of the same name
+        created by someone else is left alone.  The schema of the written DataFrame is passed
+        along, so the catalog does not infer it from the files again.
+        """
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
         qualified = f"`{layer}`.`{name}`"
         if self.spark.catalog.tableExists(f"{layer}.{name}"):
-            location = self._location(qualified) or ""
-            if self.root.split("://")[-1] not in location:
-                # A table of the same name that this store does not own: leave it alone.
+            if _REGISTERED.get((layer, name)) != self.root:
                 return
             # External table: dropping it removes the catalog entry only, never data.
             self.spark.sql(f"DROP TABLE {qualified}")
-        self.spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{data_path}'")
-
-    def _location(self, qualified: str) -> str | None:
-        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}").collect()
-        for row in rows:
-            if row.col_name == "Location":
-                return row.data_type
-        return None
+        schema = self._schemas.get(data_path) or self.spark.read.parquet(data_path).schema
+        self.spark.catalog.createTable(f"{layer}.{name}", path=data_path, source="parquet", schema=schema)
+        _REGISTERED[(layer, name)] = self.root

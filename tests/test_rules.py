@@ -60,6 +60,27 @@ def test_int_dates(spark):
     assert got == [dt.date(2011, 1, 5), None, None, None, None, None, None, None]
 
 
+def test_int_dates_agree_with_calendar(spark):
+    import random
+
+    rnd = random.Random(5)
+    values = [rnd.randint(10000000, 99999999) for _ in range(3000)]
+    values += [19000229, 20000229, 20240229, 20230229, 20231231, 20231301, 20230100, 99991231, 10000101, 100000000, 9999999]
+    values += [y * 10000 + m * 100 + d for y in (1999, 2000, 2100) for m in range(0, 14) for d in (0, 1, 28, 29, 30, 31, 32)]
+    df = spark.createDataFrame([(v,) for v in values], "d int")
+    got = {r.d: r.x for r in df.select("d", int_date("d").alias("x")).collect()}
+
+    def expected(v):
+        if not 10000000 <= v <= 99999999:
+            return None
+        try:
+            return dt.date(v // 10000, v // 100 % 100, v % 100)
+        except ValueError:
+            return None
+
+    assert all(got[v] == expected(v) for v in values)
+
+
 def test_text_dates(spark):
     values = ["5/7/2018", "05/07/2018", "12/31/2019", "2/30/2018", "NA", "0/0/0", "1/31/18", "31/1/2018", None, "1/5/2018 "]
     df = spark.createDataFrame([(v,) for v in values], "t string")

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ingot.plans import gold, warehouse
-from ingot.plans.warehouse import RefreshFailed, refresh_warehouse, run_bronze, run_gold, run_silver, start_run
+from ingot.plans.warehouse import RefreshFailed, load_audit, refresh_warehouse, run_bronze, run_gold, run_silver, start_run
 from ingot.sources.extracts import Extracts
 from ingot.sources.schemas import BRONZE_ORDER
 from ingot.sources.store import TableStore
@@ -66,10 +66,12 @@ def test_failed_bronze_table_keeps_previous_and_stops_refresh(spark, data_root,
                 f"{data_root}/sf0.001/{name}.parquet"
             ) else shutil.copy(f"{data_root}/sf0.001/{name}.parquet", f"{source}/{name}.parquet")
     spark.createDataFrame([(1, 2.5)], "cid int, cntry double").write.parquet(f"{source}/erp_loc_a101.parquet")
-    rows = {r["table_name"]: r for r in run_bronze(store, Extracts(spark, source), "run-x")}
+    rows = {r["table_name"]: r for r in run_bronze(store, Extracts(spark, source), start_run(store))}
     assert rows["erp_loc_a101"]["status"] == "failed"
     assert rows["crm_cust_info"]["status"] == "ok" and rows["erp_px_cat_g1v2"]["status"] == "ok"
     assert store.current("bronze", "erp_loc_a101") == before
+    audit = load_audit(store).filter("layer = 'bronze' and status = 'failed'").collect()
+    assert [r.table_name for r in audit] == ["erp_loc_a101"] and audit[0].error
     with pytest.raises(RefreshFailed):
         refresh_warehouse(spark, source, root)
 
@@ -78,7 +80,7 @@ def test_restart_with_same_run_id_writes_nothing_twice(spark, data_root, scratch
     source = f"{data_root}/sf0.001"
     store = TableStore(spark, f"{scratch}/warehouse")
     run = start_run(store, "run-restart")
-    run_bronze(store, Extracts(spark, source), run.run_id)
+    run_bronze(store, Extracts(spark, source), run)
     # Stopped here; the restart reuses the run and skips what it already published.
     versions = {n: store.current("bronze", n).version for n in BRONZE_ORDER}
     out = refresh_warehouse(spark, source, store.root, run_id="run-restart")
@@ -94,9 +96,9 @@ def test_gold_release_switches_three_tables_together(spark, data_root, scratch):
     source = f"{data_root}/sf0.001"
     store = TableStore(spark, f"{scratch}/warehouse")
     run = start_run(store)
-    run_bronze(store, Extracts(spark, source), run.run_id)
+    run_bronze(store, Extracts(spark, source), run)
     run_silver(store, run)
-    rows = {r["table_name"]: r for r in run_gold(store, run.run_id)}
+    rows = {r["table_name"]: r for r in run_gold(store, run)}
     sequences = {store.current("gold", n).sequence for n in ("dim_customers", "dim_product", "fact_sales")}
     assert len(sequences) == 1
     assert rows["fact_sales"]["orphan_rows"] == store.read("gold", "fact_sales").filter(
