@@ -1,6 +1,7 @@
 """Joins that stay balanced when one side is small or one key is hot.
 
-* A side is broadcast only after counting that it has at most ``max_rows`` rows.
+* A side is broadcast only after counting its rows and checking rows x estimated row width
+  against a byte bound.
 * Otherwise the join shuffles, and keys that carry a large share of the big side (found with
   a one-pass heavy-hitter summary of the key column) are salted: their big-side rows are
   spread over ``salts`` buckets and the few matching small-side rows are copied into every
@@ -17,14 +18,24 @@ from pyspark.sql import functions as F
 
 from ingot.operators.sketches import hot_keys
 
-# Upper bound on the rows of a side that may be broadcast to every executor.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Upper bound on the estimated size of a side that may be broadcast to every executor.
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
-def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
-    """Return ``(df with a broadcast hint, True)`` when it has at most ``max_rows`` rows."""
+# Estimated bytes per value by type; text is estimated at 20 bytes, other types at 16.
+_TYPE_BYTES = {"boolean": 1, "int": 4, "date": 4, "bigint": 8, "double": 8, "timestamp": 8, "timestamp_ntz": 8, "string": 20}
+
+
+def estimated_row_bytes(df: DataFrame) -> int:
+    """Rough in-memory width of one row, from its column types."""
+    return 8 + sum(_TYPE_BYTES.get(f.dataType.simpleString(), 16) for f in df.schema.fields)
+
+
+def broadcast_if_bounded(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> tuple[DataFrame, bool]:
+    """Return ``(df with a broadcast hint, True)`` when its counted rows times its estimated row
+    width stay within ``max_bytes``; otherwise ``(df, False)``."""
     rows = df.count()
-    if rows <= max_rows:
+    if rows * estimated_row_bytes(df) <= max_bytes:
         return F.broadcast(df), True
     return df, False
 
@@ -74,11 +85,11 @@ def lookup_join(
     base_key: str,
     lookup_key: str,
     how: str = "left",
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
     extra_condition: Column | None = None,
 ) -> DataFrame:
     """Join a lookup: broadcast when its size is bounded, else a salted shuffle join."""
-    hinted, small = broadcast_if_bounded(lookup, max_broadcast_rows)
+    hinted, small = broadcast_if_bounded(lookup, max_broadcast_bytes)
     if small:
         cond = base[base_key] == hinted[lookup_key]
         if extra_condition is not None:

@@ -93,3 +93,32 @@ def number_within_groups(
         *df.columns,
         (F.col(seq) - F.col("_grp_first") + 1).cast("int").alias(name),
     )
+
+
+def next_in_groups(
+    df: DataFrame,
+    groups: Sequence[str],
+    order: Sequence[str | Column],
+    value: str,
+    name: str,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add ``name`` = ``value`` of the next row of the same group in ``order`` (NULL for the last).
+
+    The same result as ``lead(value) OVER (PARTITION BY groups ORDER BY order)`` when ``order``
+    is total within each group, without putting a group in one task: rows are numbered
+    globally (range-partitioned), and each row is joined to the row numbered one after it, a
+    join on a unique, evenly spread key.
+    """
+    pos = "_next_pos"
+    numbered = dense_sequence(df, [*groups, *order], pos, partitions)
+    following = numbered.select(
+        *[F.col(g).alias(f"_next_grp_{i}") for i, g in enumerate(groups)],
+        (F.col(pos) - 1).alias("_next_prev"),
+        F.col(value).alias(name),
+    )
+    cond = [F.col(pos) == F.col("_next_prev")] + [
+        F.col(g).eqNullSafe(F.col(f"_next_grp_{i}")) for i, g in enumerate(groups)
+    ]
+    joined = numbered.join(following, cond, "left")
+    return joined.select(*df.columns, name)

@@ -122,7 +122,10 @@ WHERE problem IS NOT NULL
 
 def admissions_report(df: DataFrame) -> DataFrame:
     """``check_name, column_name, value, row_count`` rows of the combined quality report."""
-    duplicates = duplicate_flags(df).agg(F.count_if(F.col("duplicate_status") == "Duplicate").alias("row_count"))
+    # Every row after the first of its (mrd_no, doa, dod) group is flagged Duplicate, so the
+    # count is the sum of (group size - 1): one partial aggregation, no per-row numbering.
+    groups = df.groupBy(*DUPLICATE_KEY).agg(F.count(F.lit(1)).alias("_n"))
+    duplicates = groups.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint").alias("row_count"))
     duplicates = duplicates.select(
         F.lit("duplicate").alias("check_name"),
         F.lit(None).cast("string").alias("column_name"),

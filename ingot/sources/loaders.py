@@ -41,8 +41,14 @@ def read_by_position(spark: SparkSession, path: str, schema: T.StructType, fmt:
     return raw.select(*[F.col(c).cast(f.dataType).alias(f.name) for c, f in zip(raw.columns, schema.fields)])
 
 
-def check_constraints(df: DataFrame, not_null: Sequence[str], primary_key: Sequence[str]) -> None:
-    """Raise ``ConstraintViolation`` for a NULL in a required column or a repeated key."""
+def check_constraints(
+    df: DataFrame,
+    not_null: Sequence[str],
+    primary_key: Sequence[str],
+    max_length: dict[str, int] | None = None,
+) -> None:
+    """Raise ``ConstraintViolation`` for a NULL in a required column, a repeated key, or text
+    longer than its column's limit (``max_length``: column -> characters)."""
     key_col = F.struct(*primary_key) if len(primary_key) > 1 else F.col(primary_key[0])
     if not_null:
         any_null = None
@@ -58,6 +64,10 @@ def check_constraints(df: DataFrame, not_null: Sequence[str], primary_key: Seque
         )
         if repeated:
             raise ConstraintViolation("PRIMARY KEY", repeated[0].k)
+    for column, limit in (max_length or {}).items():
+        too_long = df.filter(F.length(column) > limit).select(key_col.alias("k")).limit(1).collect()
+        if too_long:
+            raise ConstraintViolation(f"LENGTH({column}) <= {limit}", too_long[0].k)
 
 
 def constrained_load(
@@ -68,9 +78,10 @@ def constrained_load(
     not_null: Sequence[str],
     primary_key: Sequence[str],
     run_id: str | None = None,
+    max_length: dict[str, int] | None = None,
 ) -> DataFrame:
     """Validate, then publish ``df`` as ``layer.name``; returns the published table."""
-    check_constraints(df, not_null, primary_key)
+    check_constraints(df, not_null, primary_key, max_length)
     store.write(df, layer, name, run_id or uuid.uuid4().hex)
     return store.read(layer, name)
 
@@ -79,3 +90,20 @@ def land_table(df: DataFrame, store: TableStore, layer: str, name: str, run_id:
     """Publish ``df`` unchanged as ``layer.name``; returns the published table."""
     store.write(df, layer, name, run_id or uuid.uuid4().hex)
     return store.read(layer, name)
+
+
+def conform(df: DataFrame, target: T.StructType, defaults: dict[str, object] | None = None) -> DataFrame:
+    """Select and cast ``df`` to a target table's columns, in the target's order.
+
+    Columns the target has and ``df`` lacks take their default (NULL unless given), as an
+    ``INSERT INTO t (columns) SELECT ...`` fills omitted columns.
+    """
+    defaults = defaults or {}
+    present = set(df.columns)
+    cols = []
+    for field in target.fields:
+        if field.name in present:
+            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
+        else:
+            cols.append(F.lit(defaults.get(field.name)).cast(field.dataType).alias(field.name))
+    return df.select(*cols)

@@ -7,10 +7,11 @@ from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ingot.plans import landing, staffing
 from ingot.sources.extracts import Extracts
-from ingot.sources.loaders import ConstraintViolation, constrained_load
+from ingot.sources.loaders import ConstraintViolation, conform, constrained_load
 from ingot.sources.schemas import HEART_DATA, MEDICAL_SERVICES
 from ingot.sources.store import TableStore
 
@@ -100,3 +101,16 @@ def test_type_of_control_prediction_held_out(spark):
     assert set(out) == held_out
     correct = sum(out[f].predicted_type_of_control == truth[f] for f in held_out)
     assert correct / len(held_out) >= 0.75
+
+
+def test_length_limit_and_conform(spark, scratch):
+    store = TableStore(spark, scratch, register=False)
+    long_name = [("PT9", "x" * 51) + ("No",) * 9]
+    with pytest.raises(ConstraintViolation) as too_long:
+        constrained_load(_services(spark, long_name), store, "landed", "ms", SERVICE_COLUMNS, ["patient_id"],
+                         max_length={"services": 50})
+    assert too_long.value.key == "PT9" and "services" in too_long.value.rule
+    df = spark.createDataFrame([("2", "a")], "b string, a string")
+    target = T.StructType([MEDICAL_SERVICES["patient_id"], MEDICAL_SERVICES["services"]])
+    out = conform(df, target, {"services": "none"})
+    assert out.columns == ["patient_id", "services"] and out.collect()[0].services == "none"

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ingot.operators.graph import connected_components
 from ingot.operators.imputation import mode_by_group
 from ingot.operators.joins import salted_join
-from ingot.operators.keys import dense_sequence, number_within_groups, surrogate_key
+from ingot.operators.keys import dense_sequence, next_in_groups, number_within_groups, surrogate_key
 from ingot.operators.quality import duplicate_surplus, key_violations, null_profile, value_profile
 from ingot.operators.sketches import heavy_hitters
 
@@ -154,3 +154,14 @@ def test_mode_by_group_breaks_ties_alphabetically(spark):
     )
     got = {r.g: (r.m, r.s) for r in mode_by_group(df, ["g"], "v", "m", "s").collect()}
     assert got == {1: ("B", 2), 2: ("Y", 1), 4: ("X", 2)}
+
+
+def test_next_in_groups_equals_lead_window(spark):
+    from pyspark.sql import Window
+
+    rows = [(k, i, i * 10) for i, k in enumerate(([0] * 900) + [1, 1, 2, None, None] + list(range(3, 60)))]
+    df = spark.createDataFrame(rows, "k int, o int, v int")
+    got = {(r.k, r.o): r.nv for r in next_in_groups(df, ["k"], ["o"], "v", "nv", partitions=6).collect()}
+    lead = df.withColumn("nv", F.lead("v").over(Window.partitionBy("k").orderBy("o")))
+    want = {(r.k, r.o): r.nv for r in lead.collect()}
+    assert got == want

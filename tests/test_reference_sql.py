@@ -49,6 +49,8 @@ CASES = [
     (checks.check_product_category_overlap, checks.CHECK_PRODUCT_CATEGORY_OVERLAP_SQL),
     (checks.profile_code_domains, checks.PROFILE_CODE_DOMAINS_SQL),
     (checks.check_open_versions, checks.CHECK_OPEN_VERSIONS_SQL),
+    (checks.check_silver_sales_measures, checks.CHECK_SILVER_SALES_MEASURES_SQL),
+    (checks.check_silver_product_date_order, checks.CHECK_SILVER_PRODUCT_DATE_ORDER_SQL),
 ]
 
 

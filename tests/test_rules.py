@@ -24,6 +24,7 @@ from ingot.functions.text import (
 from ingot.operators.cleaning import survivorship
 from ingot.operators.quality import zscore_outliers
 from ingot.plans.admissions import duplicate_flags
+from ingot.plans.checks import late_orders
 from ingot.plans.silver import clean_customers, clean_products
 
 
@@ -165,6 +166,8 @@ def test_validity_dates_chain_within_full_key(spark):
     ]
     df = spark.createDataFrame(rows, "prd_id bigint, prd_key string, prd_nm string, prd_cost int, prd_line string, prd_start_dt timestamp_ntz, prd_end_dt timestamp_ntz")
     out = {r.prd_id: r for r in clean_products(df).collect()}
+    balanced = {r.prd_id: r for r in clean_products(df, balanced=True).collect()}
+    assert {k: v.prd_end_dt for k, v in balanced.items()} == {k: v.prd_end_dt for k, v in out.items()}
     assert out[1].cat_id == "AC_HE" and out[1].prd_key == "HL-U509-R" and out[1].prd_cost == 0
     assert out[1].prd_end_dt == dt.date(2012, 6, 30)
     assert out[2].prd_end_dt == dt.date(2013, 6, 30)
@@ -192,3 +195,23 @@ def test_zscore_outliers(spark):
     assert zscore_outliers(constant, "v").count() == 0
     single = spark.createDataFrame([(1, 5), (2, None)], "id int, v int")
     assert zscore_outliers(single, "v").count() == 0
+
+
+def test_late_orders_against_block_medians(spark):
+    # Made-up order lines: numbers 1000..3999, dates rising with the number; a few arrive late.
+    base = dt.date(2012, 1, 1)
+    rows = []
+    late = {1500, 2100, 3333}
+    for n in range(1000, 4000):
+        day = base + dt.timedelta(days=(n - 1000) // 10)
+        if n in late:
+            day = day - dt.timedelta(days=200)
+        rows.append((f"SO{n}", day))
+        if n % 7 == 0:
+            rows.append((f"SO{n}", day))
+    rows.append(("SOX", base))
+    rows.append(("SO1234", None))
+    df = spark.createDataFrame(rows, "sls_order_num string, sls_order_dt date")
+    got = {r.sls_order_num: r.days_early for r in late_orders(df, block=1000, tolerance_days=60).collect()}
+    assert set(got) == {f"SO{n}" for n in late}
+    assert all(days > 60 for days in got.values())
