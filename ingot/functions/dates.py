@@ -14,19 +14,38 @@ from pyspark.sql import functions as F
 from ingot.functions.text import col
 
 
-def int_date(c: str | Column) -> Column:
-    """Date from a ``yyyyMMdd`` integer; NULL when NULL, at most 0, not 8 digits or not a date.
+def _int_date_parts(value: Column) -> tuple[Column, Column, Column]:
+    """(first day of the month, day, shape check) of a ``yyyyMMdd`` integer.
 
-    Computed arithmetically (year, month and day by integer division, the day checked against
-    the month's length), which stays in generated code and is several times faster than
-    parsing text with a date formatter.
+    Year and month are clamped into range before ``make_date`` so it never fails; the shape
+    check rejects values whose real month or day are out of range.
     """
-    value = col(c)
     year = (value / 10000).cast("int")
     month = (value / 100).cast("int") % 100
     day = value % 100
+    first = F.make_date(
+        F.greatest(F.least(year, F.lit(9999)), F.lit(1)),
+        F.greatest(F.least(month, F.lit(12)), F.lit(1)),
+        F.lit(1),
+    )
     shaped = (value >= 10000000) & (value <= 99999999) & (month >= 1) & (month <= 12) & (day >= 1)
-    first = F.make_date(F.when(shaped, year), F.when(shaped, month), F.lit(1))
+    return first, day, shaped
+
+
+def is_int_date(c: str | Column) -> Column:
+    """True when the ``yyyyMMdd`` integer is a real calendar date (NULL for NULL input)."""
+    first, day, shaped = _int_date_parts(col(c))
+    return shaped & (day <= F.dayofmonth(F.last_day(first)))
+
+
+def int_date(c: str | Column) -> Column:
+    """Date from a ``yyyyMMdd`` integer; NULL when NULL, at most 0, not 8 digits or not a date.
+
+    Computed arithmetically (year, month and day by integer division, the day checked against
+    the month's length), which stays a small expression in generated code and is several
+    times faster than parsing text with a date formatter.
+    """
+    first, day, shaped = _int_date_parts(col(c))
     return F.when(shaped & (day <= F.dayofmonth(F.last_day(first))), F.date_add(first, day - 1))
 
 
