@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ingot.functions.codes import HEART_LAB_COLUMNS, HEART_PROFILED_COLUMNS
+from ingot.functions.codes import HEART_COLUMNS, HEART_LAB_COLUMNS, HEART_PROFILED_COLUMNS
 from ingot.functions.dates import mdy_text_date
 from ingot.functions.text import is_decimal_text
 from ingot.operators.keys import number_within_groups
@@ -49,6 +49,11 @@ def profile_admission_nulls(spark: SparkSession, source_dir: str) -> DataFrame:
     return null_profile(_admissions(spark, source_dir))
 
 
+PROFILE_ADMISSION_NULLS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count_if({c} IS NULL) AS null_count FROM heart_data" for c in HEART_COLUMNS
+)
+
+
 def profile_admission_domains(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct values with counts of the columns checked for bad codes and extremes."""
     return value_profile(_admissions(spark, source_dir), HEART_PROFILED_COLUMNS)
@@ -148,3 +153,16 @@ def admissions_report(df: DataFrame) -> DataFrame:
 def profile_admissions(spark: SparkSession, source_dir: str) -> DataFrame:
     """One report: duplicates, NULLs, value domains and stay outliers of the register."""
     return admissions_report(_admissions(spark, source_dir))
+
+
+PROFILE_ADMISSIONS_SQL = f"""
+SELECT 'duplicate' AS check_name, CAST(NULL AS VARCHAR) AS column_name, CAST(NULL AS VARCHAR) AS value,
+  CAST(coalesce(sum(n - 1), 0) AS BIGINT) AS row_count
+FROM (SELECT count(*) AS n FROM heart_data GROUP BY mrd_no, doa, dod) g
+UNION ALL
+{" UNION ALL ".join(f"SELECT 'null', '{c}', NULL, count_if({c} IS NULL) FROM heart_data" for c in HEART_PROFILED_COLUMNS)}
+UNION ALL
+{" UNION ALL ".join(f"SELECT 'domain', '{c}', CAST({c} AS VARCHAR), count(*) FROM heart_data GROUP BY 3" for c in HEART_PROFILED_COLUMNS)}
+UNION ALL
+SELECT 'outlier', 'duration_of_stay', CAST(duration_of_stay AS VARCHAR), count(*) FROM ({ZSCORE_STAY_OUTLIERS_SQL}) o GROUP BY 3
+"""

@@ -168,6 +168,16 @@ def profile_staffing_nulls(spark: SparkSession, source_dir: str) -> DataFrame:
     return nulls.select("column_name", "null_count", F.col("_rows").alias("row_count"))
 
 
+PROFILE_STAFFING_NULLS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count_if({c} IS NULL) AS null_count, (SELECT count(*) FROM hospital_staffing) AS row_count "
+    f"FROM hospital_staffing"
+    for c in (
+        "year", "facility_number", "facility_name", "begin_date", "end_date", "county_name",
+        "type_of_control", "hours_type", "productive_hours", "productive_hours_per_adjusted_patient_day",
+    )
+)
+
+
 def staffing_hours_by_county_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Productive hours and reporting facilities per county and year after cleaning."""
     detail = clean_staffing_rows(_staffing(spark, source_dir)).filter(is_detail_row())
@@ -267,6 +277,27 @@ def facility_identity_clusters(spark: SparkSession, source_dir: str) -> DataFram
     return facility_clusters(_staffing(spark, source_dir))
 
 
+# Reachability over shared fingerprints (pairs within a fingerprint are fine for checking
+# small extracts; the Spark job never builds them).
+FACILITY_IDENTITY_CLUSTERS_SQL = """
+WITH RECURSIVE links AS (
+  SELECT DISTINCT facility_number AS f,
+    CASE WHEN upper(regexp_replace(facility_name, '[^A-Za-z0-9]', '', 'g')) <> ''
+         THEN upper(regexp_replace(facility_name, '[^A-Za-z0-9]', '', 'g')) END AS fp
+  FROM hospital_staffing WHERE facility_number IS NOT NULL),
+edges AS (SELECT DISTINCT a.f AS src, b.f AS dst FROM links a JOIN links b ON a.fp = b.fp),
+reach(src, dst) AS (
+  SELECT DISTINCT f, f FROM links
+  UNION
+  SELECT r.src, e.dst FROM reach r JOIN edges e ON r.dst = e.src),
+comp AS (SELECT src AS f, min(dst) AS cluster_id FROM reach GROUP BY src),
+sizes AS (SELECT cluster_id, count(*) AS cluster_size FROM comp GROUP BY 1),
+names AS (SELECT c.cluster_id, count(DISTINCT l.fp) AS name_count FROM comp c JOIN links l ON l.f = c.f GROUP BY 1)
+SELECT comp.f AS facility_number, comp.cluster_id, sizes.cluster_size, coalesce(names.name_count, 0) AS name_count
+FROM comp JOIN sizes USING (cluster_id) LEFT JOIN names USING (cluster_id)
+"""
+
+
 def predict_type_of_control(df: DataFrame) -> DataFrame:
     """Predict the type of control of facilities that never report one, from similar ones.
 

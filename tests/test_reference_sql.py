@@ -11,6 +11,11 @@ CASES = [
     (admissions.flag_admission_duplicates, admissions.FLAG_ADMISSION_DUPLICATES_SQL),
     (admissions.profile_admission_domains, admissions.PROFILE_ADMISSION_DOMAINS_SQL),
     (admissions.zscore_stay_outliers, admissions.ZSCORE_STAY_OUTLIERS_SQL),
+    (admissions.profile_admission_nulls, admissions.PROFILE_ADMISSION_NULLS_SQL),
+    (admissions.profile_admissions, admissions.PROFILE_ADMISSIONS_SQL),
+    (staffing.profile_staffing_nulls, staffing.PROFILE_STAFFING_NULLS_SQL),
+    (staffing.facility_identity_clusters, staffing.FACILITY_IDENTITY_CLUSTERS_SQL),
+    (checks.silver_quality_report, checks.SILVER_QUALITY_REPORT_SQL),
     (admissions.check_lab_values, admissions.CHECK_LAB_VALUES_SQL),
     (admissions.check_admission_dates, admissions.CHECK_ADMISSION_DATES_SQL),
     (patients.readmitted_patients_by_condition, patients.READMITTED_PATIENTS_BY_CONDITION_SQL),
