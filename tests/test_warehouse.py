@@ -118,3 +118,27 @@ def test_entry_point_jobs(spark, data_root, scratch):
     assert published["fact_sales"].row_count == gold.fact_sales(spark, source).count()
     assert published["fact_sales"].row_count >= silver["crm_sales_details"]
     assert published["dim_product"].duplicate_keys == 0
+
+
+def test_rank_customer_versions_laws(spark, data_root):
+    from ingot.plans.checks import rank_customer_versions
+    from ingot.plans.silver import silver_customers
+
+    source = f"{data_root}/odd"
+    ranked = rank_customer_versions(spark, source)
+    raw = Extracts(spark, source)["crm_cust_info"]
+    assert ranked.count() == raw.count()
+    rows = ranked.collect()
+    by_id = {}
+    for r in rows:
+        by_id.setdefault(r.cst_id, []).append(r)
+    for cst_id, group in by_id.items():
+        group.sort(key=lambda r: r.flag_last)
+        assert [r.flag_last for r in group] == list(range(1, len(group) + 1))
+        dates = [r.cst_create_date for r in group]
+        known = [d for d in dates if d is not None]
+        assert known == sorted(known, reverse=True) and all(d is None for d in dates[len(known):])
+    firsts = Counter(r.cst_id for r in rows if r.flag_last == 1 and r.cst_id is not None)
+    assert set(firsts) == {r.cst_id for r in silver_customers(spark, source).collect()}
+    subset = rank_customer_versions(spark, source, ids=[None, rows[0].cst_id])
+    assert {r.cst_id for r in subset.collect()} <= {None, rows[0].cst_id}
