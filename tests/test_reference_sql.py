@@ -74,3 +74,31 @@ def test_readmission_cohort_is_sorted_youngest_first_nulls_last(spark, data_root
     known = [a for a in ages if a is not None]
     assert known == sorted(known)
     assert all(a is None for a in ages[len(known):])
+
+
+SILVER_CASES = [
+    ("silver_customers", "ci"),
+    ("silver_erp_customers", "ca"),
+    ("silver_erp_locations", "la"),
+    ("silver_products", "sp"),
+    ("silver_sales", "ss"),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name,cte", SILVER_CASES, ids=[n for n, _ in SILVER_CASES])
+def test_silver_tables_match_reference_sql(spark, data_root, folder, name, cte):
+    from ingot.plans import silver
+
+    source = f"{data_root}/{folder}"
+    ctes = f"{silver.SILVER_CTES_SQL}, {silver.SILVER_PRODUCTS_CTE_SQL}, {silver.SILVER_SALES_CTE_SQL}"
+    want_cols, want = duck_rows(f"WITH {ctes} SELECT * FROM {cte}", source)
+    df = getattr(silver, name)(spark, source)
+    assert df.columns[-1] == "dwh_create_time"
+    got = df.drop("dwh_create_time")
+    assert got.columns == want_cols
+    if name == "silver_customers":
+        # Rows tied on the latest date may keep either row; compare the ids and dates.
+        assert sorted((r[0], r[6]) for r in as_rows(got.collect())) == sorted((r[0], r[6]) for r in want)
+    else:
+        assert as_rows(got.collect()) == want
