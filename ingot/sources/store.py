@@ -23,8 +23,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 COMMIT_SCHEMA = T.StructType(
@@ -143,14 +142,14 @@ class TableStore:
     def write_data(self, df: DataFrame, layer: str, name: str) -> tuple[str, int]:
         """Write a new, not yet visible version; returns its name and row count.
 
-        The row count is observed during the write, without a second pass.
+        The row count comes from the written files (a scan without columns), so it is the
+        count of exactly what was published.
         """
         version = new_version()
-        observation = Observation(f"rows_{version.replace('-', '_')}")
-        counted = df.observe(observation, F.count(F.lit(1)).alias("rows"))
-        counted.write.mode("errorifexists").parquet(self.data_path(layer, name, version))
-        self._schemas[self.data_path(layer, name, version)] = df.schema
-        return version, int(observation.get["rows"])
+        path = self.data_path(layer, name, version)
+        df.write.mode("errorifexists").parquet(path)
+        self._schemas[path] = df.schema
+        return version, self.spark.read.parquet(path).count()
 
     def commit(self, layer: str, name: str, version: str, rows: int, run_id: str) -> Commit:
         """Make a written version current."""
