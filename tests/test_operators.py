@@ -165,3 +165,12 @@ def test_next_in_groups_equals_lead_window(spark):
     lead = df.withColumn("nv", F.lead("v").over(Window.partitionBy("k").orderBy("o")))
     want = {(r.k, r.o): r.nv for r in lead.collect()}
     assert got == want
+
+
+def test_fact_with_salted_joins_equals_broadcast_joins(spark, data_root):
+    from ingot.plans.gold import build_fact_sales, gold_from_extracts
+
+    g = gold_from_extracts(spark, f"{data_root}/odd")
+    broadcast = build_fact_sales(g.silver.sales, g.dim_product, g.dim_customers)
+    salted = build_fact_sales(g.silver.sales, g.dim_product, g.dim_customers, max_broadcast_bytes=0)
+    assert Counter(map(tuple, salted.collect())) == Counter(map(tuple, broadcast.collect()))
