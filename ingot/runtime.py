@@ -13,12 +13,20 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Settings that matter at scale: adaptive execution re-plans joins and splits skewed
-# partitions at runtime, and a fixed UTC session zone keeps date arithmetic repeatable.
+# Settings that matter at scale: adaptive execution re-plans joins, merges small shuffle
+# partitions toward the advisory size and splits skewed ones at runtime; scan splits of
+# 256 MB keep task counts reasonable on very large extracts; streaming state lives in
+# RocksDB rather than on the JVM heap; a fixed UTC session zone keeps date arithmetic
+# repeatable.  Size spark.sql.shuffle.partitions to the largest shuffle / ~200 MB.
 SCALE_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
