@@ -4,9 +4,9 @@
   against a byte bound.
 * Otherwise the join shuffles, and keys that carry a large share of the big side (found with
   a one-pass heavy-hitter summary of the key column) are salted: their big-side rows are
-  spread over ``salts`` buckets and the few matching small-side rows are copied into every
-  bucket.  Rows with a NULL key never match and are spread the same way, so they cannot pile
-  up in the one partition that NULL hashes to.
+  spread over a number of pieces proportional to their share, and the few matching
+  small-side rows are copied into every piece.  Rows with a NULL key never match and are
+  spread too, so they cannot pile up in the one partition that NULL hashes to.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ingot.operators.sketches import hot_keys
 
@@ -46,37 +47,46 @@ def salted_join(
     big_key: str,
     small_key: str,
     how: str = "left",
-    salts: int | None = None,
     min_share: float | None = None,
     extra_condition: Column | None = None,
 ) -> DataFrame:
-    """Equi-join ``big`` to ``small`` with hot keys of ``big`` salted.
+    """Equi-join ``big`` to ``small`` with the hot keys of ``big`` split into salted pieces.
 
-    ``how`` is ``inner`` or ``left``.  ``small`` may hold several rows per key (each multiplies
-    the matching rows, as any equi-join does).
+    A key is hot when it may hold more than ``min_share`` of ``big`` (default: two average
+    shuffle partitions' worth).  Each hot key gets salts in proportion to its estimated share,
+    so its pieces come near the average partition size however large it is; its ``small``
+    rows are copied once per salt.  The hot-key table (at most about 1 / ``min_share`` rows)
+    is broadcast.  ``how`` is ``inner`` or ``left``; ``small`` may hold several rows per key.
     """
     spark = big.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    salts = salts or max(2, min(partitions, 64))
-    min_share = min_share or 1.0 / (2 * partitions)
+    min_share = min_share or min(0.5, 2.0 / partitions)
     hot = hot_keys(big, big_key, min_share)
-    row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
-    bucket = F.pmod(row_hash, F.lit(salts)).cast("int")
-    key = F.col(big_key)
-    spread = key.isNull() | (key.isin(hot) if hot else F.lit(False))
-    big_salted = big.withColumn("_salt", F.when(spread, bucket).otherwise(F.lit(0)))
-    skey = F.col(small_key)
-    copies = F.when(
-        skey.isin(hot) if hot else F.lit(False), F.sequence(F.lit(0), F.lit(salts - 1))
-    ).otherwise(F.array(F.lit(0)))
-    small_salted = small.withColumn("_salt", F.explode(copies)).withColumnRenamed("_salt", "_salt_s")
-    cond = (big_salted[big_key] == small_salted[small_key]) & (
-        big_salted["_salt"] == small_salted["_salt_s"]
+    if not hot:
+        cond = big[big_key] == small[small_key]
+        if extra_condition is not None:
+            cond = cond & extra_condition
+        return big.join(small, cond, how)
+    key_type = big.schema[big_key].dataType
+    pieces_per_key = {k: max(2, int(share * partitions) + 1) for k, share in hot.items()}
+    salts = spark.createDataFrame(
+        list(pieces_per_key.items()),
+        T.StructType([T.StructField("_hot_key", key_type), T.StructField("_salts", T.IntegerType())]),
     )
+    # NULL keys never match; they are spread over as many pieces as the largest hot key.
+    null_salts = max(pieces_per_key.values())
+    row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
+    tagged = big.join(F.broadcast(salts), F.col(big_key) == F.col("_hot_key"), "left")
+    pieces = F.when(F.col(big_key).isNull(), F.lit(null_salts)).otherwise(F.coalesce(F.col("_salts"), F.lit(1)))
+    big_salted = tagged.withColumn("_salt", F.pmod(row_hash, pieces).cast("int")).drop("_hot_key", "_salts")
+    copies = small.join(F.broadcast(salts), F.col(small_key) == F.col("_hot_key"), "left")
+    small_salted = copies.withColumn(
+        "_salt_s", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1))
+    ).drop("_hot_key", "_salts")
+    cond = (big_salted[big_key] == small_salted[small_key]) & (big_salted["_salt"] == small_salted["_salt_s"])
     if extra_condition is not None:
         cond = cond & extra_condition
-    joined = big_salted.join(small_salted, cond, how)
-    return joined.drop("_salt", "_salt_s")
+    return big_salted.join(small_salted, cond, how).drop("_salt", "_salt_s")
 
 
 def lookup_join(

@@ -138,7 +138,7 @@ def test_salted_join_equals_plain_join(spark):
     rows = _skewed_rows(2000)
     big = spark.createDataFrame(rows, "k int, o int, v string")
     small = spark.createDataFrame([(k, f"name{k}") for k in range(0, 150)] + [(0, "second")], "key int, name string")
-    out = salted_join(big, small, "k", "key", "left", salts=4, min_share=0.05)
+    out = salted_join(big, small, "k", "key", "left", min_share=0.05)
     plain = big.join(small, big["k"] == small["key"], "left")
 
     def rows_of(df):

@@ -131,3 +131,12 @@ def test_sales_quantiles_within_one_percent_of_rank(spark, data_root):
             positions = [i + 1 for i, v in enumerate(values) if v == value]
             assert positions and min(abs(p - target) for p in positions) <= 0.01 * n + 1
 
+
+
+def test_merge_products_resumes_after_a_stop(spark, data_root, scratch):
+    source = f"{data_root}/odd"
+    _split(spark, source, "crm_prd_info", f"{scratch}/in", 6, seed=8)
+    # First run sees only the first files (as if stopped part-way), the second everything.
+    merges.merge_product_versions(spark, f"{scratch}/in", root=f"{scratch}/out", file_glob="crm_prd_info-00[0-2].parquet")
+    out = merges.merge_product_versions(spark, f"{scratch}/in", root=f"{scratch}/out", file_glob="crm_prd_info-*.parquet")
+    assert _rows(out) == _rows(silver.silver_products(spark, source))
