@@ -2,8 +2,9 @@
 
 * A side is broadcast only after counting its rows and checking rows x estimated row width
   against a byte bound.
-* Otherwise the join shuffles, and keys that carry a large share of the big side (found with
-  a one-pass heavy-hitter summary of the key column) are salted: their big-side rows are
+* Otherwise the join shuffles, and keys that carry a large share of the big side (found from
+  a sample of the key column, counted in the JVM; which keys are split affects balance only,
+  never the result) are salted: their big-side rows are
   spread over a number of pieces proportional to their share, and the few matching
   small-side rows are copied into every piece.  Rows with a NULL key never match and are
   spread too, so they cannot pile up in the one partition that NULL hashes to.

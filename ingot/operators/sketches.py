@@ -81,13 +81,24 @@ def heavy_hitters(
     )
 
 
-def hot_keys(df: DataFrame, key: str, min_share: float) -> dict:
-    """Non-NULL keys that may hold ``min_share`` of the rows, with their estimated shares.
+def hot_keys(df: DataFrame, key: str, min_share: float, sample_rows: int = 2_000_000, seed: int = 17) -> dict:
+    """Non-NULL keys that hold about ``min_share`` of the rows or more, with estimated shares.
 
-    At most about 2 / ``min_share`` keys; estimates are within ``min_share`` / 2.
+    Used to decide which keys to split; the choice affects balance only, never results, so a
+    sample suffices: about ``sample_rows`` rows of the key column are drawn and counted with
+    a partial aggregation, all in the JVM.  A key of share ``min_share`` is expected
+    ``sample_rows * min_share`` times in the sample.  At most 2 / ``min_share`` keys return.
     """
-    found = heavy_hitters(df, key, min_share, error=min_share / 2, emit_share=min_share / 2).collect()
-    return {r.key: r.estimated_share for r in found if r.key is not None}
+    keys = df.select(key)
+    total = keys.count()
+    if total == 0:
+        return {}
+    fraction = min(1.0, sample_rows / total)
+    sample = keys.sample(fraction=fraction, seed=seed) if fraction < 1.0 else keys
+    expected = max(1.0, total * fraction)
+    counts = sample.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    found = counts.filter(F.col("n") >= F.lit(min_share / 2 * expected)).collect()
+    return {r[key]: r.n / expected for r in found}
 
 
 def approx_distinct(c: str | Column, relative_error: float = 0.01) -> Column:
