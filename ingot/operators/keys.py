@@ -32,10 +32,12 @@ def dense_sequence(
     order: Sequence[str | Column],
     name: str,
     partitions: int | None = None,
+    keep_partition: str | None = None,
 ) -> DataFrame:
     """Add ``name`` = 1..n following ``order``; rows equal on ``order`` get consecutive numbers.
 
     ``order`` may hold sort expressions such as ``F.col("d").desc_nulls_last()``.
+    ``keep_partition`` names a column that keeps each row's range partition.
     """
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -58,6 +60,8 @@ def dense_sequence(
     numbered = frozen.join(F.broadcast(offsets), _PART).withColumn(
         name, (F.col("_offset") + F.col(_LOCAL) - F.col("_first") + 1).cast("bigint")
     )
+    if keep_partition:
+        numbered = numbered.withColumnRenamed(_PART, keep_partition)
     return numbered.drop(_PART, _LOCAL, "_first", "_offset")
 
 
@@ -79,15 +83,24 @@ def number_within_groups(
     """Add ``name`` = 1, 2, ... within each group following ``order`` (ties in any order).
 
     NULL group values form one group.  A group holding a large share of the rows is still
-    spread over many tasks: numbering is global, and each group's first number comes from a
-    partial aggregation.
+    spread over many tasks: numbering is global (range-partitioned), and every step after it
+    is keyed by (range partition, group).
     """
-    seq = "_grp_seq"
-    numbered = dense_sequence(df, [*groups, *order], seq, partitions)
+    seq, part = "_grp_seq", "_grp_part"
+    numbered = dense_sequence(df, [*groups, *order], seq, partitions, keep_partition=part)
+    # A group's rows are contiguous in the global order, possibly across several range
+    # partitions.  Its first number is found from per-(partition, group) minimums, and rows
+    # are joined back on (partition, group), so a hot group is spread over its partitions.
+    local = numbered.groupBy(part, *groups).agg(F.min(seq).alias("_local_first"))
     renamed = {g: f"_grp_key_{i}" for i, g in enumerate(groups)}
-    firsts = numbered.groupBy(*groups).agg(F.min(seq).alias("_grp_first"))
-    firsts = firsts.select(*[F.col(g).alias(r) for g, r in renamed.items()], "_grp_first")
-    cond = [F.col(g).eqNullSafe(F.col(r)) for g, r in renamed.items()]
+    overall = local.groupBy(*groups).agg(F.min("_local_first").alias("_grp_first"))
+    overall = overall.select(*[F.col(g).alias(r) for g, r in renamed.items()], "_grp_first")
+    firsts = local.join(overall, [F.col(g).eqNullSafe(F.col(r)) for g, r in renamed.items()]).select(
+        F.col(part).alias("_first_part"), *[F.col(g).alias(f"_first_{i}") for i, g in enumerate(groups)], "_grp_first"
+    )
+    cond = [F.col(part) == F.col("_first_part")] + [
+        F.col(g).eqNullSafe(F.col(f"_first_{i}")) for i, g in enumerate(groups)
+    ]
     joined = numbered.join(firsts, cond, "inner")
     return joined.select(
         *df.columns,
