@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ingot.operators.joins import lookup_join
 from ingot.runtime import materialize
 
 
@@ -34,8 +35,13 @@ def connected_components(
         nodes = nodes.unionByName(entities.select(entity).filter(F.col(entity).isNotNull()))
     labels = materialize(nodes.distinct().withColumn("component", F.col(entity)))
     while True:
-        value_labels = links.join(labels, entity).groupBy(value).agg(F.min("component").alias("_vl"))
-        proposed = links.join(value_labels, value).groupBy(entity).agg(F.min("_vl").alias("_el"))
+        # Lookups are broadcast when bounded, else salted: a value shared by a large share of
+        # the entities is split across tasks.
+        entity_labels = labels.select(F.col(entity).alias("_le"), "component")
+        with_labels = lookup_join(links, entity_labels, entity, "_le", how="inner")
+        value_labels = with_labels.groupBy(value).agg(F.min("component").alias("_vl"))
+        proposals = lookup_join(links, value_labels.withColumnRenamed(value, "_lv"), value, "_lv", how="inner")
+        proposed = proposals.groupBy(entity).agg(F.min("_vl").alias("_el"))
         updated = labels.join(proposed, entity, "left").select(
             entity,
             F.least(F.col("component"), F.coalesce(F.col("_el"), F.col("component"))).alias("component"),

@@ -18,6 +18,7 @@ from ingot.functions.text import canonicalize, fingerprint, trimmed
 from ingot.operators.cleaning import dedup_exact
 from ingot.operators.graph import connected_components
 from ingot.operators.imputation import mode_by_group
+from ingot.operators.joins import lookup_join
 from ingot.operators.quality import duplicate_surplus, null_profile, reconcile_totals
 from ingot.runtime import job_root
 from ingot.sources.extracts import Extracts
@@ -223,7 +224,8 @@ def impute_type_of_control(spark: SparkSession, source_dir: str) -> DataFrame:
     df = _staffing(spark, source_dir)
     control = mode_by_group(df.filter(F.col("facility_number").isNotNull()), ["facility_number"], "type_of_control", "imputed_type_of_control")
     missing = df.filter(F.col("type_of_control").isNull() & F.col("facility_number").isNotNull())
-    return missing.join(control, "facility_number", "left").select(
+    lookup = control.withColumnRenamed("facility_number", "_facility")
+    return lookup_join(missing, lookup, "facility_number", "_facility").select(
         "year", "facility_number", "hours_type", "imputed_type_of_control"
     )
 
