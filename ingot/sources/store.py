@@ -65,6 +65,18 @@ class Commit:
     sequence: str = ""
 
 
+# Separator between a bucketed table's name and its bucket number.
+BUCKET_SEP = "#"
+
+# Version of a bucket that was rewritten and holds no rows.
+EMPTY_VERSION = "_empty"
+
+
+def bucket_table(name: str, bucket: int) -> str:
+    """Store name of one bucket of a bucketed table."""
+    return f"{name}{BUCKET_SEP}{int(bucket):05d}"
+
+
 def new_version() -> str:
     """Sortable, unique version name."""
     return f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
@@ -98,7 +110,39 @@ class TableStore:
         return f"{self.root}/{layer}/{name}"
 
     def data_path(self, layer: str, name: str, version: str) -> str:
-        return f"{self.table_path(layer, name)}/{version}"
+        # A bucket of a bucketed table lives inside its table's version folders.
+        return f"{self.table_path(layer, name.split(BUCKET_SEP)[0])}/{version}"
+
+    def write_buckets(
+        self, df: DataFrame, layer: str, name: str, bucket_col: str, rewritten=()
+    ) -> dict[str, tuple[str, int]]:
+        """Write the buckets present in ``df`` as one new, not yet visible version.
+
+        Returns release entries ``{bucket table name: (version path, rows)}``; pass them to
+        ``release`` to publish them together.  Buckets listed in ``rewritten`` but absent from
+        ``df`` are published empty; other buckets keep their current versions.
+        """
+        version = new_version()
+        path = self.data_path(layer, name, version)
+        df.write.mode("errorifexists").partitionBy(bucket_col).parquet(path)
+        try:
+            counts = self.spark.read.parquet(path).groupBy(bucket_col).count().collect()
+        except AnalysisException:
+            counts = []
+        entries = {bucket_table(name, b): (EMPTY_VERSION, 0) for b in rewritten}
+        entries.update({bucket_table(name, r[0]): (f"{version}/{bucket_col}={r[0]}", r["count"]) for r in counts})
+        return entries
+
+    def read_buckets(self, layer: str, name: str, buckets, schema: T.StructType) -> DataFrame:
+        """Current rows of the given buckets of a bucketed table (empty if none exist)."""
+        paths = []
+        for b in buckets:
+            commit = self.current(layer, bucket_table(name, b))
+            if commit is not None and commit.version != EMPTY_VERSION:
+                paths.append(self.data_path(layer, name, commit.version))
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def _read_records(self, path: str, schema: T.StructType) -> list:
         try:

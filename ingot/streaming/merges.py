@@ -1,16 +1,17 @@
 """Incremental merges of arriving extract batches into silver tables.
 
-Plain parquet has no ``MERGE``, so each micro-batch (``foreachBatch``) computes the merged
-table and publishes it as a new version of a ``TableStore`` table.  The merge rules make a
-re-delivered or re-executed batch a no-op, and the stream checkpoint records which batches
-were merged, so a restart neither loses nor doubles rows.
+Plain parquet has no ``MERGE``.  The merged tables are stored in hash buckets of their merge
+key; each micro-batch (``foreachBatch``) rewrites only the buckets it touches
+(copy-on-write per bucket) and publishes them together with one ``TableStore`` release
+record.  The merge rules make a re-delivered or re-executed batch a no-op, and the stream
+checkpoint records which batches were merged, so a restart neither loses nor doubles rows.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ingot.functions.codes import PRODUCT_LINE
@@ -44,6 +45,11 @@ def merge_customers(stored: DataFrame, batch: DataFrame, load_time: dt.datetime)
     return keep_latest(both, ["cst_id"], order).drop("_src")
 
 
+def customer_bucket(buckets: int) -> Column:
+    """Hash bucket of a customer id; all rows of one id share a bucket."""
+    return F.pmod(F.xxhash64("cst_id"), F.lit(buckets)).cast("int")
+
+
 def merge_silver_customers(
     spark: SparkSession,
     source_dir: str,
@@ -51,21 +57,37 @@ def merge_silver_customers(
     fmt: str = "parquet",
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
+    buckets: int = 64,
 ) -> DataFrame:
-    """Upsert arriving CRM customer batches into the silver customer table."""
+    """Upsert arriving CRM customer batches into the silver customer table.
+
+    The table is stored in ``buckets`` hash buckets of ``cst_id``.  Each micro-batch reads and
+    rewrites only the buckets its customer ids fall in (copy-on-write per bucket) and
+    publishes them with one release record; the other buckets keep their files.
+    """
     base = root or job_root(spark, source_dir, "merges")
     store = TableStore(spark, base, register=False)
+    schema = SILVER[CUSTOMERS]
     stream = read_extract_stream(
         spark, source_dir, file_glob or f"{CUSTOMERS}*.{fmt}", BRONZE[CUSTOMERS], fmt, max_files_per_trigger
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        stored = _current_or_empty(store, "silver", CUSTOMERS, SILVER[CUSTOMERS])
-        merged = merge_customers(stored, batch, dt.datetime.now().replace(microsecond=0))
-        store.write(merged, "silver", CUSTOMERS, f"batch-{batch_id}")
+        batch = batch.persist()
+        touched = [
+            r.b for r in batch.filter(F.col("cst_id").isNotNull()).select(customer_bucket(buckets).alias("b")).distinct().collect()
+        ]
+        if touched:
+            stored = store.read_buckets("silver", CUSTOMERS, touched, schema)
+            merged = merge_customers(stored, batch, dt.datetime.now().replace(microsecond=0))
+            entries = store.write_buckets(
+                merged.withColumn("_bucket", customer_bucket(buckets)), "silver", CUSTOMERS, "_bucket", touched
+            )
+            store.release("silver", entries, f"batch-{batch_id}")
+        batch.unpersist()
 
     run_available(stream.writeStream.foreachBatch(merge), f"{base}/{CUSTOMERS}/_checkpoint")
-    return _current_or_empty(store, "silver", CUSTOMERS, SILVER[CUSTOMERS])
+    return store.read_buckets("silver", CUSTOMERS, range(buckets), schema)
 
 
 # Stored product versions keep the full source key and start time, which the end dates of a
@@ -132,12 +154,19 @@ def silver_product_columns(stored: DataFrame) -> DataFrame:
 
 
 def _empty_products(spark: SparkSession) -> DataFrame:
-    schema = (
-        "prd_id bigint, _source_key string, _source_start timestamp_ntz, prd_nm string, prd_cost int, "
-        "_source_line string, cat_id string, prd_key string, _cost int, prd_line string, prd_start_dt date, "
-        "prd_end_dt date, dwh_create_time timestamp_ntz"
-    )
-    return spark.createDataFrame([], schema)
+    return spark.createDataFrame([], STORED_SCHEMA)
+
+
+STORED_SCHEMA = (
+    "prd_id bigint, _source_key string, _source_start timestamp_ntz, prd_nm string, prd_cost int, "
+    "_source_line string, cat_id string, prd_key string, _cost int, prd_line string, prd_start_dt date, "
+    "prd_end_dt date, dwh_create_time timestamp_ntz"
+)
+
+
+def product_bucket(buckets: int, key: str = "_source_key") -> Column:
+    """Hash bucket of a full product key; all versions of one key share a bucket."""
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
 
 def merge_product_versions(
@@ -147,19 +176,37 @@ def merge_product_versions(
     fmt: str = "parquet",
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
+    buckets: int = 64,
 ) -> DataFrame:
-    """Maintain the versioned product table from arriving CRM product batches."""
+    """Maintain the versioned product table from arriving CRM product batches.
+
+    The table is stored in ``buckets`` hash buckets of the full source key.  A micro-batch
+    rewrites the buckets of the keys it brings, plus the bucket a product id leaves when it
+    arrives under another key (found from a scan of the stored ids and keys only); other
+    buckets keep their files.  The touched buckets are published with one release record.
+    """
     base = root or job_root(spark, source_dir, "merges")
     store = TableStore(spark, base, register=False)
+    schema = _empty_products(spark).schema
     stream = read_extract_stream(
         spark, source_dir, file_glob or f"{PRODUCTS}*.{fmt}", BRONZE[PRODUCTS], fmt, max_files_per_trigger
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        stored = store.read("silver", STORED_PRODUCTS) if store.exists("silver", STORED_PRODUCTS) else _empty_products(spark)
-        merged = merge_products(stored, batch, dt.datetime.now().replace(microsecond=0))
-        store.write(merged, "silver", STORED_PRODUCTS, f"batch-{batch_id}")
+        batch = batch.persist()
+        ids = batch.select("prd_id").distinct()
+        arriving = batch.select(product_bucket(buckets, "prd_key").alias("b"))
+        stored_ids = store.read_buckets("silver", STORED_PRODUCTS, range(buckets), schema).select("prd_id", "_source_key")
+        leaving = stored_ids.join(ids, "prd_id", "left_semi").select(product_bucket(buckets).alias("b"))
+        touched = [r.b for r in arriving.unionByName(leaving).distinct().collect()]
+        if touched:
+            stored = store.read_buckets("silver", STORED_PRODUCTS, touched, schema)
+            merged = merge_products(stored, batch, dt.datetime.now().replace(microsecond=0))
+            entries = store.write_buckets(
+                merged.withColumn("_bucket", product_bucket(buckets)), "silver", STORED_PRODUCTS, "_bucket", touched
+            )
+            store.release("silver", entries, f"batch-{batch_id}")
+        batch.unpersist()
 
     run_available(stream.writeStream.foreachBatch(merge), f"{base}/{PRODUCTS}/_checkpoint")
-    stored = store.read("silver", STORED_PRODUCTS) if store.exists("silver", STORED_PRODUCTS) else _empty_products(spark)
-    return silver_product_columns(stored)
+    return silver_product_columns(store.read_buckets("silver", STORED_PRODUCTS, range(buckets), schema))

@@ -140,3 +140,23 @@ def test_merge_products_resumes_after_a_stop(spark, data_root, scratch):
     merges.merge_product_versions(spark, f"{scratch}/in", root=f"{scratch}/out", file_glob="crm_prd_info-00[0-2].parquet")
     out = merges.merge_product_versions(spark, f"{scratch}/in", root=f"{scratch}/out", file_glob="crm_prd_info-*.parquet")
     assert _rows(out) == _rows(silver.silver_products(spark, source))
+
+
+def test_merge_products_moves_an_id_to_its_new_key(spark, scratch):
+    # Made-up product rows: id 1 first arrives under key AA-AA-X, later under BB-BB-Y.
+    schema = "prd_id bigint, prd_key string, prd_nm string, prd_cost int, prd_line string, prd_start_dt timestamp_ntz, prd_end_dt timestamp_ntz"
+    first = [(1, "AA-AA-X", "a", 5, "M", dt.datetime(2011, 7, 1), None), (2, "AA-AA-X", "a", 6, "M", dt.datetime(2012, 7, 1), None)]
+    second = [(1, "BB-BB-Y", "b", 7, "R", dt.datetime(2013, 7, 1), None)]
+    folder = f"{scratch}/in"
+    spark.createDataFrame(first, schema).coalesce(1).write.parquet(f"{folder}/_a")
+    spark.createDataFrame(second, schema).coalesce(1).write.parquet(f"{folder}/_b")
+    for i, part in enumerate(("_a", "_b")):
+        name = next(f for f in os.listdir(f"{folder}/{part}") if f.endswith(".parquet"))
+        shutil.copy(f"{folder}/{part}/{name}", f"{folder}/crm_prd_info-{i:03d}.parquet")
+    out = merges.merge_product_versions(spark, folder, root=f"{scratch}/out", file_glob="crm_prd_info-*.parquet",
+                                        max_files_per_trigger=1, buckets=8)
+    rows = {r.prd_id: r for r in out.collect()}
+    assert set(rows) == {1, 2}
+    assert rows[1].prd_key == "Y" and rows[1].prd_end_dt is None
+    # Id 2 is now the only version of AA-AA-X, so it is open again.
+    assert rows[2].prd_key == "X" and rows[2].prd_end_dt is None
