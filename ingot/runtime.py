@@ -76,13 +76,19 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+# Version of the on-storage layout of job roots (tables, release records, stream
+# checkpoints).  Raised whenever that layout changes, so state written by an older layout is
+# never resumed by code that reads it differently.
+LAYOUT_VERSION = "layout-2"
+
+
 def job_root(spark: SparkSession, source_dir: str, purpose: str = "warehouse") -> str:
     """Default root for tables a job derives from ``source_dir``.
 
-    Keyed by the source location so two inputs never share tables.
+    Keyed by the source location so two inputs never share tables, and by the layout version.
     """
     key = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{shared_folder(spark)}/ingot/{purpose}/{key}"
+    return f"{shared_folder(spark)}/ingot/{LAYOUT_VERSION}/{purpose}/{key}"
 
 
 def materialize(df: DataFrame) -> DataFrame:
