@@ -74,3 +74,9 @@ def as_date_literal(value: dt.date | str | None) -> Column:
 def timestamp_literal(value: dt.datetime) -> Column:
     """A time-zone-free timestamp literal."""
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def null_after(c: str | Column, as_of: dt.date | str | None = None) -> Column:
+    """The date, or NULL when it is later than ``as_of`` (default today); old dates stay."""
+    value = col(c)
+    return F.when(value > as_date_literal(as_of), F.lit(None)).otherwise(value)

@@ -97,3 +97,13 @@ def canonicalize(c: str | Column, rules: Sequence[tuple[str, str]]) -> Column:
         value = F.when(value.startswith(F.lit(prefix)), F.lit(name)).otherwise(value)
     return value
 
+
+
+def key_prefix_id(c: str | Column, length: int = 5, separator: str = "-", replacement: str = "_") -> Column:
+    """Leading ``length`` characters of a composite key with ``separator`` turned into ``replacement``."""
+    return F.replace(F.substring(col(c), 1, length), F.lit(separator), F.lit(replacement))
+
+
+def key_suffix(c: str | Column, start: int = 7) -> Column:
+    """A composite key from character ``start`` to the end (empty when shorter)."""
+    return F.substr(col(c), F.lit(start))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ingot.functions.codes import PRODUCT_LINE
-from ingot.functions.text import decode
+from ingot.functions.text import decode, key_prefix_id, key_suffix
 from ingot.operators.cleaning import keep_latest
 from ingot.plans.silver import clean_customers, timestamp_literal
 from ingot.runtime import job_root
@@ -113,8 +113,8 @@ def chain_versions(rows: DataFrame) -> DataFrame:
     versions = Window.partitionBy("_source_key").orderBy("_source_start", "prd_id")
     return rows.select(
         *_VERSION_COLUMNS,
-        F.replace(F.substring("_source_key", 1, 5), F.lit("-"), F.lit("_")).alias("cat_id"),
-        F.substr(F.col("_source_key"), F.lit(7)).alias("prd_key"),
+        key_prefix_id("_source_key").alias("cat_id"),
+        key_suffix("_source_key").alias("prd_key"),
         F.coalesce(F.col("prd_cost"), F.lit(0)).alias("_cost"),
         decode("_source_line", PRODUCT_LINE).alias("prd_line"),
         F.col("_source_start").cast("date").alias("prd_start_dt"),
