@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,11 +80,18 @@ def clean_staffing(
     run_id = uuid.uuid4().hex
     store.write(Extracts(spark, source_dir)[TABLE], "staging", TABLE, run_id)
     staging = store.read("staging", TABLE)
-    store.write(duplicate_rows(staging), "reports", "duplicate_rows", run_id)
-    store.write(blank_names(staging), "reports", "blank_facility_names", run_id)
-    store.write(unexplained_nulls(staging), "reports", "unexplained_nulls", run_id)
-    store.write(totals_reconciliation(staging), "reports", "totals_reconciliation", run_id)
-    store.write(clean_staffing_rows(staging, rules), "clean", TABLE, run_id)
+    outputs = {
+        ("reports", "duplicate_rows"): duplicate_rows(staging),
+        ("reports", "blank_facility_names"): blank_names(staging),
+        ("reports", "unexplained_nulls"): unexplained_nulls(staging),
+        ("reports", "totals_reconciliation"): totals_reconciliation(staging),
+        ("clean", TABLE): clean_staffing_rows(staging, rules),
+    }
+    # The reports and the cleaned table only read the staging copy: write them concurrently.
+    with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
+        futures = [pool.submit(store.write, df, layer, name, run_id) for (layer, name), df in outputs.items()]
+        for future in futures:
+            future.result()
     return store.read("clean", TABLE)
 
 
