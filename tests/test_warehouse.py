@@ -104,6 +104,10 @@ def test_gold_release_switches_three_tables_together(spark, data_root, scratch):
     assert rows["fact_sales"]["orphan_rows"] == store.read("gold", "fact_sales").filter(
         "product_key is null or customer_key is null"
     ).count()
+    checks = {(r.check_name, r.dimension): r.offending_rows for r in store.read("checks", "gold_keys").collect()}
+    missing = sum(v for (name, _), v in checks.items() if name == "missing_dimension")
+    assert missing == rows["fact_sales"]["orphan_rows"]
+    assert checks[("duplicate_natural_keys", None)] >= 0
 
 
 def test_entry_point_jobs(spark, data_root, scratch):
