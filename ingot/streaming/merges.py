@@ -5,6 +5,8 @@ key; each micro-batch (``foreachBatch``) rewrites only the buckets it touches
 (copy-on-write per bucket) and publishes them together with one ``TableStore`` release
 record.  The merge rules make a re-delivered or re-executed batch a no-op, and the stream
 checkpoint records which batches were merged, so a restart neither loses nor doubles rows.
+Choose ``buckets`` so one bucket holds roughly a gigabyte: more buckets mean less rewriting
+per batch but more folders to list on every read.
 """
 
 from __future__ import annotations
@@ -57,7 +59,7 @@ def merge_silver_customers(
     fmt: str = "parquet",
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
-    buckets: int = 64,
+    buckets: int = 16,
 ) -> DataFrame:
     """Upsert arriving CRM customer batches into the silver customer table.
 
@@ -176,7 +178,7 @@ def merge_product_versions(
     fmt: str = "parquet",
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
-    buckets: int = 64,
+    buckets: int = 16,
 ) -> DataFrame:
     """Maintain the versioned product table from arriving CRM product batches.
 
