@@ -70,6 +70,8 @@ def merge_silver_customers(
     base = root or job_root(spark, source_dir, "merges")
     store = TableStore(spark, base, register=False)
     schema = SILVER[CUSTOMERS]
+    # The bucket count is part of the layout: tables and checkpoints are named after it.
+    table = f"{CUSTOMERS}_{buckets}b"
     stream = read_extract_stream(
         spark, source_dir, file_glob or f"{CUSTOMERS}*.{fmt}", BRONZE[CUSTOMERS], fmt, max_files_per_trigger
     )
@@ -80,16 +82,16 @@ def merge_silver_customers(
             r.b for r in batch.filter(F.col("cst_id").isNotNull()).select(customer_bucket(buckets).alias("b")).distinct().collect()
         ]
         if touched:
-            stored = store.read_buckets("silver", CUSTOMERS, touched, schema)
+            stored = store.read_buckets("silver", table, touched, schema)
             merged = merge_customers(stored, batch, dt.datetime.now().replace(microsecond=0))
             entries = store.write_buckets(
-                merged.withColumn("_bucket", customer_bucket(buckets)), "silver", CUSTOMERS, "_bucket", touched
+                merged.withColumn("_bucket", customer_bucket(buckets)), "silver", table, "_bucket", touched
             )
             store.release("silver", entries, f"batch-{batch_id}")
         batch.unpersist()
 
-    run_available(stream.writeStream.foreachBatch(merge), f"{base}/{CUSTOMERS}/_checkpoint")
-    return store.read_buckets("silver", CUSTOMERS, range(buckets), schema)
+    run_available(stream.writeStream.foreachBatch(merge), f"{base}/{table}/_checkpoint")
+    return store.read_buckets("silver", table, range(buckets), schema)
 
 
 # Stored product versions keep the full source key and start time, which the end dates of a
@@ -190,6 +192,7 @@ def merge_product_versions(
     base = root or job_root(spark, source_dir, "merges")
     store = TableStore(spark, base, register=False)
     schema = _empty_products(spark).schema
+    table = f"{STORED_PRODUCTS}_{buckets}b"
     stream = read_extract_stream(
         spark, source_dir, file_glob or f"{PRODUCTS}*.{fmt}", BRONZE[PRODUCTS], fmt, max_files_per_trigger
     )
@@ -198,17 +201,17 @@ def merge_product_versions(
         batch = batch.persist()
         ids = batch.select("prd_id").distinct()
         arriving = batch.select(product_bucket(buckets, "prd_key").alias("b"))
-        stored_ids = store.read_buckets("silver", STORED_PRODUCTS, range(buckets), schema).select("prd_id", "_source_key")
+        stored_ids = store.read_buckets("silver", table, range(buckets), schema).select("prd_id", "_source_key")
         leaving = stored_ids.join(ids, "prd_id", "left_semi").select(product_bucket(buckets).alias("b"))
         touched = [r.b for r in arriving.unionByName(leaving).distinct().collect()]
         if touched:
-            stored = store.read_buckets("silver", STORED_PRODUCTS, touched, schema)
+            stored = store.read_buckets("silver", table, touched, schema)
             merged = merge_products(stored, batch, dt.datetime.now().replace(microsecond=0))
             entries = store.write_buckets(
-                merged.withColumn("_bucket", product_bucket(buckets)), "silver", STORED_PRODUCTS, "_bucket", touched
+                merged.withColumn("_bucket", product_bucket(buckets)), "silver", table, "_bucket", touched
             )
             store.release("silver", entries, f"batch-{batch_id}")
         batch.unpersist()
 
-    run_available(stream.writeStream.foreachBatch(merge), f"{base}/{PRODUCTS}/_checkpoint")
-    return silver_product_columns(store.read_buckets("silver", STORED_PRODUCTS, range(buckets), schema))
+    run_available(stream.writeStream.foreachBatch(merge), f"{base}/{table}/_checkpoint")
+    return silver_product_columns(store.read_buckets("silver", table, range(buckets), schema))
