@@ -10,6 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # Bytes that separate words: tab, line feed, vertical tab, form feed, carriage return, space.
 SEPARATORS = (9, 10, 11, 12, 13, 32)
@@ -28,7 +29,7 @@ def slices(
     for batch in batches:
         if not batch.num_rows:
             continue
-        sizes = pa.compute.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False)
+        sizes = pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False)
         run = np.cumsum(sizes + 64) // max_bytes
         starts = np.flatnonzero(np.diff(run, prepend=-1))
         for a, b in zip(starts, [*starts[1:], batch.num_rows], strict=True):
@@ -69,7 +70,11 @@ class SpanHash:
     def __init__(self, values: np.ndarray, seed: int = 1):
         base = (0x9E3779B97F4A7C15 * (2 * seed + 1)) % (1 << 64) | 1
         self._back = _powers(pow(base, -1, 1 << 64), len(values) + 1)
-        scrambled = mix(values.astype(np.uint64) + np.uint64(seed * 0x51ED2701 + 1))
+        offset = np.uint64(seed * 0x51ED2701 + 1)
+        if values.dtype == np.uint8:
+            scrambled = mix(np.arange(256, dtype=np.uint64) + offset)[values]
+        else:
+            scrambled = mix(values.astype(np.uint64) + offset)
         self._sums = np.concatenate([[np.uint64(0)], np.cumsum(scrambled * _powers(base, len(values)))])
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -93,31 +98,28 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed: in
 
 
 def anchors(
-    hashes: np.ndarray, width: int, limits: np.ndarray
+    hashes: np.ndarray, width: int, window: int, limits: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sampled positions such that every ``width`` consecutive hashes of one text hold one.
+    """The place that each window of ``window`` units chooses among its ``width`` first hashes.
 
-    Each window of ``width`` hashes chooses its smallest (the first, if equal), so equal windows
-    choose the same place.  ``limits`` are the offsets of the texts' hashes.  Returns the chosen
-    positions, and the first and last window start that chose each.
+    That is the smallest hash (the first, if equal), so equal windows choose the same place.
+    ``limits`` are the offsets of the texts; windows across them choose nothing.  Returns the chosen
+    places, and the first and last of the neighbouring windows that chose each.
     """
-    n = len(hashes) - width + 1
-    if n <= 0:
-        none = np.zeros(0, np.int64)
-        return none, none, none
+    ends = np.repeat(limits[1:], np.diff(limits))
+    windows = np.flatnonzero(np.arange(len(ends)) + window <= ends)
+    if not len(windows):
+        return windows, windows, windows
     bits = np.uint64(len(hashes).bit_length())
     least = (hashes >> bits << bits) | np.arange(len(hashes), dtype=np.uint64)
     span = 1
     while 2 * span <= width:
         least = np.minimum(least[:-span], least[span:])
         span *= 2
-    least = np.minimum(least[:n], least[width - span : width - span + n])
-    chosen = (least & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
-    text = np.searchsorted(limits, np.arange(n), side="right")
-    windows = np.flatnonzero(np.arange(n) + width <= limits[np.minimum(text, len(limits) - 1)])
-    chosen, text = chosen[windows], text[windows]
+    if span < width:
+        least = np.minimum(least[: span - width], least[width - span :])
+    chosen = (least[windows] & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
     new = np.ones(len(windows), bool)
-    new[1:] = (np.diff(chosen) != 0) | (np.diff(text) != 0)
+    new[1:] = (np.diff(chosen) != 0) | (np.diff(windows) != 1)
     first = np.flatnonzero(new)
-    last = np.append(first[1:], len(windows)) - 1
-    return chosen[first], windows[first], windows[last[: len(first)]]
+    return chosen[first], windows[first], windows[np.append(first[1:], len(windows)) - 1]

@@ -16,27 +16,26 @@ from pyspark.sql import functions as F
 
 from ingot.llm.tables import keep, number_rows, read_table
 
-SEPARATOR = r"[\x20\x09-\x0D]"
+WORD = r"[^\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
 WINDOW_WORDS = 8
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 # A line is furniture if more different documents of its host than this carry it.
 MAX_DOCUMENTS_PER_LINE = 20
-# A document is depleted if fewer words, or a smaller share of them, are left without such lines.
-MIN_WORDS_LEFT = 20
+# A document is depleted if fewer characters, or a smaller share of them, are left without such lines.
+MIN_CHARS_LEFT = 100
 MIN_SHARE_LEFT = 0.2
 
 
 def line_key(host: Column, line: Column) -> Column:
-    """Hash of a host and a line, with case, digits and spacing of the line levelled."""
-    level = F.regexp_replace(F.regexp_replace(F.lower(line), r"[0-9]+", "0"), SEPARATOR + "+", " ")
-    return F.xxhash64(host, F.trim(level))
+    """Hash of a host and a line; runs of digits and white space in the line count as one sign."""
+    return F.xxhash64(host, F.regexp_replace(line, r"[0-9\x20\x09-\x0D]+", " "))
 
 
 def word_lines(text: Column) -> Column:
     """The lines of a text that hold a word."""
-    return F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
+    return F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
 
 
 def covered_words(hashes: Column, sorted_starts: Column) -> Column:
@@ -52,19 +51,20 @@ def measure_documents(rows: DataFrame) -> DataFrame:
     """Figures of every row's whole ``text``, with the keys of its lines.
 
     ``rows`` has ``row_id``, ``source`` (the host, may be null) and ``text`` (null: no words);
-    other columns but those added here are carried.  ``lines`` holds (key, words) per different line.
+    other columns but those added here are carried.  ``lines`` holds the key and length of every line with a word.
     """
     text = F.coalesce("text", F.lit(""))
     words = (
-        rows.withColumn("words", F.array_remove(F.split(text, SEPARATOR + "+"), ""))
+        rows.withColumn("words", F.regexp_extract_all(text, F.lit(WORD), F.lit(0)))
+        .withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
         .withColumn("n_words", F.size("words"))
         .withColumn(
             "windows",
             F.when(
                 F.col("n_words") > WINDOW_WORDS,
                 F.transform(
-                    F.sequence(F.lit(1), F.greatest(F.lit(1), F.col("n_words") - WINDOW_WORDS + 1)),
-                    lambda i: F.xxhash64(F.slice("words", i, WINDOW_WORDS)),
+                    F.slice("hashes", F.lit(1), F.greatest(F.lit(0), F.col("n_words") - WINDOW_WORDS + 1)),
+                    lambda word, i: F.xxhash64(word, *(F.get("hashes", i + k) for k in range(1, WINDOW_WORDS))),
                 ),
             ),
         )
@@ -73,6 +73,7 @@ def measure_documents(rows: DataFrame) -> DataFrame:
     figures = words.select(
         *[c for c in rows.columns if c != "text"],
         F.col("n_words").cast("long").alias("n_words"),
+        F.length(text).alias("n_chars"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.regexp_count(text, F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
         (F.size("word_lines") - F.size(F.array_distinct("word_lines"))).cast("long").alias("n_dup_lines"),
@@ -84,7 +85,7 @@ def measure_documents(rows: DataFrame) -> DataFrame:
             "word_lines",
             lambda line: F.struct(
                 line_key(F.col("source"), line).alias("key"),
-                F.size(F.array_remove(F.split(line, SEPARATOR + "+"), "")).alias("words"),
+                F.length(line).alias("chars"),
             ),
         ).alias("lines"),
     )
@@ -124,7 +125,7 @@ def frequent_lines(measured: DataFrame, max_documents: int = MAX_DOCUMENTS_PER_L
 
 
 def judge_documents(measured: DataFrame, max_documents: int = MAX_DOCUMENTS_PER_LINE) -> DataFrame:
-    """Add ``n_line_words`` (words in frequent lines), ``frequent`` (their keys) and ``kept``.
+    """Add ``n_line_chars`` (characters in frequent lines), ``frequent`` (their keys) and ``kept``.
 
     ``measured`` is a stored table made by measure_documents.
     """
@@ -133,16 +134,16 @@ def judge_documents(measured: DataFrame, max_documents: int = MAX_DOCUMENTS_PER_
         measured.select("row_id", F.inline("lines"))
         .join(frequent, "key")
         .groupBy("row_id")
-        .agg(F.sum("words").alias("n_line_words"), F.collect_set("key").alias("frequent"))
+        .agg(F.sum("chars").alias("n_line_chars"), F.collect_set("key").alias("frequent"))
     )
-    left = F.col("n_words") - F.col("n_line_words")
-    depleted = (F.col("n_line_words") > 0) & (
-        (left < MIN_WORDS_LEFT) | (left < MIN_SHARE_LEFT * F.col("n_words"))
+    left = F.col("n_chars") - F.col("n_line_chars")
+    depleted = (F.col("n_line_chars") > 0) & (
+        (left < MIN_CHARS_LEFT) | (left < MIN_SHARE_LEFT * F.col("n_chars"))
     )
     return (
-        measured.drop("lines", "n_line_words", "frequent", "kept")
+        measured.drop("lines", "n_line_chars", "frequent", "kept")
         .join(found, "row_id", "left")
-        .withColumn("n_line_words", F.coalesce("n_line_words", F.lit(0).cast("long")))
+        .withColumn("n_line_chars", F.coalesce("n_line_chars", F.lit(0).cast("long")))
         .withColumn("kept", ~F.col("base_failed") & ~depleted)
     )
 
@@ -169,5 +170,5 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     measured = keep(measure_documents(docs.withColumn("row_id", F.monotonically_increasing_id())))
     return judge_documents(measured).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
-        "n_line_words",
+        "n_line_chars",
     )
