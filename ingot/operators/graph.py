@@ -1,54 +1,71 @@
-"""Connected components of a bipartite graph of entities and the attributes they share.
-
-Entities (e.g. facility numbers) link to attribute values (e.g. name fingerprints).  Two
-entities are connected when a chain of shared values joins them.  Rather than emitting every
-pair of entities that share a value (quadratic in a popular value), labels propagate through
-the values: each value takes the smallest label of its entities, each entity the smallest
-label of its values, until nothing changes.  Every step is a partial aggregation, so a value
-shared by a third of all entities costs no more than any other.  The number of rounds grows
-with the longest chain, not with the data; each round's labels are checkpointed so the
-lineage stays short.
+"""Connected components of large graphs.
+
+Each round every node joins the neighbour (or itself) that comes first in an order drawn anew,
+and the graph shrinks to the nodes that were joined.  About a third or more of the nodes
+disappear each time whatever the shape, so a chain of a thousand links takes about as many rounds
+as a star of a thousand times as many.  Every step is a partial aggregation or a join that
+adaptive execution can split, and each round is checkpointed so the lineage stays short.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ingot.operators.joins import lookup_join
 from ingot.runtime import materialize
 
 
+def _drawn(node: str, draw: int) -> Column:
+    """A node with its place in the order of one round."""
+    return F.struct(F.xxhash64(node, F.lit(draw)).alias("place"), F.col(node).alias("node"))
+
+
+def pair_components(pairs: DataFrame, a: str, b: str) -> DataFrame:
+    """Components of a graph of pairs: ``node, component``, the smallest node of each component.
+
+    Nodes need an order and a hash.  Pairs may repeat or link a node with itself; pairs with a NULL
+    are left out.
+    """
+    one = pairs.select(F.col(a).alias("a"), F.col(b).alias("b")).where("a IS NOT NULL AND b IS NOT NULL")
+    edges = materialize(one.unionByName(one.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
+    labels = edges.select(F.col("a").alias("node"), F.col("a").alias("label")).distinct()
+    edges = edges.where("a <> b")
+    draw = 0
+    while not edges.isEmpty():
+        joined = materialize(
+            edges.groupBy("a").agg(F.min(_drawn("b", draw)).alias("first")).select(
+                F.col("a").alias("old"), F.least("first", _drawn("a", draw))["node"].alias("new")
+            )
+        )
+        labels = materialize(
+            labels.join(joined, labels["label"] == joined["old"], "left").select(
+                "node", F.coalesce("new", "label").alias("label")
+            )
+        )
+        to_a = joined.select(F.col("old").alias("a"), F.col("new").alias("new_a"))
+        to_b = joined.select(F.col("old").alias("b"), F.col("new").alias("new_b"))
+        edges = materialize(
+            edges.join(to_a, "a").join(to_b, "b").where("new_a <> new_b")
+            .select(F.col("new_a").alias("a"), F.col("new_b").alias("b")).distinct()
+        )
+        draw += 1
+    smallest = labels.groupBy("label").agg(F.min("node").alias("component"))
+    return labels.join(smallest, "label").select("node", "component")
+
+
 def connected_components(
     edges: DataFrame, entity: str, value: str, entities: DataFrame | None = None
 ) -> DataFrame:
-    """Label each entity with the smallest entity of its component.
+    """Label each entity with the smallest entity that a chain of shared values links it to.
 
     ``edges`` has columns ``entity`` and ``value`` (rows with a NULL value link nothing);
     ``entities`` optionally lists further entities (column ``entity``) that have no edge.
-    Returns ``entity, component``.
+    Returns ``entity, component``.  Each entity is linked with the smallest one of its value, so no
+    value gives more links than it has entities.
     """
-    links = edges.filter(F.col(entity).isNotNull() & F.col(value).isNotNull()).select(entity, value).distinct()
-    links = materialize(links)
-    nodes = links.select(entity)
+    links = edges.where(F.col(entity).isNotNull() & F.col(value).isNotNull()).select(entity, value).distinct()
+    smallest = links.groupBy(value).agg(F.min(entity).alias("_smallest"))
+    pairs = links.join(smallest, value).select(entity, "_smallest")
     if entities is not None:
-        nodes = nodes.unionByName(entities.select(entity).filter(F.col(entity).isNotNull()))
-    labels = materialize(nodes.distinct().withColumn("component", F.col(entity)))
-    while True:
-        # Lookups are broadcast when bounded, else salted: a value shared by a large share of
-        # the entities is split across tasks.
-        entity_labels = labels.select(F.col(entity).alias("_le"), "component")
-        with_labels = lookup_join(links, entity_labels, entity, "_le", how="inner")
-        value_labels = with_labels.groupBy(value).agg(F.min("component").alias("_vl"))
-        proposals = lookup_join(links, value_labels.withColumnRenamed(value, "_lv"), value, "_lv", how="inner")
-        proposed = proposals.groupBy(entity).agg(F.min("_vl").alias("_el"))
-        updated = labels.join(proposed, entity, "left").select(
-            entity,
-            F.least(F.col("component"), F.coalesce(F.col("_el"), F.col("component"))).alias("component"),
-            (F.col("_el") < F.col("component")).alias("_changed"),
-        )
-        updated = materialize(updated)
-        changed = updated.filter(F.coalesce(F.col("_changed"), F.lit(False))).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            return labels
+        pairs = pairs.unionByName(entities.select(entity, F.col(entity).alias("_smallest")))
+    return pair_components(pairs, entity, "_smallest").withColumnRenamed("node", entity)
