@@ -37,8 +37,8 @@ def slices(
 
 
 def text_bytes(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
-    """All bytes of a string array and the offset of each text (one more than texts); null is empty."""
-    texts = pa.concat_arrays([texts.fill_null("")]).cast(pa.large_binary())
+    """All bytes of a string or binary array and the offset of each text (one more than texts); null is empty."""
+    texts = texts.cast(pa.large_binary()).fill_null(b"")
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
     return (_LOWER[data] if lower else data), offsets - offsets[0]

@@ -183,13 +183,12 @@ def remove_spans(rows: DataFrame, spans: DataFrame, scale: Scale) -> DataFrame:
             last_space = 1 if scale.words else 0
             raw = left.tobytes()
             kept = [raw[a : max(a, b - last_space)] for a, b in zip(at[:-1], at[1:], strict=True)]
-            total = lambda flags: np.diff(np.concatenate([[0], np.cumsum(flags)])[limits])
             yield pa.RecordBatch.from_arrays(
                 [
                     *(part.column(c) for c in carried),
                     pa.array(np.diff(limits)),
-                    pa.array(total(removed)),
-                    pa.array(total(opens)),
+                    pa.array(_count_by_text(removed, limits)),
+                    pa.array(_count_by_text(opens, limits)),
                     pa.array(kept, pa.binary()),
                 ],
                 names=[*carried, "n_units", "n_removed", "n_spans", "kept"],
@@ -198,6 +197,10 @@ def remove_spans(rows: DataFrame, spans: DataFrame, scale: Scale) -> DataFrame:
     return joined.select(*carried, "text", "spans").mapInArrow(remove, fields)
 
 
+def _count_by_text(flags: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    return np.diff(np.concatenate([[0], np.cumsum(flags)])[limits])
+
+
 def _kept_words(
     data: np.ndarray, starts: np.ndarray, ends: np.ndarray, removed: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -11,6 +11,7 @@ An anchor with very many variants would overload one group.  Its windows are cou
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -18,14 +19,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ingot.llm.arrow import SpanHash
-from ingot.llm.passages import (
-    Scale, find_stretches, find_variants, join_runs, list_windows, read_stretches, remove_spans,
-)
+from ingot.llm.arrow import SpanHash, slices, text_bytes
+from ingot.llm.passages import Scale, find_stretches, find_variants, join_runs, read_stretches, remove_spans
 from ingot.llm.tables import keep, number_rows, read_table
 
 WINDOW_BYTES = 200
-BYTES = Scale(window=WINDOW_BYTES, anchor=64, words=False)
+BYTES = Scale(window=WINDOW_BYTES, anchor=40, words=False)
 # Variants of one anchor that are sorted together, and bytes of a group of anchors.
 MAX_VARIANTS = 64
 GROUP_BYTES = 1 << 20
@@ -101,8 +100,8 @@ def repeated_starts(stretches: list[bytes], window: int = WINDOW_BYTES) -> tuple
     return owner, found - np.append(0, ends)[owner]
 
 
-def sorted_repeats(rows: DataFrame, variants: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
-    """Repeated windows among the variants of each anchor: (key, variant, at)."""
+def cut_stretches(rows: DataFrame, variants: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
+    """The bytes of one stretch of every variant: (key, variant, stretch)."""
 
     def read(places: pa.Table, texts: pa.Array) -> pa.RecordBatch:
         whole = [text.encode() for text in texts.to_pylist()]
@@ -113,45 +112,62 @@ def sorted_repeats(rows: DataFrame, variants: DataFrame, window: int = WINDOW_BY
         columns = [places["key"].combine_chunks(), places["variant"].combine_chunks(), pa.array(cut, pa.binary())]
         return pa.RecordBatch.from_arrays(columns, names=["key", "variant", "stretch"])
 
-    size = F.col("source.last") - F.col("source.first") + window
-    total = variants.agg(F.sum(size)).first()[0] or 0
+    return read_stretches(rows, variants, "key long, variant long, stretch binary", read)
+
+
+def sorted_repeats(stretches: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
+    """Repeated windows among the variants of each anchor, by sorting suffixes: (key, variant, at)."""
+    total = stretches.agg(F.sum(F.length("stretch"))).first()[0] or 0
     groups = max(1, math.ceil(total / GROUP_BYTES))
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         owner, at = repeated_starts(group["stretch"].tolist(), window)
-        found = group[["key", "variant"]].iloc[owner]
-        return found.assign(at=at.astype(np.int32))
+        return group[["key", "variant"]].iloc[owner].assign(at=at.astype(np.int32))
 
-    return (
-        read_stretches(rows, variants, "key long, variant long, stretch binary", read)
-        .groupBy(F.pmod("key", F.lit(groups)).alias("group"))
-        .applyInPandas(compare, "key long, variant long, at int")
+    return stretches.groupBy(F.pmod("key", F.lit(groups)).alias("group")).applyInPandas(
+        compare, "key long, variant long, at int"
     )
 
 
-def counted_repeats(rows: DataFrame, variants: DataFrame, scale: Scale = BYTES) -> DataFrame:
-    """The same for anchors with very many variants, without gathering them."""
-    windows = keep(list_windows(rows, variants, scale))
+def counted_repeats(stretches: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
+    """The same for anchors with very many variants, by counting windows instead of gathering them."""
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "stretch"):
+            data, limits = text_bytes(part.column("stretch"))
+            count = np.diff(limits) - window + 1
+            owner = pa.array(np.repeat(np.arange(len(count)), count))
+            at = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+            start = np.repeat(limits[:-1], count) + at
+            hashes = SpanHash(data, 3).of(start, start + window).view(np.int64)
+            columns = [part.column("key").take(owner), part.column("variant").take(owner)]
+            yield pa.RecordBatch.from_arrays(
+                [*columns, pa.array(at.astype(np.int32)), pa.array(hashes)], names=["key", "variant", "at", "window"]
+            )
+
+    windows = keep(stretches.mapInArrow(hashed, "key long, variant long, at int, window long"))
     twice = windows.groupBy("key", "window").count().where("count > 1").drop("count")
     return windows.join(twice, ["key", "window"]).select("key", "variant", "at")
 
 
-def remove_repeated_bytes(docs: DataFrame, scale: Scale = BYTES) -> DataFrame:
+def remove_repeated_bytes(docs: DataFrame, unique: str | None = None, scale: Scale = BYTES) -> DataFrame:
     """Remove every byte in a string of ``scale.window`` bytes that also starts anywhere else.
 
     All copies go, the first included.  Adds ``n_units`` (bytes), ``n_removed``, ``n_spans`` and
     ``kept`` (binary; a cut may fall inside a character) in place of ``text``.  Strings never cross
-    texts; a null text is empty.  Repeated rows are texts of their own.
+    texts; a null text is empty.  Repeated rows are texts of their own.  ``unique`` may name a unique id
+    (see number_rows).
     """
-    rows = number_rows(docs.withColumn("rank", F.lit(0).cast("long")), "rank", *docs.columns)
+    rows = number_rows(docs.withColumn("rank", F.lit(0).cast("long")), "rank", *docs.columns, unique=unique)
     stretches = keep(find_stretches(rows, scale))
     variants = keep(find_variants(stretches))
     copies = variants.where("n > 1").select(
         "key", "variant", F.lit(0).alias("from"), (F.col("source.last") - F.col("source.first")).alias("to")
     )
-    several = F.col("variants").between(2, MAX_VARIANTS)
-    found = sorted_repeats(rows, variants.where(several), scale.window).unionByName(
-        counted_repeats(rows, variants.where(F.col("variants") > MAX_VARIANTS), scale)
+    several = variants.where("variants > 1")
+    cut = keep(cut_stretches(rows, several, scale.window).join(several.select("key", "variant", "variants"), ["key", "variant"]))
+    found = sorted_repeats(cut.where(F.col("variants") <= MAX_VARIANTS), scale.window).unionByName(
+        counted_repeats(cut.where(F.col("variants") > MAX_VARIANTS), scale.window)
     )
     runs = copies.unionByName(join_runs(found))
     spans = stretches.join(runs, ["key", "variant"]).select(
@@ -165,6 +181,6 @@ def remove_repeated_bytes(docs: DataFrame, scale: Scale = BYTES) -> DataFrame:
 def documents_without_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes removed from every document because the same string occurs elsewhere, and what is left."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return remove_repeated_bytes(docs).select(
+    return remove_repeated_bytes(docs, unique="doc_id").select(
         "doc_id", F.col("n_units").alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )

@@ -26,13 +26,19 @@ def keep(df: DataFrame) -> DataFrame:
     """Write a DataFrame to the shared folder and read it back; removed when Python exits."""
     spark = df.sparkSession
     path = f"{shared_folder(spark)}/ingot-steps/{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     _made.append((spark, path))
     return spark.read.schema(df.schema).parquet(path)
 
 
-def number_rows(docs: DataFrame, *columns: str) -> DataFrame:
-    """Stored copy of some columns with a unique ``row_id``, so repeated and null ids stay apart."""
+def number_rows(docs: DataFrame, *columns: str, unique: str | None = None) -> DataFrame:
+    """Some columns with a unique ``row_id``, so that repeated rows and null ids stay apart.
+
+    That is the long column ``unique`` if the caller vouches for one; else the rows are numbered in
+    a stored copy.
+    """
+    if unique:
+        return docs.select(F.col(unique).alias("row_id"), *columns)
     return keep(docs.select(F.monotonically_increasing_id().alias("row_id"), *columns))
 
 

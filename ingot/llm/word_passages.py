@@ -39,14 +39,17 @@ def repeated_paths(rows: DataFrame, stretches: DataFrame, scale: Scale = WORDS)
     return whole.unionByName(runs)
 
 
-def remove_repeated_words(docs: DataFrame, order: str = "doc_id", scale: Scale = WORDS) -> DataFrame:
+def remove_repeated_words(
+    docs: DataFrame, order: str = "doc_id", unique: str | None = None, scale: Scale = WORDS
+) -> DataFrame:
     """Remove every word in a window that also starts in a document with a smaller ``order``.
 
     Adds ``n_units`` (words), ``n_removed``, ``n_spans`` and ``kept`` (the words left, joined by one
     space, as binary) in place of ``text``.  Documents with equal ``order`` keep what they share; a
-    null counts as the largest.  A null text has no words.
+    null counts as the largest.  A null text has no words.  ``unique`` may name a unique id (see number_rows).
     """
-    rows = number_rows(docs.withColumn("rank", F.coalesce(F.col(order), F.lit((1 << 63) - 1))), "rank", *docs.columns)
+    ranked = docs.withColumn("rank", F.coalesce(F.col(order), F.lit((1 << 63) - 1)))
+    rows = number_rows(ranked, "rank", *docs.columns, unique=unique)
     stretches = keep(find_stretches(rows, scale))
     paths = repeated_paths(rows, stretches, scale)
     spans = (
@@ -64,6 +67,6 @@ def remove_repeated_words(docs: DataFrame, order: str = "doc_id", scale: Scale =
 def documents_without_repeated_words(spark: SparkSession, folder: str) -> DataFrame:
     """Words removed from every document because an earlier one holds the passage, and what is left."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return remove_repeated_words(docs).select(
+    return remove_repeated_words(docs, unique="doc_id").select(
         "doc_id", F.col("n_units").alias("n_words"), "n_removed", F.sha2("kept", 256).alias("kept_sha256")
     )
