@@ -178,6 +178,17 @@ def remove_repeated_bytes(docs: DataFrame, unique: str | None = None, scale: Sca
     return remove_spans(rows, spans, scale).drop("row_id", "rank")
 
 
+def cut_repeated_passages(docs: DataFrame, scale: Scale = BYTES) -> DataFrame:
+    """Documents whose ``text`` has lost its repeated strings; columns stay as they are.
+
+    A character of which a part is cut is left out.  Texts without such strings are unchanged.
+    """
+    left = F.when(F.col("n_removed") > 0, F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit("")))
+    return remove_repeated_bytes(docs.withColumn("_text", F.col("text")), scale=scale).withColumn(
+        "text", F.coalesce(left, "_text")
+    ).select(docs.columns)
+
+
 def documents_without_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes removed from every document because the same string occurs elsewhere, and what is left."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
