@@ -29,6 +29,8 @@ MIN_DIVERGENCE = 20.0
 MAX_TREE_ENTRIES = 2_000_000
 # Weight of the shorter context in the prediction of a longer one.
 SMOOTHING = 4.0
+# Share of the word frequencies in the score of a token.
+WORD_SHARE = 0.5
 SLICE_BYTES = 4 << 20
 # Frequent words are sent to all tasks; the others are looked up by a join.
 COMMON_WORDS = 100_000
@@ -37,11 +39,11 @@ END_WORD = -1
 _ALL = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
-def normal_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def normal_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Normalised texts one after another, each with an END before and after it.
 
-    Returns the bytes, the place of each text's first END (and the length), the word hashes, and the
-    offsets of the texts' words.
+    Returns the bytes, the place of each text's first END (and the length), the place and hash of each
+    word, and the offsets of the texts' words.
     """
     data, offsets = text_bytes(texts, lower=True)
     starts, ends, first = word_spans(data, offsets)
@@ -62,7 +64,7 @@ def normal_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
     limits = np.append(begin, len(out))
     out[begin] = END
     out[limits[1:] - 1] = END
-    return out, limits, word_hashes(data, starts, ends).view(np.int64), first
+    return out, limits, at, word_hashes(data, starts, ends).view(np.int64), first
 
 
 def context_keys(data: np.ndarray) -> np.ndarray:
@@ -82,7 +84,7 @@ def count_contexts(texts: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         for part in slices(batches, "text", SLICE_BYTES):
-            data, limits, _, _ = normal_bytes(part.column("text"))
+            data, limits, *_ = normal_bytes(part.column("text"))
             inside = np.ones(len(data), bool)
             inside[limits[:-1]] = False
             found, n = np.unique(context_keys(data)[inside], return_counts=True)
@@ -192,8 +194,8 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
     """Add scores to every row of ``docs`` by its whole ``text``, learning from ``training``.
 
     ``n_tokens`` (words and one end), ``n_known`` (tokens seen in training), ``train_tokens``,
-    ``base_score`` (word frequencies, each count and the rest raised by one) and ``score`` (the suffix
-    tree), both log10 probabilities of the text.  A null text is empty: its end is still scored.
+    ``base_score`` (word frequencies, each count and the rest raised by one) and ``score`` (these and the
+    suffix tree), both log10 probabilities of the text.  A null text is empty: its end is still scored.
     """
     tree = grow_tree(keep(count_contexts(training)))
     words = keep(count_words(training))
@@ -202,55 +204,60 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
     common_word, common_count = common["word"].to_numpy()[order], common["n"].to_numpy()[order]
     totals = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast((tree, common_word, np.log10(common_count + 1.0)))
+    space = float(np.log10(totals[0] + totals[1] + 1.0))
+    shared = spark.sparkContext.broadcast((tree, common_word, np.log10(common_count + 1.0) - space))
     added = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
     kept = docs.drop(*added, "row_id", "rest")
     carried = [c for c in kept.columns if c != "text"]
     fields = ", ".join([
         *(f"`{c}` {kept.schema[c].dataType.simpleString()}" for c in carried),
-        "n_tokens long, n_known long, known_score double, score double, rest array<bigint>",
+        "n_tokens long, n_known long, known_base double, known_score double",
+        "rest array<struct<word: bigint, own: double>>",
     ])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, common_word, common_log = shared.value
+        tree, common_word, common_base = shared.value
         for part in slices(batches, "text", SLICE_BYTES):
-            data, limits, word, first = normal_bytes(part.column("text"))
+            data, limits, at, word, first = normal_bytes(part.column("text"))
             keys, place = np.unique(context_keys(data), return_inverse=True)
             chance = look_up(tree, keys)[place]
             chance[limits[:-1]] = 0
             # Each text's words, then its end.
             word = np.insert(word, first[1:], END_WORD)
+            own = np.add.reduceat(chance, np.insert(at, first[1:], limits[1:] - 1))
             first = first + np.arange(len(first))
-            at, known = _find(common_word, word)
-            logs = np.where(known, common_log[at], 0) if len(common_word) else np.zeros(len(word))
+            place, known = _find(common_word, word)
+            base = np.where(known, common_base[place], 0.0) if len(common_word) else np.zeros(len(word))
+            mixed = np.where(known, np.log10(WORD_SHARE * 10**base + (1 - WORD_SHARE) * 10**own), 0.0)
             rest = np.concatenate([[0], np.cumsum(~known)])[first]
+            others = pa.StructArray.from_arrays([pa.array(word[~known]), pa.array(own[~known])], ["word", "own"])
             yield pa.RecordBatch.from_arrays(
                 [
                     *(part.column(c) for c in carried),
                     pa.array(np.diff(first)),
                     pa.array(np.diff(first) - np.diff(rest)),
-                    pa.array(np.add.reduceat(logs, first[:-1])),
-                    pa.array(np.add.reduceat(chance, limits[:-1])),
-                    pa.ListArray.from_arrays(rest.astype(np.int32), pa.array(word[~known])),
+                    pa.array(np.add.reduceat(base, first[:-1])),
+                    pa.array(np.add.reduceat(mixed, first[:-1])),
+                    pa.ListArray.from_arrays(rest.astype(np.int32), others),
                 ],
-                names=[*carried, "n_tokens", "n_known", "known_score", "score", "rest"],
+                names=[*carried, "n_tokens", "n_known", "known_base", "known_score", "rest"],
             )
 
     scored = keep(kept.mapInArrow(score, fields).withColumn("row_id", F.monotonically_increasing_id()))
+    base = F.log10(F.coalesce("n", F.lit(0)) + 1) - space
+    mixed = F.log10(WORD_SHARE * F.pow(F.lit(10.0), base) + (1 - WORD_SHARE) * F.pow(F.lit(10.0), F.col("own")))
     rare = (
-        scored.select("row_id", F.explode("rest").alias("word"))
-        .join(words, "word")
+        scored.select("row_id", F.inline("rest"))
+        .join(words, "word", "left")
         .groupBy("row_id")
-        .agg(F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("more_score"))
+        .agg(F.count("n").alias("more"), F.sum(base).alias("more_base"), F.sum(mixed).alias("more_score"))
     )
-    space = float(np.log10(totals[0] + totals[1] + 1.0))
     return (
         scored.join(rare, "row_id", "left")
         .withColumn("n_known", F.col("n_known") + F.coalesce("more", F.lit(0)))
         .withColumn("train_tokens", F.lit(totals[0]).cast("long"))
-        .withColumn(
-            "base_score", F.col("known_score") + F.coalesce("more_score", F.lit(0.0)) - F.col("n_tokens") * F.lit(space)
-        )
+        .withColumn("base_score", F.col("known_base") + F.coalesce("more_base", F.lit(0.0)))
+        .withColumn("score", F.col("known_score") + F.coalesce("more_score", F.lit(0.0)))
         .select(*carried, *added)
     )
 
