@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ingot.llm.tables import keep, number_rows, read_table
+from ingot.llm.tables import keep, number_rows, read_table, restore_columns
 
 WEIGHTS = (3, 1, 2)
 TOTAL_SHARE = 1.5
@@ -169,11 +169,11 @@ def count_words(text: str = "text") -> Column:
 
 def mix_documents(docs: DataFrame, total_share: float = TOTAL_SHARE, max_repeat: float = MAX_REPEAT) -> DataFrame:
     """The documents of the mix, each row as often as it is taken; columns stay as they are."""
-    rows = number_rows(docs, *docs.columns)
+    rows = number_rows(docs, source=F.col("source"))
     sizes = keep(rows.select("row_id", "source", count_words().alias("size")))
     copies = plan_mix(sizes, total_share, max_repeat).where("copies > 0").select("row_id", "copies")
     repeated = rows.join(copies, "row_id").withColumn("copies", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-    return repeated.select(docs.columns)
+    return restore_columns(repeated, docs.columns)
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ingot.llm.arrow import SpanHash, mix, slices, text_bytes, word_hashes, word_spans
-from ingot.llm.tables import keep, number_rows, read_table
+from ingot.llm.tables import keep, number_rows, read_table, restore_columns
 from ingot.operators.graph import pair_components
 
 SHINGLE_WORDS = 5
@@ -37,6 +37,7 @@ COLLISION = math.log(2) / 4 / 2**MANTISSA_BITS
 # Pairs are verified if their estimate is not over four standard errors too low.
 MARGIN = 4 * math.sqrt(0.8 * 0.2 / BUCKETS)
 LEADER_ROUNDS = 3
+BLOCK_DOCUMENTS = 128
 
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _LOWER = {upper: upper + 32 for upper in range(65, 91)}
@@ -161,6 +162,71 @@ def verify_pairs(pairs: DataFrame, texts: DataFrame, words: int) -> DataFrame:
     return pairs.select("a", "b").join(of("a"), "a").join(of("b"), "b").mapInArrow(verify, "a long, b long")
 
 
+def hashed_sets(texts: DataFrame, words: int) -> DataFrame:
+    """(row_id, shingles): the different shingle hashes of every text, sorted."""
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "text"):
+            hashes, offsets = hash_shingles(part.column("text"), words)
+            sets = pa.ListArray.from_arrays(offsets.astype(np.int32), pa.array(hashes.view(np.int64)))
+            yield pa.RecordBatch.from_arrays([part.column("row_id"), sets], names=["row_id", "shingles"])
+
+    return texts.select("row_id", "text").mapInArrow(hashed, "row_id long, shingles array<bigint>")
+
+
+def compare_rest(placed: DataFrame, signed: DataFrame, texts: DataFrame, words: int) -> DataFrame:
+    """Links (a, b) between members of one band that are still in different components.
+
+    Members outside the main component of their band meet all others there, block by block: the
+    estimate comes first, the full sets decide, and one link to a component is enough.
+    """
+    sizes = placed.groupBy("band", "component").count()
+    main = sizes.groupBy("band").agg(
+        F.max(F.struct("count", "component"))["component"].alias("main"), F.sum("count").alias("n"), F.count("*").alias("parts")
+    )
+    mixed = placed.join(main.where("parts > 1"), "band").select("band", "row_id", "component", "main", "n")
+    block = F.pmod(F.xxhash64("row_id"), F.ceil(F.col("n") / BLOCK_DOCUMENTS)).alias("block")
+    member = F.struct("row_id", "component", "registers", "shingles")
+    full = mixed.join(signed, "row_id").join(hashed_sets(texts, words), "row_id")
+    blocks = keep(
+        full.groupBy("band", block).agg(
+            F.collect_list(member).alias("members"),
+            F.collect_list(F.when(F.col("component") != F.col("main"), member)).alias("others"),
+        )
+    )
+    pairs = blocks.select("band", "members").join(blocks.where(F.size("others") > 0).select("band", "others"), "band")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [link for row in range(batch.num_rows) for link in _links(batch.column("others")[row].values, batch.column("members")[row].values)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([a for a, _ in found], pa.int64()), pa.array([b for _, b in found], pa.int64())], names=["a", "b"]
+            )
+
+    return pairs.select("others", "members").mapInArrow(compare, "a long, b long").distinct()
+
+
+def _links(others: pa.StructArray, members: pa.StructArray) -> Iterator[tuple[int, int]]:
+    """One link at most from each of the others to each component among the members."""
+    sides = []
+    for side in (others, members):
+        found = np.frombuffer(b"".join(side.field("registers").to_pylist()), "<u2").reshape(-1, BUCKETS)
+        sides.append((side.field("row_id").to_numpy(), side.field("component").to_numpy(), found, side.field("shingles")))
+    (ids, components, own, sets), (member_ids, member_components, registers_, member_sets) = sides
+    for i in range(len(ids)):
+        estimate = ((registers_ == own[i]).mean(axis=1) - COLLISION) / (1 - COLLISION)
+        near = np.flatnonzero((estimate >= MIN_PERCENT / 100 - MARGIN) & (member_components != components[i]))
+        linked, shingles = set(), sets[i].values.to_numpy()
+        for j in near[np.argsort(-estimate[near], kind="stable")]:
+            if member_components[j] in linked:
+                continue
+            other = member_sets[int(j)].values.to_numpy()
+            both = len(np.intersect1d(shingles, other, assume_unique=True))
+            if 100 * both >= MIN_PERCENT * (len(shingles) + len(other) - both):
+                linked.add(member_components[j])
+                yield int(ids[i]), int(member_ids[j])
+
+
 def link_documents(signed: DataFrame, rows: DataFrame, words: int) -> DataFrame:
     """Components of documents with different shingle sets: (node, component), linked ones only."""
     bands = signed.select("row_id", F.explode("bands").alias("band"))
@@ -169,32 +235,22 @@ def link_documents(signed: DataFrame, rows: DataFrame, words: int) -> DataFrame:
     found = members.select("row_id").distinct()
     texts = keep(rows.select("row_id", "text").join(found, "row_id"))
     signed = keep(signed.select("row_id", "registers").join(found, "row_id"))
-    labels = keep(found.select("row_id", F.col("row_id").alias("component")))
-    links = None
+    placed, links = members.withColumn("component", F.col("row_id")), None
     for draw in range(LEADER_ROUNDS + 1):
-        placed = members.join(labels, "row_id")
         if draw < LEADER_ROUNDS:
             first = F.min(F.struct(F.xxhash64("row_id", F.lit(draw)).alias("place"), "row_id", "component"))
-            others = placed.groupBy("band").agg(first.alias("leader")).select(
+            leaders = placed.groupBy("band").agg(first.alias("leader")).select(
                 "band", F.col("leader.row_id").alias("b"), F.col("leader.component").alias("other")
             )
+            pairs = placed.join(leaders, "band").where("component <> other").select(F.col("row_id").alias("a"), "b")
+            near = estimate_pairs(pairs.distinct(), signed).groupBy("a").agg(F.max_by("b", "estimate").alias("b"))
+            new = keep(verify_pairs(near, texts, words))
         else:
-            sizes = placed.groupBy("band", "component").count()
-            main = sizes.groupBy("band").agg(F.max(F.struct("count", "component"))["component"].alias("main"))
-            others = placed.join(main, "band").where("component <> main").select(
-                "band", F.col("row_id").alias("b"), F.col("component").alias("other")
-            )
-        pairs = placed.join(others, "band").where("component <> other").select(F.col("row_id").alias("a"), "b").distinct()
-        near = estimate_pairs(pairs, signed)
-        if draw < LEADER_ROUNDS:
-            near = near.groupBy("a").agg(F.max_by("b", "estimate").alias("b"))
-        new = keep(verify_pairs(near, texts, words))
+            new = keep(compare_rest(placed, signed, texts, words))
         links = new if links is None else links.unionByName(new)
         components = keep(pair_components(links, "a", "b"))
-        labels = keep(
-            found.join(components, found["row_id"] == components["node"], "left").select(
-                "row_id", F.coalesce("component", "row_id").alias("component")
-            )
+        placed = members.join(components.withColumnRenamed("node", "row_id"), "row_id", "left").withColumn(
+            "component", F.coalesce("component", "row_id")
         )
     return components
 
@@ -206,7 +262,12 @@ def group_documents(docs: DataFrame, unique: str | None = None, words: int = SHI
     are null or without words are linked with nothing.  ``unique`` may name a unique id (see
     number_rows), which ``row_id`` then equals.
     """
-    rows = number_rows(docs, *docs.columns, unique=unique)
+    rows = number_rows(docs, unique)
+    return restore_columns(group_rows(rows, words), docs.columns, "row_id", "n_shingles", "component")
+
+
+def group_rows(rows: DataFrame, words: int) -> DataFrame:
+    """Add ``n_shingles`` and ``component`` to rows as number_rows makes them."""
     signed = keep(sign_documents(rows, words))
     sets = signed.where("n_shingles > 0").groupBy("n_shingles", "digest").agg(F.min("row_id").alias("first"))
     sets = keep(sets)
@@ -218,12 +279,12 @@ def group_documents(docs: DataFrame, unique: str | None = None, words: int = SHI
         .join(components.withColumnRenamed("node", "first"), "first", "left")
         .select("row_id", "n_shingles", F.coalesce("component", "first", "row_id").alias("component"))
     )
-    return rows.drop("n_shingles", "component").join(grouped, "row_id")
+    return rows.join(grouped, "row_id")
 
 
 def keep_one_of_each(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
     """One document of each group of near duplicates; columns stay as they are."""
-    return group_documents(docs, words=words).where("row_id = component").select(docs.columns)
+    return restore_columns(group_rows(number_rows(docs), words).where("row_id = component"), docs.columns)
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

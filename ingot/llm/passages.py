@@ -42,9 +42,6 @@ class Scale:
         return word_hashes(data, starts, ends), first
 
 
-PLACES = "array<struct<key: bigint, variant: bigint, first: bigint, last: bigint>>"
-
-
 def find_stretches(rows: DataFrame, scale: Scale) -> DataFrame:
     """Stretches of all texts: (row_id, rank, key, variant, first, last), places in units.
 
@@ -156,10 +153,12 @@ def remove_spans(rows: DataFrame, spans: DataFrame, scale: Scale) -> DataFrame:
     and ``kept`` (binary): the bytes left, or the words left with a space between them.
     """
     by_row = spans.groupBy("row_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    joined = rows.drop("n_units", "n_removed", "n_spans", "kept", "spans").join(by_row, "row_id", "left")
+    joined = rows.join(by_row, "row_id", "left")
     carried = [c for c in joined.columns if c not in ("text", "spans")]
-    added = "n_units long, n_removed long, n_spans long, kept binary"
-    fields = ", ".join([*(f"`{c}` {joined.schema[c].dataType.simpleString()}" for c in carried), added])
+    fields = joined.select(carried).schema
+    for name in ("n_units", "n_removed", "n_spans"):
+        fields = fields.add(name, "long")
+    fields = fields.add("kept", "binary")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ingot.llm.tables import keep, number_rows, read_table
+from ingot.llm.tables import keep, number_rows, read_table, restore_columns
 
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
@@ -154,14 +154,15 @@ def clean_documents(docs: DataFrame, max_documents: int = MAX_DOCUMENTS_PER_LINE
     Columns stay as they are; ``docs`` needs ``text`` and ``source``.  Texts without frequent lines
     are unchanged.  Repeated rows are judged alike; an empty table gives an empty table.
     """
-    rows = number_rows(docs, *docs.columns)
+    rows = number_rows(docs, source=F.col("source"))
     measured = keep(measure_documents(rows.select("row_id", "source", "text")))
     verdicts = judge_documents(measured, max_documents).where("kept").select("row_id", "frequent")
     left = F.array_join(
         F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("frequent", line_key(F.col("source"), line))), "\n"
     )
     kept = rows.join(verdicts, "row_id")
-    return kept.withColumn("text", F.when(F.col("frequent").isNull(), F.col("text")).otherwise(left)).select(docs.columns)
+    text = F.when(F.col("frequent").isNull(), F.col("text")).otherwise(left)
+    return restore_columns(kept.withColumn("text", text), docs.columns)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ingot.llm.arrow import SpanHash, slices, text_bytes
 from ingot.llm.passages import Scale, find_stretches, find_variants, join_runs, read_stretches, remove_spans
-from ingot.llm.tables import keep, number_rows, read_table
+from ingot.llm.tables import keep, number_rows, read_table, restore_columns
 
 WINDOW_BYTES = 200
 BYTES = Scale(window=WINDOW_BYTES, anchor=40, words=False)
@@ -150,15 +150,9 @@ def counted_repeats(stretches: DataFrame, window: int = WINDOW_BYTES) -> DataFra
     return windows.join(twice, ["key", "window"]).select("key", "variant", "at")
 
 
-def remove_repeated_bytes(docs: DataFrame, unique: str | None = None, scale: Scale = BYTES) -> DataFrame:
-    """Remove every byte in a string of ``scale.window`` bytes that also starts anywhere else.
-
-    All copies go, the first included.  Adds ``n_units`` (bytes), ``n_removed``, ``n_spans`` and
-    ``kept`` (binary; a cut may fall inside a character) in place of ``text``.  Strings never cross
-    texts; a null text is empty.  Repeated rows are texts of their own.  ``unique`` may name a unique id
-    (see number_rows).
-    """
-    rows = number_rows(docs.withColumn("rank", F.lit(0).cast("long")), "rank", *docs.columns, unique=unique)
+def cut_repeated_bytes(docs: DataFrame, unique: str | None = None, scale: Scale = BYTES) -> DataFrame:
+    """Rows as number_rows makes them, with the columns of remove_spans in place of ``text``."""
+    rows = number_rows(docs, unique, rank=F.lit(0).cast("long"))
     stretches = keep(find_stretches(rows, scale))
     variants = keep(find_variants(stretches))
     copies = variants.where("n > 1").select(
@@ -175,18 +169,30 @@ def remove_repeated_bytes(docs: DataFrame, unique: str | None = None, scale: Sca
         (F.col("first") + F.col("from")).alias("start"),
         (F.col("first") + F.col("to") + scale.window).alias("end"),
     )
-    return remove_spans(rows, spans, scale).drop("row_id", "rank")
+    return remove_spans(rows, spans, scale)
+
+
+def remove_repeated_bytes(docs: DataFrame, unique: str | None = None, scale: Scale = BYTES) -> DataFrame:
+    """Remove every byte in a string of ``scale.window`` bytes that also starts anywhere else.
+
+    All copies go, the first included.  Adds ``n_units`` (bytes), ``n_removed``, ``n_spans`` and
+    ``kept`` (binary; a cut may fall inside a character) in place of ``text``.  Strings never cross
+    texts; a null text is empty.  Repeated rows are texts of their own.  ``unique`` may name a unique
+    id (see number_rows).
+    """
+    others = [c for c in docs.columns if c != "text"]
+    return restore_columns(cut_repeated_bytes(docs, unique, scale), others, "n_units", "n_removed", "n_spans", "kept")
 
 
 def cut_repeated_passages(docs: DataFrame, scale: Scale = BYTES) -> DataFrame:
     """Documents whose ``text`` has lost its repeated strings; columns stay as they are.
 
-    A character of which a part is cut is left out.  Texts without such strings are unchanged.
+    A character of which a part is cut is left out, and a null text becomes an empty one.
     """
-    left = F.when(F.col("n_removed") > 0, F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit("")))
-    return remove_repeated_bytes(docs.withColumn("_text", F.col("text")), scale=scale).withColumn(
-        "text", F.coalesce(left, "_text")
-    ).select(docs.columns)
+    kept = F.col("kept").cast("string")
+    whole = F.replace(F.make_valid_utf8(kept), F.lit("\ufffd"), F.lit(""))
+    text = F.when(F.col("n_removed") > 0, whole).otherwise(kept)
+    return restore_columns(cut_repeated_bytes(docs, scale=scale).withColumn("text", text), docs.columns)
 
 
 def documents_without_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:

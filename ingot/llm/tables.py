@@ -9,7 +9,7 @@ from __future__ import annotations
 import atexit
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ingot.runtime import shared_folder
@@ -31,15 +31,26 @@ def keep(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def number_rows(docs: DataFrame, *columns: str, unique: str | None = None) -> DataFrame:
-    """Some columns with a unique ``row_id``, so that repeated rows and null ids stay apart.
+def number_rows(docs: DataFrame, unique: str | None = None, **derived: Column) -> DataFrame:
+    """``row_id``, ``text``, the derived columns, and all other columns as one struct ``carried``.
 
-    That is the long column ``unique`` if the caller vouches for one; else the rows are numbered in
-    a stored copy.
+    So repeated rows and null ids stay apart, and no name can clash with an operator's own.  The id
+    is the long column ``unique`` if the caller vouches for one; else rows are numbered in a stored copy.
     """
-    if unique:
-        return docs.select(F.col(unique).alias("row_id"), *columns)
-    return keep(docs.select(F.monotonically_increasing_id().alias("row_id"), *columns))
+    others = [c for c in docs.columns if c != "text"]
+    rows = docs.select(
+        (F.col(unique) if unique else F.monotonically_increasing_id()).alias("row_id"),
+        "text",
+        (F.struct(*others) if others else F.struct(F.lit(0).alias("none"))).alias("carried"),
+        *(value.alias(name) for name, value in derived.items()),
+    )
+    return rows if unique else keep(rows)
+
+
+def restore_columns(rows: DataFrame, columns: list[str], *added: str) -> DataFrame:
+    """The columns that number_rows carried, in their order, then the added ones, which win a clash."""
+    own = [F.col("text") if c == "text" else F.col("carried")[c].alias(c) for c in columns if c not in added]
+    return rows.select(*own, *added)
 
 
 @atexit.register

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ingot.llm.passages import Scale, find_stretches, find_variants, join_runs, list_windows, remove_spans
-from ingot.llm.tables import keep, number_rows, read_table
+from ingot.llm.tables import keep, number_rows, read_table, restore_columns
 
 WINDOW_WORDS = 50
 WORDS = Scale(window=WINDOW_WORDS, anchor=20, words=True)
@@ -48,8 +48,7 @@ def remove_repeated_words(
     space, as binary) in place of ``text``.  Documents with equal ``order`` keep what they share; a
     null counts as the largest.  A null text has no words.  ``unique`` may name a unique id (see number_rows).
     """
-    ranked = docs.withColumn("rank", F.coalesce(F.col(order), F.lit((1 << 63) - 1)))
-    rows = number_rows(ranked, "rank", *docs.columns, unique=unique)
+    rows = number_rows(docs, unique, rank=F.coalesce(F.col(order), F.lit((1 << 63) - 1)))
     stretches = keep(find_stretches(rows, scale))
     paths = repeated_paths(rows, stretches, scale)
     spans = (
@@ -61,7 +60,8 @@ def remove_repeated_words(
             (F.col("first") + F.col("to") + scale.window).alias("end"),
         )
     )
-    return remove_spans(rows, spans, scale).drop("row_id", "rank")
+    others = [c for c in docs.columns if c != "text"]
+    return restore_columns(remove_spans(rows, spans, scale), others, "n_units", "n_removed", "n_spans", "kept")
 
 
 def documents_without_repeated_words(spark: SparkSession, folder: str) -> DataFrame:
