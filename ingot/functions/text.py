@@ -79,12 +79,12 @@ def remove_all(c: str | Column, text: str) -> Column:
 
 def fingerprint(c: str | Column) -> Column:
     """Upper-cased value with every character that is not an ASCII letter or digit removed."""
-    return F.upper(F.regexp_replace(col(c), r"[^A-Za-z0-9]", ""))
+    return F.regexp_replace(F.upper(col(c)), r"[^A-Z0-9]", "")
 
 
 def is_decimal_text(c: str | Column) -> Column:
     """True when the trimmed value is digits, optionally followed by a point and digits."""
-    return F.trim(col(c)).rlike(r"^[0-9]+(\.[0-9]+)?$")
+    return F.trim(col(c)).rlike(r"^[0-9]+(\.[0-9]+)?\z")
 
 
 def canonicalize(c: str | Column, rules: Sequence[tuple[str, str]]) -> Column:

@@ -21,22 +21,17 @@ from pyspark.sql import types as T
 from ingot.runtime import materialize
 
 
-def _misra_gries(key: str, capacity: int, key_type: T.DataType, emit_share: float = 0.0):
+def _misra_gries(key: str, capacity: int, key_type: T.DataType):
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counters = pd.Series(dtype="int64")
-        rows = 0
         for batch in batches:
             values = batch[key]
-            rows += len(values)
             counts = values.value_counts(dropna=True)
             counters = counters.add(counts, fill_value=0)
             if len(counters) > capacity:
                 cut = counters.nlargest(capacity + 1).iloc[-1]
                 counters = counters - cut
                 counters = counters[counters > 0]
-        if emit_share > 0:
-            # Only counters that could belong to a key of the wanted share leave the task.
-            counters = counters[counters >= emit_share * rows]
         out = pd.DataFrame(
             {"key": counters.index.to_list(), "count": counters.astype("int64").to_list(), "is_total": False}
         )
@@ -54,21 +49,19 @@ def _misra_gries(key: str, capacity: int, key_type: T.DataType, emit_share: floa
 
 
 def heavy_hitters(
-    df: DataFrame, key: str, min_share: float, error: float | None = None, emit_share: float = 0.0
+    df: DataFrame, key: str, min_share: float, error: float | None = None
 ) -> DataFrame:
     """Keys holding at least ``min_share`` of the rows, with estimated counts and shares.
 
     Every key whose true share is at least ``min_share`` is returned; the estimate of a key is
     never above its true count and at most ``error`` * N below it (default ``min_share / 20``).
     Keys returned have a true share of at least ``min_share - error``.
-    ``emit_share`` (for finding hot keys) drops, inside each task, counters below that share of
-    the task's rows, which bounds what is shuffled at 1 / ``emit_share`` rows per task.
     Output columns: ``key, estimated_count, total, estimated_share``.
     """
     error = error or min_share / 20
     capacity = int(math.ceil(1.0 / error))
     key_type = df.schema[key].dataType
-    fn, schema = _misra_gries(key, capacity, key_type, emit_share)
+    fn, schema = _misra_gries(key, capacity, key_type)
     summaries = materialize(df.select(key).mapInPandas(fn, schema))
     total = summaries.filter("is_total").agg(F.sum("count").alias("n")).collect()[0].n or 0
     merged = summaries.filter(~F.col("is_total")).groupBy("key").agg(F.sum("count").alias("estimated_count"))

@@ -83,12 +83,12 @@ LAYOUT_VERSION = "layout-2"
 
 
 def job_root(spark: SparkSession, source_dir: str, purpose: str = "warehouse") -> str:
-    """Default root for tables a job derives from ``source_dir``.
+    """A new root for tables a job derives from ``source_dir``.
 
-    Keyed by the source location so two inputs never share tables, and by the layout version.
+    Every call gets its own, so a job without a root of the caller never takes up old state.
     """
     key = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{shared_folder(spark)}/ingot/{LAYOUT_VERSION}/{purpose}/{key}"
+    return f"{shared_folder(spark)}/ingot/{LAYOUT_VERSION}/{purpose}/{key}-{uuid.uuid4().hex}"
 
 
 def materialize(df: DataFrame) -> DataFrame:

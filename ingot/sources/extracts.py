@@ -38,11 +38,12 @@ def read_extract(
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool = True) -> DataFrame:
-    """Strict CSV read: fixed schema, no trimming, malformed rows fail the job."""
+    """Strict CSV read: fixed schema, no trimming, quotes doubled inside quoted fields, malformed rows fail."""
     return (
         spark.read.schema(schema)
         .option("header", header)
         .option("mode", "FAILFAST")
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("enforceSchema", True)

@@ -127,7 +127,9 @@ class TableStore:
         df.write.mode("errorifexists").partitionBy(bucket_col).parquet(path)
         try:
             counts = self.spark.read.parquet(path).groupBy(bucket_col).count().collect()
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":  # raised where no rows were written
+                raise
             counts = []
         entries = {bucket_table(name, b): (EMPTY_VERSION, 0) for b in rewritten}
         entries.update({bucket_table(name, r[0]): (f"{version}/{bucket_col}={r[0]}", r["count"]) for r in counts})
@@ -147,7 +149,9 @@ class TableStore:
     def _read_records(self, path: str, schema: T.StructType) -> list:
         try:
             return self.spark.read.schema(schema).json(path).collect()
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return []
 
     def commits(self, layer: str, name: str) -> list[Commit]:

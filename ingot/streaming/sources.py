@@ -25,13 +25,17 @@ def read_extract_stream(
     fmt: str = "parquet",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Stream the files of ``folder`` matching ``file_glob`` with a declared schema."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    """Stream the files of ``folder`` matching ``file_glob`` with a declared schema.
+
+    A match may be a file or a folder of part files.  Without any match the read fails.
+    """
+    reader = spark.readStream.schema(schema)
+    path = f"{folder.rstrip('/')}/{file_glob}"
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if fmt == "csv":
-        return reader.option("header", True).option("mode", "FAILFAST").csv(folder)
-    return reader.parquet(folder)
+        return reader.option("header", True).option("mode", "FAILFAST").csv(path)
+    return reader.parquet(path)
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:

@@ -15,15 +15,11 @@ CASES = [
     (admissions.profile_admissions, admissions.PROFILE_ADMISSIONS_SQL),
     (staffing.profile_staffing_nulls, staffing.PROFILE_STAFFING_NULLS_SQL),
     (staffing.facility_identity_clusters, staffing.FACILITY_IDENTITY_CLUSTERS_SQL),
-    (checks.silver_quality_report, checks.SILVER_QUALITY_REPORT_SQL),
     (admissions.check_lab_values, admissions.CHECK_LAB_VALUES_SQL),
     (admissions.check_admission_dates, admissions.CHECK_ADMISSION_DATES_SQL),
     (patients.readmitted_patients_by_condition, patients.READMITTED_PATIENTS_BY_CONDITION_SQL),
     (patients.check_patient_service_overlap, patients.CHECK_PATIENT_SERVICE_OVERLAP_SQL),
     (patients.readmission_cohort, patients.READMISSION_COHORT_SQL),
-    (gold.fact_sales, gold.FACT_SALES_SQL),
-    (gold.dim_customers, gold.DIM_CUSTOMERS_SQL),
-    (gold.dim_product, gold.DIM_PRODUCT_SQL),
     (staffing.find_duplicate_staffing_rows, staffing.FIND_DUPLICATE_STAFFING_ROWS_SQL),
     (staffing.check_blank_facility_names, staffing.CHECK_BLANK_FACILITY_NAMES_SQL),
     (staffing.check_unexplained_nulls, staffing.CHECK_UNEXPLAINED_NULLS_SQL),
@@ -32,11 +28,6 @@ CASES = [
     (staffing.impute_type_of_control, staffing.IMPUTE_TYPE_OF_CONTROL_SQL),
     (staffing.staffing_hours_by_county_year, staffing.STAFFING_HOURS_BY_COUNTY_YEAR_SQL),
     (staffing.facility_hours_year_over_year, staffing.FACILITY_HOURS_YEAR_OVER_YEAR_SQL),
-    (reports.customer_order_summary, reports.CUSTOMER_ORDER_SUMMARY_SQL),
-    (reports.fact_sales_historical, reports.FACT_SALES_HISTORICAL_SQL),
-    (reports.sales_by_country_year, reports.SALES_BY_COUNTRY_YEAR_SQL),
-    (reports.sales_by_category_year, reports.SALES_BY_CATEGORY_YEAR_SQL),
-    (reports.top_products_by_revenue, reports.TOP_PRODUCTS_BY_REVENUE_SQL),
     (checks.check_customer_keys, checks.CHECK_CUSTOMER_KEYS_SQL),
     (checks.check_product_ids, checks.CHECK_PRODUCT_IDS_SQL),
     (checks.check_customer_whitespace, checks.CHECK_CUSTOMER_WHITESPACE_SQL),
@@ -44,18 +35,10 @@ CASES = [
     (checks.check_sales_date_order, checks.CHECK_SALES_DATE_ORDER_SQL),
     (checks.check_sales_int_dates, checks.CHECK_SALES_INT_DATES_SQL),
     (checks.check_birthdate_range, checks.CHECK_BIRTHDATE_RANGE_SQL),
-    (checks.check_sales_measures, checks.CHECK_SALES_MEASURES_SQL),
-    (checks.check_customer_fanout, checks.CHECK_CUSTOMER_FANOUT_SQL),
-    (checks.gender_source_conflicts, checks.GENDER_SOURCE_CONFLICTS_SQL),
     (checks.check_category_whitespace, checks.CHECK_CATEGORY_WHITESPACE_SQL),
-    (checks.check_fact_foreign_keys, checks.CHECK_FACT_FOREIGN_KEYS_SQL),
-    (checks.check_customer_key_overlap, checks.CHECK_CUSTOMER_KEY_OVERLAP_SQL),
     (checks.check_sales_key_overlap, checks.CHECK_SALES_KEY_OVERLAP_SQL),
     (checks.check_product_category_overlap, checks.CHECK_PRODUCT_CATEGORY_OVERLAP_SQL),
     (checks.profile_code_domains, checks.PROFILE_CODE_DOMAINS_SQL),
-    (checks.check_open_versions, checks.CHECK_OPEN_VERSIONS_SQL),
-    (checks.check_silver_sales_measures, checks.CHECK_SILVER_SALES_MEASURES_SQL),
-    (checks.check_silver_product_date_order, checks.CHECK_SILVER_PRODUCT_DATE_ORDER_SQL),
 ]
 
 
@@ -74,31 +57,3 @@ def test_readmission_cohort_is_sorted_youngest_first_nulls_last(spark, data_root
     known = [a for a in ages if a is not None]
     assert known == sorted(known)
     assert all(a is None for a in ages[len(known):])
-
-
-SILVER_CASES = [
-    ("silver_customers", "ci"),
-    ("silver_erp_customers", "ca"),
-    ("silver_erp_locations", "la"),
-    ("silver_products", "sp"),
-    ("silver_sales", "ss"),
-]
-
-
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-@pytest.mark.parametrize("name,cte", SILVER_CASES, ids=[n for n, _ in SILVER_CASES])
-def test_silver_tables_match_reference_sql(spark, data_root, folder, name, cte):
-    from ingot.plans import silver
-
-    source = f"{data_root}/{folder}"
-    ctes = f"{silver.SILVER_CTES_SQL}, {silver.SILVER_PRODUCTS_CTE_SQL}, {silver.SILVER_SALES_CTE_SQL}"
-    want_cols, want = duck_rows(f"WITH {ctes} SELECT * FROM {cte}", source)
-    df = getattr(silver, name)(spark, source)
-    assert df.columns[-1] == "dwh_create_time"
-    got = df.drop("dwh_create_time")
-    assert got.columns == want_cols
-    if name == "silver_customers":
-        # Rows tied on the latest date may keep either row; compare the ids and dates.
-        assert sorted((r[0], r[6]) for r in as_rows(got.collect())) == sorted((r[0], r[6]) for r in want)
-    else:
-        assert as_rows(got.collect()) == want

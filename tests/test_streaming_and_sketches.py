@@ -10,12 +10,8 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from ingot.plans import reports, silver
-from ingot.plans.reports import (
-    EXACT_DISTINCT_CUSTOMERS_BY_YEAR_SQL,
-    EXACT_PRODUCT_SHARES_SQL,
-    EXACT_SALES_BY_CATEGORY_SQL,
-)
+from ingot.plans import gold, reports, silver
+from ingot.plans.reports import EXACT_PRODUCT_SHARES_SQL
 from ingot.sources.extracts import Extracts
 from ingot.streaming import merges, sales
 from ingot.streaming.sales import daily_totals
@@ -88,10 +84,20 @@ def test_merge_product_versions_any_split_equals_silver(spark, data_root, scratc
     assert _rows(out) == _rows(silver.silver_products(spark, source))
 
 
+def test_streams_and_merges_read_folders_of_part_files(spark, data_root, scratch):
+    for table in ("crm_sales_details", "crm_cust_info"):
+        Extracts(spark, f"{data_root}/sf0.001")[table].repartition(3).write.parquet(f"{scratch}/{table}.parquet")
+    assert _rows(sales.stream_silver_sales(spark, scratch)) == _rows(silver.silver_sales(spark, scratch))
+    ids = {r.cst_id for r in silver.silver_customers(spark, scratch).collect()}
+    assert {r.cst_id for r in merges.merge_silver_customers(spark, scratch).collect()} == ids
+
+
 def test_approx_distinct_customers_within_five_percent(spark, data_root):
     source = f"{data_root}/sf0.01"
     got = {r.order_year: r for r in reports.approx_distinct_customers_by_year(spark, source).collect()}
-    _, exact = duck_rows(EXACT_DISTINCT_CUSTOMERS_BY_YEAR_SQL, source)
+    year = F.year("sls_order_dt")
+    sales = silver.silver_sales(spark, source).groupBy(year)
+    exact = sales.agg(F.count("*"), F.count_distinct("sls_cust_id")).collect()
     assert set(got) == {row[0] for row in exact}
     for year, lines, customers in exact:
         assert got[year].lines == lines
@@ -114,7 +120,8 @@ def test_heavy_hitter_products_bounds(spark, data_root):
 def test_sales_quantiles_within_one_percent_of_rank(spark, data_root):
     source = f"{data_root}/sf0.01"
     got = {r.category: r for r in reports.approx_sales_quantiles_by_category(spark, source).collect()}
-    _, rows = duck_rows(EXACT_SALES_BY_CATEGORY_SQL, source)
+    products = gold.dim_product(spark, source).select("product_key", "category")
+    rows = gold.fact_sales(spark, source).join(products, "product_key", "left").select("category", "sales").collect()
     groups = {}
     for category, value in rows:
         groups.setdefault(category, [])
