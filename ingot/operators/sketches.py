@@ -24,8 +24,10 @@ from ingot.runtime import materialize
 def _misra_gries(key: str, capacity: int, key_type: T.DataType):
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counters = pd.Series(dtype="int64")
+        rows = 0
         for batch in batches:
             values = batch[key]
+            rows += len(values)
             counts = values.value_counts(dropna=True)
             counters = counters.add(counts, fill_value=0)
             if len(counters) > capacity:
