@@ -93,7 +93,7 @@ def measure_documents(rows: DataFrame) -> DataFrame:
         F.transform(
             "windows",
             lambda w, j: F.when(
-                (F.get(F.col("windows.h"), j - 1) == w["h"]) | (F.get(F.col("windows.h"), j + 1) == w["h"]), w["i"]
+                (F.get("windows", j - 1)["h"] == w["h"]) | (F.get("windows", j + 1)["h"] == w["h"]), w["i"]
             ),
         ),
         lambda i: i.isNotNull(),
