@@ -86,8 +86,8 @@ def _now() -> str:
     return dt.datetime.now(dt.timezone.utc).isoformat()
 
 
-# Catalog tables this process registered, by (layer, name), with the root that owns them.
-_REGISTERED: dict[tuple[str, str], str] = {}
+# Start of the description of catalog tables that a store created; the store's root follows.
+CATALOG_LABEL = "Current version of a table store at"
 
 
 class TableStore:
@@ -273,28 +273,26 @@ class TableStore:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
         if not self.spark.catalog.tableExists(f"{layer}.{name}"):
             path = f"{self.table_path(layer, name)}/_empty"
-            self.spark.catalog.createTable(f"{layer}.{name}", path=path, source="parquet", schema=schema)
-            _REGISTERED[(layer, name)] = self.root
-
-    def ensure(self, layer: str, name: str, schema: T.StructType) -> None:
-        """Create an empty typed table when the table has no version yet."""
-        if not self.exists(layer, name):
-            self.write(self.spark.createDataFrame([], schema), layer, name, run_id="create")
+            self._create_catalog_table(layer, name, path, schema)
 
     def _register(self, layer: str, name: str, data_path: str) -> None:
         """Point the catalog table ``layer.name`` at the new version (an external table).
 
-        Only tables this store registered are replaced; a catalog table of the same name
-        created by someone else is left alone.  The schema of the written DataFrame is passed
-        along, so the catalog does not infer it from the files again.
+        Tables that a store created, in this process or another, follow the latest release; a
+        catalog table of the same name created by someone else is left alone.  The schema of the
+        written DataFrame is passed along, so the catalog does not infer it from the files again.
         """
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
-        qualified = f"`{layer}`.`{name}`"
         if self.spark.catalog.tableExists(f"{layer}.{name}"):
-            if _REGISTERED.get((layer, name)) != self.root:
+            description = self.spark.catalog.getTable(f"{layer}.{name}").description or ""
+            if not description.startswith(CATALOG_LABEL):
                 return
             # External table: dropping it removes the catalog entry only, never data.
-            self.spark.sql(f"DROP TABLE {qualified}")
+            self.spark.sql(f"DROP TABLE `{layer}`.`{name}`")
         schema = self._schemas.get(data_path) or self.spark.read.parquet(data_path).schema
-        self.spark.catalog.createTable(f"{layer}.{name}", path=data_path, source="parquet", schema=schema)
-        _REGISTERED[(layer, name)] = self.root
+        self._create_catalog_table(layer, name, data_path, schema)
+
+    def _create_catalog_table(self, layer: str, name: str, path: str, schema: T.StructType) -> None:
+        self.spark.catalog.createTable(
+            f"{layer}.{name}", path=path, source="parquet", schema=schema, description=f"{CATALOG_LABEL} {self.root}"
+        )

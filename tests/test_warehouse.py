@@ -70,10 +70,47 @@ def test_failed_bronze_table_keeps_previous_and_stops_refresh(spark, data_root,
     assert rows["erp_loc_a101"]["status"] == "failed"
     assert rows["crm_cust_info"]["status"] == "ok" and rows["erp_px_cat_g1v2"]["status"] == "ok"
     assert store.current("bronze", "erp_loc_a101") == before
-    audit = load_audit(store).filter("layer = 'bronze' and status = 'failed'").collect()
-    assert [r.table_name for r in audit] == ["erp_loc_a101"] and audit[0].error
+    audit = load_audit(spark, source, root).filter("layer = 'bronze' and status = 'failed'").collect()
+    assert [(r.run, r.table_name, r.row_count) for r in audit] == [(2, "erp_loc_a101", None)] and audit[0].error
+    store = TableStore(spark, root)
+    later = BRONZE_ORDER[BRONZE_ORDER.index("erp_loc_a101") + 1 :]
+    before = {n: store.current("bronze", n) for n in later}
     with pytest.raises(RefreshFailed):
         refresh_warehouse(spark, source, root)
+    store = TableStore(spark, root)
+    assert later and {n: store.current("bronze", n) for n in later} == before
+    tried = load_audit(spark, source, root).filter("run = 3").collect()
+    assert {r.table_name for r in tried} == set(BRONZE_ORDER) - set(later)
+
+
+def test_failed_gold_load_is_recorded_and_key_checks_survive_a_stop(spark, data_root, scratch, monkeypatch):
+    source, root = f"{data_root}/sf0.001", f"{scratch}/warehouse"
+
+    def stop(*args):
+        raise OSError("stopped " * 200)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(warehouse, "build_fact_sales", stop)
+        with pytest.raises(RefreshFailed):
+            refresh_warehouse(spark, source, root, run_id="one")
+    log = {(r.layer, r.table_name): r for r in load_audit(spark, source, root).collect()}
+    assert len(log) == 15 and log["gold", "fact_sales"].error == "stopped " * 200
+    assert not TableStore(spark, root).exists("gold", "dim_customers")
+    with monkeypatch.context() as patch:
+        patch.setattr(warehouse, "publish_key_checks", stop)
+        with pytest.raises(OSError):
+            refresh_warehouse(spark, source, root, run_id="one")
+    refresh_warehouse(spark, source, root, run_id="one")
+    assert TableStore(spark, root).read("checks", "gold_keys").count() == 5
+    log = load_audit(spark, source, root).collect()
+    assert len(log) == 15 and {(r.run, r.status, r.error) for r in log} == {(1, "ok", None)}
+
+
+def test_catalog_tables_follow_the_latest_release(spark, scratch):
+    for values in ([1, 2], [3]):  # each store is new, as in another process
+        store = TableStore(spark, f"{scratch}/store-{len(values)}")
+        store.write(spark.createDataFrame([(v,) for v in values], "x int"), "catalog_test", "followed", "run")
+        assert [r.x for r in spark.table("catalog_test.followed").orderBy("x").collect()] == values
 
 
 def test_restart_with_same_run_id_writes_nothing_twice(spark, data_root, scratch):
