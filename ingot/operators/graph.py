@@ -1,10 +1,11 @@
 """Connected components of large graphs.
 
-Each round every node joins the neighbour (or itself) that comes first in an order drawn anew,
-and the graph shrinks to the nodes that were joined.  About a third or more of the nodes
-disappear each time whatever the shape, so a chain of a thousand links takes about as many rounds
-as a star of a thousand times as many.  Every step is a partial aggregation or a join that
-adaptive execution can split, and each round is checkpointed so the lineage stays short.
+Each round every node joins the neighbour (or itself) that comes first in an order, and the graph
+shrinks to the nodes that were joined.  Rounds take turns between two orders.  By the number of
+links, a star of any size disappears at once.  Drawn at random, about a third or more of the nodes
+disappear whatever the shape, so a chain of a thousand links takes some ten to twenty rounds.
+Every step is a partial aggregation or a join that adaptive execution can split, and each round is
+checkpointed so the lineage stays short.
 """
 
 from __future__ import annotations
@@ -15,9 +16,10 @@ from pyspark.sql import functions as F
 from ingot.runtime import materialize
 
 
-def _drawn(node: str, draw: int) -> Column:
-    """A node with its place in the order of one round."""
-    return F.struct(F.xxhash64(node, F.lit(draw)).alias("place"), F.col(node).alias("node"))
+def _place(node: str, links: str | None, draw: int) -> Column:
+    """A node with its place in the order of one round: most links first, if given, then by lot."""
+    most = -F.col(links) if links else F.lit(0).cast("long")
+    return F.struct(most.alias("most"), F.xxhash64(node, F.lit(draw)).alias("lot"), F.col(node).alias("node"))
 
 
 def pair_components(pairs: DataFrame, a: str, b: str) -> DataFrame:
@@ -32,10 +34,14 @@ def pair_components(pairs: DataFrame, a: str, b: str) -> DataFrame:
     edges = edges.where("a <> b")
     draw = 0
     while not edges.isEmpty():
+        links = None
+        if draw % 2 == 0:
+            links = "links"
+            edges = edges.join(edges.groupBy("b").agg(F.count("*").alias(links)), "b")
+        # Links go both ways, so those that lead to a node are as many as those that leave it.
+        first = edges.groupBy("a").agg(F.min(_place("b", links, draw)).alias("first"), F.count("*").alias("links"))
         joined = materialize(
-            edges.groupBy("a").agg(F.min(_drawn("b", draw)).alias("first")).select(
-                F.col("a").alias("old"), F.least("first", _drawn("a", draw))["node"].alias("new")
-            )
+            first.select(F.col("a").alias("old"), F.least("first", _place("a", links, draw))["node"].alias("new"))
         )
         labels = materialize(
             labels.join(joined, labels["label"] == joined["old"], "left").select(
