@@ -235,7 +235,7 @@ def link_documents(signed: DataFrame, rows: DataFrame, words: int) -> DataFrame:
     found = members.select("row_id").distinct()
     texts = keep(rows.select("row_id", "text").join(found, "row_id"))
     signed = keep(signed.select("row_id", "registers").join(found, "row_id"))
-    placed, links = members.withColumn("component", F.col("row_id")), None
+    placed, components = members.withColumn("component", F.col("row_id")), None
     for draw in range(LEADER_ROUNDS + 1):
         if draw < LEADER_ROUNDS:
             first = F.min(F.struct(F.xxhash64("row_id", F.lit(draw)).alias("place"), "row_id", "component"))
@@ -247,8 +247,9 @@ def link_documents(signed: DataFrame, rows: DataFrame, words: int) -> DataFrame:
             new = keep(verify_pairs(near, texts, words))
         else:
             new = keep(compare_rest(placed, signed, texts, words))
-        links = new if links is None else links.unionByName(new)
-        components = keep(pair_components(links, "a", "b"))
+        if components is not None:  # a component counts as links to its first member
+            new = new.unionByName(components.select(F.col("node").alias("a"), F.col("component").alias("b")))
+        components = keep(pair_components(new, "a", "b"))
         placed = members.join(components.withColumnRenamed("node", "row_id"), "row_id", "left").withColumn(
             "component", F.coalesce("component", "row_id")
         )
