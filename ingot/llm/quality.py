@@ -113,14 +113,10 @@ def measure_documents(rows: DataFrame) -> DataFrame:
 def frequent_lines(measured: DataFrame, max_documents: int = MAX_DOCUMENTS_PER_LINE) -> DataFrame:
     """Keys of lines that more than ``max_documents`` different documents of a host carry.
 
-    Documents are told apart by the smallest key among their other lines.
+    Documents are told apart by a digest of all their lines, so exact copies count once.
     """
     keys = F.array_sort(F.array_distinct(F.col("lines.key")))
-    each = measured.select(keys.alias("keys")).select(
-        F.explode("keys").alias("key"), F.get("keys", F.lit(0)).alias("least"), F.get("keys", F.lit(1)).alias("second")
-    )
-    other = F.when(F.col("key") == F.col("least"), F.coalesce("second", F.lit(0))).otherwise(F.col("least"))
-    pairs = each.select("key", other.alias("other")).distinct()
+    pairs = measured.select(F.explode(keys).alias("key"), F.xxhash64(keys).alias("digest")).distinct()
     return pairs.groupBy("key").count().where(F.col("count") > max_documents).select("key")
 
 

@@ -195,6 +195,20 @@ def test_furniture_lines_go_and_documents_stay(spark):
     assert not any("contact" in r.text for r in got.values())
 
 
+def _host(spark, texts):
+    """The texts as documents of one host."""
+    return spark.createDataFrame([(i, "h", t) for i, t in enumerate(texts)], "doc_id long, source string, text string")
+
+
+def test_menus_of_several_lines_go(spark):
+    draw = random.Random(7)
+    line = lambda words: " ".join("".join(draw.choices("abcdefghijk", k=5)) for _ in range(words))
+    menu = [line(10) for _ in range(10)]
+    own = [line(40) for _ in range(100)]
+    got = _by_id(quality.clean_documents(_host(spark, ["\n".join([*menu, text]) for text in own])))
+    assert {i: r.text for i, r in got.items()} == dict(enumerate(own))
+
+
 def test_operators_take_empty_tables_and_clashing_columns(docs, tokenizer_file):
     for table in (docs, docs.limit(0)):
         rows = table.count()
