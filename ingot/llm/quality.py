@@ -2,8 +2,9 @@
 
 A line that many different documents of one host carry is page furniture: menus, notices,
 licence lines.  Such lines are removed, and a document that holds little else is rejected.
-Documents count as different if they differ in their other lines, so the copies of one document
-count once; removing copies is the task of deduplication, which keeps one of each.
+Documents count as different if they differ in text of their own: lines that neither many documents
+carry nor are such a line with some words changed.  So the copies and near copies of one document
+count once; removing them is the task of deduplication, which keeps one of each.
 
 Everything runs as built-in functions.  Texts are read once into a table of figures and line
 keys, and again only where lines are cut out.
@@ -23,6 +24,10 @@ MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 # A line is furniture if more different documents of its host than this carry it.
 MAX_DOCUMENTS_PER_LINE = 20
+# Carriers of a line with a smaller share of text of their own are near copies of each other.
+MIN_OWN_SHARE = 0.05
+# A line is cut into so many parts; one that shares a part with a frequent line is a changed copy of it.
+LINE_PARTS = 4
 # A document is depleted if fewer characters, or a smaller share of them, are left without such lines.
 MIN_CHARS_LEFT = 100
 MIN_SHARE_LEFT = 0.2
@@ -38,6 +43,16 @@ def word_lines(text: Column) -> Column:
     return F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
 
 
+def line_parts(host: Column, line: Column) -> Column:
+    """Hashes of a host and each quarter of a line's words; none for lines too short to tell copies by."""
+    words = F.filter(F.split(line, r"[0-9\x20\x09-\x0D]+"), lambda word: word != "")
+    size = F.floor(F.size(words) / LINE_PARTS).cast("int")
+    # The last two quarters are counted from the end, so an added or missing word shifts one of them at most.
+    starts = [F.lit(1), size + 1, F.size(words) - 2 * size + 1, F.size(words) - size + 1]
+    parts = F.array(*(F.xxhash64(host, F.slice(words, start, size)) for start in starts))
+    return F.when(size >= 2, parts)
+
+
 def covered_words(hashes: Column, sorted_starts: Column) -> Column:
     """Words under windows that start at the given places; ``hashes`` only fixes the null case."""
     gaps = F.transform(
@@ -51,7 +66,7 @@ def measure_documents(rows: DataFrame) -> DataFrame:
     """Figures of every row's whole ``text``, with the keys of its lines.
 
     ``rows`` has ``row_id``, ``source`` (the host, may be null) and ``text`` (null: no words);
-    other columns but those added here are carried.  ``lines`` holds the key and length of every line with a word.
+    other columns but those added here are carried.  ``lines`` holds the key, length and parts of every line with a word.
     """
     text = F.coalesce("text", F.lit(""))
     words = (
@@ -86,6 +101,7 @@ def measure_documents(rows: DataFrame) -> DataFrame:
             lambda line: F.struct(
                 line_key(F.col("source"), line).alias("key"),
                 F.length(line).alias("chars"),
+                line_parts(F.col("source"), line).alias("parts"),
             ),
         ).alias("lines"),
     )
@@ -110,13 +126,44 @@ def measure_documents(rows: DataFrame) -> DataFrame:
     )
 
 
+def shared_lines(measured: DataFrame, max_documents: int) -> DataFrame:
+    """Keys of lines that more than ``max_documents`` documents of a host carry; exact copies count once."""
+    keys = F.array_sort(F.array_distinct(F.col("lines.key")))
+    pairs = measured.select(F.explode(keys).alias("key"), F.xxhash64(keys).alias("digest")).distinct()
+    return pairs.groupBy("key").count().where(F.col("count") > max_documents).select("key")
+
+
+def changed_lines(lines: DataFrame, shared: DataFrame) -> DataFrame:
+    """Keys of lines that have a part in common with a shared line but are not shared themselves."""
+    parts = lines.join(shared, "key").select(F.explode("parts").alias("part")).distinct()
+    others = lines.join(shared, "key", "left_anti").select("key", F.explode("parts").alias("part"))
+    return others.join(parts, "part", "left_semi").select("key").distinct()
+
+
 def frequent_lines(measured: DataFrame, max_documents: int = MAX_DOCUMENTS_PER_LINE) -> DataFrame:
     """Keys of lines that more than ``max_documents`` different documents of a host carry.
 
-    Documents are told apart by a digest of all their lines, so exact copies count once.
+    Documents are told apart by their own lines; all those with hardly any count as one.
     """
-    keys = F.array_sort(F.array_distinct(F.col("lines.key")))
-    pairs = measured.select(F.explode(keys).alias("key"), F.xxhash64(keys).alias("digest")).distinct()
+    shared = keep(shared_lines(measured, max_documents))
+    lines = measured.select("row_id", F.inline("lines"))
+    known = shared.withColumn("shared", F.lit(True)).unionByName(
+        changed_lines(lines, shared).withColumn("shared", F.lit(False))
+    )
+    own = F.col("shared").isNull()
+    carriers = (
+        lines.select("row_id", "key", "chars")
+        .join(keep(known), "key", "left")
+        .groupBy("row_id")
+        .agg(
+            F.collect_set(F.when(F.col("shared"), F.col("key"))).alias("keys"),
+            # Forty bits of each key, so that no sum overflows.
+            F.sum(F.when(own, F.shiftrightunsigned("key", 24))).alias("digest"),
+            (F.sum(F.when(own, F.col("chars")).otherwise(0)) / F.sum("chars")).alias("own_share"),
+        )
+    )
+    digest = F.when(F.col("own_share") >= MIN_OWN_SHARE, F.col("digest"))
+    pairs = carriers.select(F.explode("keys").alias("key"), digest.alias("digest")).distinct()
     return pairs.groupBy("key").count().where(F.col("count") > max_documents).select("key")
 
 

@@ -209,6 +209,19 @@ def test_menus_of_several_lines_go(spark):
     assert {i: r.text for i, r in got.items()} == dict(enumerate(own))
 
 
+def test_near_copies_stay_whole(spark):
+    draw = random.Random(8)
+    word = lambda: "".join(draw.choices("abcdefghijk", k=5))
+    base, copies = [[word() for _ in range(10)] for _ in range(10)], []
+    for _ in range(400):
+        lines = [list(line) for line in base]
+        for _ in range(draw.randint(1, 3)):
+            draw.choice(lines)[draw.randrange(10)] = word()
+        copies.append("\n".join(map(" ".join, lines)))
+    got = _by_id(quality.clean_documents(_host(spark, copies)))
+    assert {i: r.text for i, r in got.items()} == dict(enumerate(copies))
+
+
 def test_operators_take_empty_tables_and_clashing_columns(docs, tokenizer_file):
     for table in (docs, docs.limit(0)):
         rows = table.count()
