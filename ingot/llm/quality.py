@@ -22,13 +22,15 @@ SYMBOLS = r"[#*$%&|<>]"
 WINDOW_WORDS = 8
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
-# A line is furniture if more different documents of its host than this carry it.
+# A line is furniture if more different documents of its host than this, and a larger share of them, carry it.
 MAX_DOCUMENTS_PER_LINE = 20
+MAX_SHARE_PER_LINE = 0.04
 # Carriers of a line with a smaller share of text of their own are near copies of each other.
 MIN_OWN_SHARE = 0.05
 # A line is cut into so many parts; one that shares a part with a frequent line is a changed copy of it.
 LINE_PARTS = 4
-# A document is depleted if fewer characters, or a smaller share of them, are left without such lines.
+# A document is depleted if a smaller share of its characters is left without such lines, or fewer
+# characters where such lines made up most of it.
 MIN_CHARS_LEFT = 100
 MIN_SHARE_LEFT = 0.2
 
@@ -141,20 +143,22 @@ def changed_lines(lines: DataFrame, shared: DataFrame) -> DataFrame:
 
 
 def frequent_lines(measured: DataFrame, max_documents: int = MAX_DOCUMENTS_PER_LINE) -> DataFrame:
-    """Keys of lines that more than ``max_documents`` different documents of a host carry.
+    """Keys of lines that many different documents of a host carry.
 
-    Documents are told apart by their own lines; all those with hardly any count as one.
+    These are more than ``max_documents`` and than MAX_SHARE_PER_LINE of the host's documents.  Carriers
+    are told apart by their own lines; all those with hardly any count as one.
     """
     shared = keep(shared_lines(measured, max_documents))
-    lines = measured.select("row_id", F.inline("lines"))
+    host = F.xxhash64("source").alias("host")
+    lines = measured.select("row_id", host, F.inline("lines"))
     known = shared.withColumn("shared", F.lit(True)).unionByName(
         changed_lines(lines, shared).withColumn("shared", F.lit(False))
     )
     own = F.col("shared").isNull()
     carriers = (
-        lines.select("row_id", "key", "chars")
+        lines.select("row_id", "host", "key", "chars")
         .join(keep(known), "key", "left")
-        .groupBy("row_id")
+        .groupBy("row_id", "host")
         .agg(
             F.collect_set(F.when(F.col("shared"), F.col("key"))).alias("keys"),
             # Forty bits of each key, so that no sum overflows.
@@ -163,8 +167,11 @@ def frequent_lines(measured: DataFrame, max_documents: int = MAX_DOCUMENTS_PER_L
         )
     )
     digest = F.when(F.col("own_share") >= MIN_OWN_SHARE, F.col("digest"))
-    pairs = carriers.select(F.explode("keys").alias("key"), digest.alias("digest")).distinct()
-    return pairs.groupBy("key").count().where(F.col("count") > max_documents).select("key")
+    pairs = carriers.select("host", F.explode("keys").alias("key"), digest.alias("digest")).distinct()
+    counts = pairs.groupBy("host", "key").count().where(F.col("count") > max_documents)
+    documents = measured.select(host, F.xxhash64(F.array_sort(F.array_distinct(F.col("lines.key")))).alias("digest"))
+    sizes = documents.distinct().groupBy("host").agg(F.count("*").alias("size"))
+    return counts.join(sizes, "host").where(F.col("count") > MAX_SHARE_PER_LINE * F.col("size")).select("key")
 
 
 def judge_documents(measured: DataFrame, max_documents: int = MAX_DOCUMENTS_PER_LINE) -> DataFrame:
@@ -181,7 +188,7 @@ def judge_documents(measured: DataFrame, max_documents: int = MAX_DOCUMENTS_PER_
     )
     left = F.col("n_chars") - F.col("n_line_chars")
     depleted = (F.col("n_line_chars") > 0) & (
-        (left < MIN_CHARS_LEFT) | (left < MIN_SHARE_LEFT * F.col("n_chars"))
+        ((left < MIN_CHARS_LEFT) & (left < F.col("n_line_chars"))) | (left < MIN_SHARE_LEFT * F.col("n_chars"))
     )
     return (
         measured.drop("lines", "n_line_chars", "frequent", "kept")

@@ -222,6 +222,18 @@ def test_near_copies_stay_whole(spark):
     assert {i: r.text for i, r in got.items()} == dict(enumerate(copies))
 
 
+def test_common_sentences_of_large_hosts_stay(spark):
+    draw = random.Random(9)
+    line = lambda words: " ".join("".join(draw.choices("abcdefghijk", k=3)) for _ in range(words))
+    common = line(12)
+    texts = [f"{common}\n{line(14)}" if i < 30 else line(30) for i in range(1000)]
+    got = _by_id(quality.clean_documents(_host(spark, texts)))
+    assert {i: r.text for i, r in got.items()} == dict(enumerate(texts))
+    # On a small host the sentence is furniture, but more than half of each text is left.
+    got = _by_id(quality.clean_documents(_host(spark, texts[:100])))
+    assert {i: r.text for i, r in got.items()} == {i: t.split("\n")[-1] for i, t in enumerate(texts[:100])}
+
+
 def test_operators_take_empty_tables_and_clashing_columns(docs, tokenizer_file):
     for table in (docs, docs.limit(0)):
         rows = table.count()
