@@ -4,7 +4,8 @@ A text is its words in lower case (A-Z), with a space between them and an end.
 each byte from the bytes before it.  Contexts of up to DEPTH bytes are counted over all training
 texts; one is kept in the tree if its next bytes differ enough from those of the context one byte
 shorter, or if a longer kept one needs it.  A byte is predicted by the longest kept context before
-it, smoothed with the shorter ones.  Contexts do not reach back beyond the start of a text.
+it, smoothed with the shorter ones.  Contexts do not reach back beyond the start of a text.  The tree
+is a set of tables that grows with the training texts.
 
 A word-frequency score serves as a base to compare with.
 """
@@ -15,29 +16,29 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ingot.llm.arrow import slices, text_bytes, word_hashes, word_spans
 from ingot.llm.language import remainder
 from ingot.llm.tables import keep, read_table
 
-DEPTH = 5
+DEPTH = 7  # with the byte itself, a context fills a long
 END = 10  # line feed: never part of a word
-# Divergence (in nats, over all occurrences) that keeps a context; doubled until the tree fits.
+# Divergence (in nats, over all occurrences) that keeps a context.
 MIN_DIVERGENCE = 20.0
-MAX_TREE_ENTRIES = 2_000_000
 # Weight of the shorter context in the prediction of a longer one.
 SMOOTHING = 4.0
 # Share of the word frequencies in the score of a token.
 WORD_SHARE = 0.5
 SLICE_BYTES = 4 << 20
-# Frequent words are sent to all tasks; the others are looked up by a join.
+# Frequent words and byte strings are sent to all tasks; the others are looked up by a join.
 COMMON_WORDS = 100_000
+COMMON_KEYS = 1_000_000
+# Counts of byte strings that a task holds before it hands them on.
+HELD_KEYS = 4_000_000
 END_WORD = -1
 
-_ALL = np.uint64(0xFFFFFFFFFFFFFFFF)
-
 
 def normal_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Normalised texts one after another, each with an END before and after it.
@@ -90,6 +91,9 @@ def count_contexts(texts: DataFrame) -> DataFrame:
             found, n = np.unique(context_keys(data)[inside], return_counts=True)
             keys, place = np.unique(np.concatenate([keys, found]), return_inverse=True)
             counts = np.bincount(place, np.concatenate([counts, n]), len(keys)).astype(np.int64)
+            if len(keys) > HELD_KEYS:
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], names=["key", "n"])
+                keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], names=["key", "n"])
 
     return texts.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
@@ -110,6 +114,11 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def last_bytes(key: str, count: int) -> Column:
+    """The last ``count`` bytes of a key."""
+    return F.col(key) if count > DEPTH else F.col(key).bitwiseAND(F.lit((1 << 8 * count) - 1))
+
+
 def select_contexts(grams: DataFrame) -> list[DataFrame]:
     """Per length from 0 to DEPTH, the entries of contexts: (context, key, n, total, gain).
 
@@ -117,16 +126,15 @@ def select_contexts(grams: DataFrame) -> list[DataFrame]:
     """
     levels, shorter = [], None
     for length in range(DEPTH + 1):
-        mask = (1 << 8 * (length + 1)) - 1
-        own = grams.groupBy(F.col("key").bitwiseAND(F.lit(mask)).alias("key")).agg(F.sum("n").alias("n"))
-        own = own.withColumn("context", F.shiftright("key", 8))
+        own = grams.groupBy(last_bytes("key", length + 1).alias("key")).agg(F.sum("n").alias("n"))
+        own = own.withColumn("context", F.shiftrightunsigned("key", 8))
         totals = own.groupBy("context").agg(F.sum("n").alias("total"))
         own = own.join(totals, "context")
         if shorter is None:
             own = own.withColumn("gain", F.lit(float("inf")))
         else:
             parent = shorter.select(F.col("key").alias("parent"), (F.col("n") / F.col("total")).alias("p"))
-            own = own.withColumn("parent", F.col("key").bitwiseAND(F.lit(mask >> 8))).join(parent, "parent")
+            own = own.withColumn("parent", last_bytes("key", length)).join(parent, "parent")
             gains = own.groupBy("context").agg(
                 F.sum(F.col("n") * F.log(F.col("n") / F.col("total") / F.col("p"))).alias("gain")
             )
@@ -136,35 +144,38 @@ def select_contexts(grams: DataFrame) -> list[DataFrame]:
     return levels
 
 
-def grow_tree(grams: DataFrame) -> list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Per length: sorted keys, their smoothed log10 probabilities, sorted contexts, their log10 backoffs."""
-    levels, least = select_contexts(grams), MIN_DIVERGENCE
-    while True:
-        kept, longer = [], None
-        for length in range(DEPTH, -1, -1):
-            level = levels[length]
-            chosen = level.where(F.col("gain") >= least).select("context")
-            if longer is not None:
-                mask = (1 << 8 * length) - 1
-                chosen = chosen.unionByName(longer.select(F.col("context").bitwiseAND(F.lit(mask)).alias("context")))
-            longer = keep(chosen.distinct())
-            kept.insert(0, level.join(longer, "context"))
-        if sum(level.count() for level in kept) <= MAX_TREE_ENTRIES:
-            break
-        least *= 2
-    tree: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = []
-    for level in kept:  # bounded by MAX_TREE_ENTRIES
-        rows = level.select("key", "context", "n", "total").toArrow()
-        key, context, n, total = (rows[c].to_numpy() for c in ("key", "context", "n", "total"))
-        order = np.argsort(key)
-        key, context, n, total = key[order].astype(np.uint64), context[order].astype(np.uint64), n[order], total[order]
-        shorter = 10 ** look_up(tree, key) if tree else np.full(len(key), 1 / 256)
-        contexts, first = np.unique(context, return_index=True)
-        tree.append((
-            key, np.log10((n + SMOOTHING * shorter) / (total + SMOOTHING)),
-            contexts, np.log10(SMOOTHING / (total[first] + SMOOTHING)),
-        ))
-    return tree
+def grow_tree(grams: DataFrame) -> list[DataFrame]:
+    """Per length from 0 to DEPTH, the entries of the kept contexts: (context, key, n, total)."""
+    levels, kept, longer = select_contexts(grams), [], None
+    for length in range(DEPTH, -1, -1):
+        chosen = levels[length].where(F.col("gain") >= MIN_DIVERGENCE).select("context")
+        if longer is not None:
+            chosen = chosen.unionByName(longer.select(last_bytes("context", length).alias("context")))
+        longer = keep(chosen.distinct())
+        kept.insert(0, keep(levels[length].join(longer, "context").select("context", "key", "n", "total")))
+    return kept
+
+
+def predict_bytes(wanted: DataFrame, tree: list[DataFrame]) -> DataFrame:
+    """(key, chance): log10 probability of the last byte of each wanted key by its longest context in the tree."""
+    shorter = None
+    for length, level in enumerate(tree):
+        own = wanted.select(last_bytes("key", length + 1).alias("key")).distinct()
+        if shorter is None:
+            own = own.withColumn("p", F.lit(1 / 256))
+        else:
+            own = own.withColumn("parent", last_bytes("key", length)).join(
+                shorter.withColumnRenamed("key", "parent"), "parent"
+            )
+        contexts = level.select("context", "total").distinct()
+        smoothed = (F.coalesce("n", F.lit(0)) + SMOOTHING * F.col("p")) / (F.col("total") + SMOOTHING)
+        shorter = keep(
+            own.withColumn("context", F.shiftrightunsigned("key", 8))
+            .join(contexts, "context", "left")
+            .join(level.select("key", "n"), "key", "left")
+            .select("key", F.when(F.col("total").isNull(), F.col("p")).otherwise(smoothed).alias("p"))
+        )
+    return shorter.select("key", F.log10("p").alias("chance"))
 
 
 def _find(table: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -175,21 +186,6 @@ def _find(table: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return place, table[place] == values
 
 
-def look_up(tree: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]], keys: np.ndarray) -> np.ndarray:
-    """Log10 probability of the last byte of each key by its longest context in the tree."""
-    result, open_keys = np.zeros(len(keys)), np.arange(len(keys))
-    for length in range(len(tree) - 1, -1, -1):
-        table, chance, contexts, backoff = tree[length]
-        own = keys[open_keys] & (_ALL >> np.uint64(56 - 8 * length))
-        place, known = _find(table, own)
-        result[open_keys[known]] += chance[place[known]]
-        open_keys, own = open_keys[~known], own[~known]
-        place, known = _find(contexts, own >> np.uint64(8))
-        result[open_keys[known]] += backoff[place[known]]
-    result[open_keys] += np.log10(1 / 256)
-    return result
-
-
 def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
     """Add scores to every row of ``docs`` by its whole ``text``, learning from ``training``.
 
@@ -197,7 +193,11 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
     ``base_score`` (word frequencies, each count and the rest raised by one) and ``score`` (these and the
     suffix tree), both log10 probabilities of the text.  A null text is empty: its end is still scored.
     """
-    tree = grow_tree(keep(count_contexts(training)))
+    wanted = keep(count_contexts(docs))
+    chances = keep(wanted.join(predict_bytes(wanted, grow_tree(keep(count_contexts(training)))), "key"))
+    frequent = chances.orderBy(F.desc("n"), "key").limit(COMMON_KEYS).toArrow()
+    order = np.argsort(frequent["key"].to_numpy())
+    common_key, common_chance = frequent["key"].to_numpy()[order], frequent["chance"].to_numpy()[order]
     words = keep(count_words(training))
     common = words.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toArrow()
     order = np.argsort(common["word"].to_numpy())
@@ -205,38 +205,49 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
     totals = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     spark = docs.sparkSession
     space = float(np.log10(totals[0] + totals[1] + 1.0))
-    shared = spark.sparkContext.broadcast((tree, common_word, np.log10(common_count + 1.0) - space))
+    shared = spark.sparkContext.broadcast((common_key, common_chance, common_word, np.log10(common_count + 1.0) - space))
     added = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
     kept = docs.drop(*added, "row_id", "rest")
     carried = [c for c in kept.columns if c != "text"]
     fields = ", ".join([
         *(f"`{c}` {kept.schema[c].dataType.simpleString()}" for c in carried),
         "n_tokens long, n_known long, known_base double, known_score double",
-        "rest array<struct<word: bigint, own: double>>",
+        "rest array<struct<word: bigint, base: double, own: double, keys: array<bigint>>>",
     ])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, common_word, common_base = shared.value
+        common_key, common_chance, common_word, common_base = shared.value
         for part in slices(batches, "text", SLICE_BYTES):
             data, limits, at, word, first = normal_bytes(part.column("text"))
-            keys, place = np.unique(context_keys(data), return_inverse=True)
-            chance = look_up(tree, keys)[place]
-            chance[limits[:-1]] = 0
+            keys = context_keys(data).view(np.int64)
+            different, back = np.unique(keys, return_inverse=True)
+            place, found = _find(common_key, different)
+            chance = (np.where(found, common_chance[place], 0.0) if len(common_key) else np.zeros(len(found)))[back]
+            missing = ~found[back]
+            chance[limits[:-1]], missing[limits[:-1]] = 0, False
             # Each text's words, then its end.
             word = np.insert(word, first[1:], END_WORD)
-            own = np.add.reduceat(chance, np.insert(at, first[1:], limits[1:] - 1))
+            begin = np.insert(at, first[1:], limits[1:] - 1)
+            own, n_missing = np.add.reduceat(chance, begin), np.add.reduceat(missing.astype(np.int64), begin)
             first = first + np.arange(len(first))
-            place, known = _find(common_word, word)
-            base = np.where(known, common_base[place], 0.0) if len(common_word) else np.zeros(len(word))
+            place, common = _find(common_word, word)
+            base = np.where(common, common_base[place], 0.0) if len(common_word) else np.zeros(len(word))
+            known = common & (n_missing == 0)
             mixed = np.where(known, np.log10(WORD_SHARE * 10**base + (1 - WORD_SHARE) * 10**own), 0.0)
             rest = np.concatenate([[0], np.cumsum(~known)])[first]
-            others = pa.StructArray.from_arrays([pa.array(word[~known]), pa.array(own[~known])], ["word", "own"])
+            open_keys = pa.ListArray.from_arrays(
+                np.concatenate([[0], np.cumsum(n_missing[~known])]).astype(np.int32), pa.array(keys[missing])
+            )
+            others = pa.StructArray.from_arrays(
+                [pa.array(word[~known]), pa.array(base[~known], mask=~common[~known]), pa.array(own[~known]), open_keys],
+                ["word", "base", "own", "keys"],
+            )
             yield pa.RecordBatch.from_arrays(
                 [
                     *(part.column(c) for c in carried),
                     pa.array(np.diff(first)),
                     pa.array(np.diff(first) - np.diff(rest)),
-                    pa.array(np.add.reduceat(base, first[:-1])),
+                    pa.array(np.add.reduceat(np.where(known, base, 0.0), first[:-1])),
                     pa.array(np.add.reduceat(mixed, first[:-1])),
                     pa.ListArray.from_arrays(rest.astype(np.int32), others),
                 ],
@@ -244,13 +255,25 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
             )
 
     scored = keep(kept.mapInArrow(score, fields).withColumn("row_id", F.monotonically_increasing_id()))
-    base = F.log10(F.coalesce("n", F.lit(0)) + 1) - space
-    mixed = F.log10(WORD_SHARE * F.pow(F.lit(10.0), base) + (1 - WORD_SHARE) * F.pow(F.lit(10.0), F.col("own")))
+    tokens = scored.select("row_id", F.posexplode("rest").alias("place", "token")).select("row_id", "place", "token.*")
+    bytes_found = (
+        tokens.select("row_id", "place", F.explode("keys").alias("key"))
+        .join(chances, "key")
+        .groupBy("row_id", "place")
+        .agg(F.sum("chance").alias("more_own"))
+    )
+    # Tokens with a known frequency need no partner; their row id deals them out evenly.
+    tokens = tokens.withColumn("partner", F.when(F.col("base").isNull(), F.col("word")).otherwise(F.col("row_id")))
+    counts = words.select(F.col("word").alias("partner"), "n")
+    base = F.coalesce("base", F.log10(F.coalesce("n", F.lit(0)) + 1) - space)
+    own = F.col("own") + F.coalesce("more_own", F.lit(0.0))
+    mixed = F.log10(WORD_SHARE * F.pow(F.lit(10.0), base) + (1 - WORD_SHARE) * F.pow(F.lit(10.0), own))
     rare = (
-        scored.select("row_id", F.inline("rest"))
-        .join(words, "word", "left")
+        tokens.drop("keys")
+        .join(bytes_found, ["row_id", "place"], "left")
+        .join(counts, "partner", "left")
         .groupBy("row_id")
-        .agg(F.count("n").alias("more"), F.sum(base).alias("more_base"), F.sum(mixed).alias("more_score"))
+        .agg(F.count(F.coalesce("base", "n")).alias("more"), F.sum(base).alias("more_base"), F.sum(mixed).alias("more_score"))
     )
     return (
         scored.join(rare, "row_id", "left")

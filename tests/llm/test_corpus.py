@@ -170,6 +170,16 @@ def test_scores_sum_token_frequencies_and_prefer_known_text(docs, texts):
     assert got[repeated].score > got[repeated].base_score
 
 
+def test_scores_do_not_depend_on_what_is_sent_to_tasks(docs, monkeypatch):
+    table = docs.select("doc_id", "text").where("doc_id < 30")
+    whole = _by_id(scoring.score_documents(table, table))
+    monkeypatch.setattr(scoring, "COMMON_KEYS", 50)
+    monkeypatch.setattr(scoring, "COMMON_WORDS", 20)
+    for i, r in _by_id(scoring.score_documents(table, table)).items():
+        assert (r.n_tokens, r.n_known) == (whole[i].n_tokens, whole[i].n_known)
+        assert (r.base_score, r.score) == pytest.approx((whole[i].base_score, whole[i].score))
+
+
 def test_mix_comes_near_its_targets(spark):
     draw = random.Random(4)
     rows = [(i, draw.choice(["a", "b", "c", None]), draw.choice([0, 5, 20, 90])) for i in range(900)]
