@@ -35,9 +35,14 @@ MIN_CHARS_LEFT = 100
 MIN_SHARE_LEFT = 0.2
 
 
+def normal_line(line: Column) -> Column:
+    """The line with runs of digits and white space as one space."""
+    return F.regexp_replace(line, r"[0-9\x20\x09-\x0D]+", " ")
+
+
 def line_key(host: Column, line: Column) -> Column:
     """Hash of a host and a line; runs of digits and white space in the line count as one sign."""
-    return F.xxhash64(host, F.regexp_replace(line, r"[0-9\x20\x09-\x0D]+", " "))
+    return F.xxhash64(host, normal_line(line))
 
 
 def word_lines(text: Column) -> Column:
@@ -45,14 +50,30 @@ def word_lines(text: Column) -> Column:
     return F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
 
 
-def line_parts(host: Column, line: Column) -> Column:
+def line_parts(host: Column, words: Column) -> Column:
     """Hashes of a host and each quarter of a line's words; none for lines too short to tell copies by."""
-    words = F.filter(F.split(line, r"[0-9\x20\x09-\x0D]+"), lambda word: word != "")
     size = F.floor(F.size(words) / LINE_PARTS).cast("int")
     # The last two quarters are counted from the end, so an added or missing word shifts one of them at most.
     starts = [F.lit(1), size + 1, F.size(words) - 2 * size + 1, F.size(words) - size + 1]
-    parts = F.array(*(F.xxhash64(host, F.slice(words, start, size)) for start in starts))
-    return F.when(size >= 2, parts)
+    return F.when(size >= 2, F.array(*(F.xxhash64(host, F.slice(words, start, size)) for start in starts)))
+
+
+def measure_lines(host: Column, lines: Column) -> Column:
+    """Key, length and parts of each line; every step is a pass of its own, so nothing is worked out twice."""
+    normal = F.transform(lines, lambda line: F.struct(normal_line(line).alias("text"), F.length(line).alias("chars")))
+    split = F.transform(
+        normal,
+        lambda line: F.struct(
+            F.xxhash64(host, line["text"]).alias("key"), line["chars"].alias("chars"),
+            F.split(F.trim(line["text"]), " ").alias("words"),
+        ),
+    )
+    return F.transform(
+        split,
+        lambda line: F.struct(
+            line["key"].alias("key"), line["chars"].alias("chars"), line_parts(host, line["words"]).alias("parts")
+        ),
+    )
 
 
 def covered_words(hashes: Column, sorted_starts: Column) -> Column:
@@ -98,14 +119,7 @@ def measure_documents(rows: DataFrame) -> DataFrame:
             F.size(F.array_distinct("windows")) < F.size("windows"),
             F.sort_array(F.transform("windows", lambda h, i: F.struct(h.alias("h"), i.alias("i")))),
         ).alias("windows"),
-        F.transform(
-            "word_lines",
-            lambda line: F.struct(
-                line_key(F.col("source"), line).alias("key"),
-                F.length(line).alias("chars"),
-                line_parts(F.col("source"), line).alias("parts"),
-            ),
-        ).alias("lines"),
+        measure_lines(F.col("source"), F.col("word_lines")).alias("lines"),
     )
     repeated = F.filter(
         F.transform(
