@@ -36,7 +36,7 @@ SLICE_BYTES = 4 << 20
 COMMON_WORDS = 100_000
 COMMON_KEYS = 1_000_000
 # Counts of byte strings that a task holds before it hands them on.
-HELD_KEYS = 4_000_000
+HELD_KEYS = 500_000
 END_WORD = -1
 
 
