@@ -43,6 +43,9 @@ HEART_COLUMNS = (
 # Laboratory columns of the admission register, stored as text.
 HEART_LAB_COLUMNS = ("hb", "tlc", "platelets", "glucose", "urea", "creatinine", "bnp", "ef")
 
+# Yes-or-no columns of the admission register, stored as '1' and '0'.
+HEART_FLAG_COLUMNS = tuple(c for c in HEART_COLUMNS[HEART_COLUMNS.index("smoking") :] if c not in HEART_LAB_COLUMNS)
+
 # Admission columns whose domains and NULLs are profiled.
 HEART_PROFILED_COLUMNS = ("age", "gender", "duration_of_stay", "dm", "htn")
 

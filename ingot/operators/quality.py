@@ -59,6 +59,26 @@ def null_profile(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     return agg.unpivot([], cols, "column_name", "null_count")
 
 
+def content_profile(df: DataFrame) -> DataFrame:
+    """Per column: rows, NULLs, distinct values, and the characters of text (NULL for other types).
+
+    Two tables with equal rows have equal profiles, whatever the order of the rows.  One scan.
+    """
+    figures = []
+    for name, kind in df.dtypes:
+        characters = F.coalesce(F.sum(F.char_length(name)), F.lit(0)) if kind == "string" else F.lit(None)
+        figures.append(
+            F.struct(
+                F.lit(name).alias("column_name"),
+                F.count("*").alias("row_count"),
+                F.count_if(F.col(name).isNull()).alias("null_count"),
+                F.count_distinct(name).alias("distinct_count"),
+                characters.cast("bigint").alias("characters"),
+            )
+        )
+    return df.agg(F.array(*figures).alias("figures")).select(F.inline("figures"))
+
+
 def value_profile(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """``column_name, value, row_count``: distinct values per column (as text, NULL kept).
 

@@ -11,6 +11,9 @@ from pyspark.sql import types as T
 
 from ingot.sources.schemas import ALL_EXTRACTS
 
+# What an empty CSV field is taken for before it becomes NULL; so it differs from empty text.
+NO_VALUE = "\u0001\u0001"
+
 
 def extract_path(source_dir: str, name: str, fmt: str = "parquet") -> str:
     return f"{source_dir.rstrip('/')}/{name}.{fmt}"
@@ -22,28 +25,38 @@ def read_extract(
     name: str,
     fmt: str = "parquet",
     schema: T.StructType | None = None,
+    multiline: bool = False,
 ) -> DataFrame:
     """Read one extract with its declared schema.
 
-    CSV is read the way a bulk load binds it: header skipped, fields by position, empty
-    fields as NULL, padding kept, and the first malformed row fails the read.
+    CSV is read the way a bulk load binds it: header skipped, fields by position, empty fields as
+    NULL but ``""`` as empty text, padding kept, and the first malformed row fails the read.
+    ``multiline`` as in read_csv.
     """
     schema = schema or ALL_EXTRACTS[name]
     path = extract_path(source_dir, name, fmt)
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(path)
     if fmt == "csv":
-        return read_csv(spark, path, schema)
+        return read_csv(spark, path, schema, multiline=multiline)
     raise ValueError(f"unsupported extract format: {fmt}")
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool = True) -> DataFrame:
-    """Strict CSV read: fixed schema, no trimming, quotes doubled inside quoted fields, malformed rows fail."""
+def read_csv(
+    spark: SparkSession, path: str, schema: T.StructType, header: bool = True, multiline: bool = False
+) -> DataFrame:
+    """Strict CSV read: fixed schema, no trimming, quotes doubled inside quoted fields, malformed rows fail.
+
+    Set ``multiline`` if quoted text may hold line breaks.  Such a file cannot be split, so one task
+    reads it whole; let large extracts come as folders of several files.
+    """
     return (
         spark.read.schema(schema)
         .option("header", header)
         .option("mode", "FAILFAST")
         .option("escape", '"')
+        .option("multiLine", multiline)
+        .option("nullValue", NO_VALUE)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("enforceSchema", True)
@@ -54,13 +67,14 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool
 class Extracts:
     """The extracts of one folder, read lazily by name."""
 
-    def __init__(self, spark: SparkSession, source_dir: str, fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, source_dir: str, fmt: str = "parquet", multiline: bool = False):
         self.spark = spark
         self.source_dir = source_dir
         self.fmt = fmt
+        self.multiline = multiline
 
     def __getitem__(self, name: str) -> DataFrame:
-        return read_extract(self.spark, self.source_dir, name, self.fmt)
+        return read_extract(self.spark, self.source_dir, name, self.fmt, multiline=self.multiline)
 
     def path(self, name: str) -> str:
         return extract_path(self.source_dir, name, self.fmt)

@@ -90,20 +90,3 @@ def land_table(df: DataFrame, store: TableStore, layer: str, name: str, run_id:
     """Publish ``df`` unchanged as ``layer.name``; returns the published table."""
     store.write(df, layer, name, run_id or uuid.uuid4().hex)
     return store.read(layer, name)
-
-
-def conform(df: DataFrame, target: T.StructType, defaults: dict[str, object] | None = None) -> DataFrame:
-    """Select and cast ``df`` to a target table's columns, in the target's order.
-
-    Columns the target has and ``df`` lacks take their default (NULL unless given), as an
-    ``INSERT INTO t (columns) SELECT ...`` fills omitted columns.
-    """
-    defaults = defaults or {}
-    present = set(df.columns)
-    cols = []
-    for field in target.fields:
-        if field.name in present:
-            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
-        else:
-            cols.append(F.lit(defaults.get(field.name)).cast(field.dataType).alias(field.name))
-    return df.select(*cols)

@@ -1,39 +1,33 @@
-"""Versioned parquet tables with an atomic switch to the new version.
+"""Tables of a warehouse root, replaced as a whole by each load.
 
-Plain parquet has no transactions: overwriting a table in place leaves it unreadable if the
-job dies half-way.  Here every write goes to a fresh version folder, and the version becomes
-current only after a small commit record is written next to it.  A failed or interrupted
-load therefore leaves the previous version current, a rerun writes a new version instead of
-appending to a half-written one, and readers never see partial data.
+A load writes an ordinary parquet table to a new folder.  One row of the layer's load log then makes
+it the current one, together with all other tables of the same release.  A failed or stopped load
+leaves the previous folder current, and a rerun never appends to half a table.
 
-Layout under ``root``::
+    <root>/<layer>/<table>/<version>/   the rows of one load
+    <root>/<layer>/_releases/           the load log, one JSON row per table and release
 
-    <layer>/<table>/<version>/part-*.parquet      the data of one version
-    <layer>/<table>/_commits/<version>/part-*.json one record per committed version
-
-Versions sort by creation time, so the current version is the greatest committed one.  Old
-versions are kept; removing them is left to the storage's retention policy.
+Tables can also be published under catalog names such as ``gold.fact_sales``.  A name belongs to the
+root that first published it; another root is refused.  The name moves to each new version in one
+step, so readers find either the old table or the new one.  Old versions are kept; removing them is
+left to the storage's retention policy.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import threading
 import time
 import uuid
 from dataclasses import dataclass
+from itertools import zip_longest
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-COMMIT_SCHEMA = T.StructType(
-    [
-        T.StructField("version", T.StringType()),
-        T.StructField("run_id", T.StringType()),
-        T.StructField("row_count", T.LongType()),
-        T.StructField("committed_at", T.StringType()),
-    ]
-)
+from ingot.functions.columns import conform
 
 # One row per table attempted in a release.  Rows with status 'ok' publish their version;
 # the others record a failed load (the table keeps its previous version).  The records of a
@@ -65,18 +59,6 @@ class Commit:
     sequence: str = ""
 
 
-# Separator between a bucketed table's name and its bucket number.
-BUCKET_SEP = "#"
-
-# Version of a bucket that was rewritten and holds no rows.
-EMPTY_VERSION = "_empty"
-
-
-def bucket_table(name: str, bucket: int) -> str:
-    """Store name of one bucket of a bucketed table."""
-    return f"{name}{BUCKET_SEP}{int(bucket):05d}"
-
-
 def new_version() -> str:
     """Sortable, unique version name."""
     return f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
@@ -86,96 +68,75 @@ def _now() -> str:
     return dt.datetime.now(dt.timezone.utc).isoformat()
 
 
-# Start of the description of catalog tables that a store created; the store's root follows.
-CATALOG_LABEL = "Current version of a table store at"
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+# Table property that names the root a published table belongs to.
+OWNER = "ingot.root"
+
+
+class NameTaken(RuntimeError):
+    """A published name belongs to another root."""
+
+
+class OtherColumns(ValueError):
+    """Rows do not have the columns and types that their table declares."""
 
 
 class TableStore:
     """Tables of one warehouse root, addressed by (layer, name).
 
-    A store instance reads each table's commit log once and then follows its own commits, so
-    a job that writes and re-reads tables does not list storage again.
+    ``names`` publishes them in catalog databases: the layer's name after this prefix, which may be
+    empty; None publishes nothing.  ``declared`` holds the schemas of tables by (layer, name); rows
+    with other columns or types are refused before anything is written.  A store reads the load log
+    once and then follows its own releases.
     """
 
-    def __init__(self, spark: SparkSession, root: str, register: bool = True):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        names: str | None = None,
+        declared: dict[tuple[str, str], T.StructType] | None = None,
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.register = register
-        self._known: dict[tuple[str, str], list[Commit]] = {}
-        self._releases: dict[str, list] = {}
-        self._schemas: dict[str, T.StructType] = {}
-        self._release_rows: dict[str, list[tuple]] = {}
+        self.names = names
+        self.declared = declared or {}
+        self._log: dict[str, list[tuple]] = {}
+        self._reading = threading.Lock()
 
     def table_path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
     def data_path(self, layer: str, name: str, version: str) -> str:
-        # A bucket of a bucketed table lives inside its table's version folders.
-        return f"{self.table_path(layer, name.split(BUCKET_SEP)[0])}/{version}"
+        return f"{self.table_path(layer, name)}/{version}"
 
-    def write_buckets(
-        self, df: DataFrame, layer: str, name: str, bucket_col: str, rewritten=()
-    ) -> dict[str, tuple[str, int]]:
-        """Write the buckets present in ``df`` as one new, not yet visible version.
+    def release_log(self, layer: str) -> list[tuple]:
+        """The load log of a layer, oldest first (fields as in RELEASE_SCHEMA)."""
+        with self._reading:  # tables of a layer may be released from several threads
+            if layer not in self._log:
+                self._log[layer] = self._read_log(layer)
+        return list(self._log[layer])
 
-        Returns release entries ``{bucket table name: (version path, rows)}``; pass them to
-        ``release`` to publish them together.  Buckets listed in ``rewritten`` but absent from
-        ``df`` are published empty; other buckets keep their current versions.
-        """
-        version = new_version()
-        path = self.data_path(layer, name, version)
-        df.write.mode("errorifexists").partitionBy(bucket_col).parquet(path)
-        try:
-            counts = self.spark.read.parquet(path).groupBy(bucket_col).count().collect()
-        except AnalysisException as error:
-            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":  # raised where no rows were written
-                raise
-            counts = []
-        entries = {bucket_table(name, b): (EMPTY_VERSION, 0) for b in rewritten}
-        entries.update({bucket_table(name, r[0]): (f"{version}/{bucket_col}={r[0]}", r["count"]) for r in counts})
-        return entries
-
-    def read_buckets(self, layer: str, name: str, buckets, schema: T.StructType) -> DataFrame:
-        """Current rows of the given buckets of a bucketed table (empty if none exist)."""
-        paths = []
-        for b in buckets:
-            commit = self.current(layer, bucket_table(name, b))
-            if commit is not None and commit.version != EMPTY_VERSION:
-                paths.append(self.data_path(layer, name, commit.version))
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def _read_records(self, path: str, schema: T.StructType) -> list:
+    def _read_log(self, layer: str) -> list[tuple]:
         try:
-            return self.spark.read.schema(schema).json(path).collect()
+            rows = self.spark.read.schema(RELEASE_SCHEMA).json(f"{self.root}/{layer}/_releases/*").collect()
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
             return []
-
-    def commits(self, layer: str, name: str) -> list[Commit]:
-        """Committed versions of a table, oldest first (one small record each)."""
-        if (layer, name) not in self._known:
-            self._known[(layer, name)] = self._load_commits(layer, name)
-        return list(self._known[(layer, name)])
-
-    def _load_commits(self, layer: str, name: str) -> list[Commit]:
-        rows = self._read_records(f"{self.table_path(layer, name)}/_commits/*", COMMIT_SCHEMA)
-        commits = [Commit(r.version, r.run_id, r.row_count, r.committed_at, r.version) for r in rows]
-        if layer not in self._releases:
-            self._releases[layer] = self._read_records(f"{self.root}/{layer}/_releases/*", RELEASE_SCHEMA)
-        released = self._releases[layer]
-        commits += [
-            Commit(r.version, r.run_id, r.row_count, r.committed_at, r.release)
-            for r in released
-            if r.table_name == name and (r.status or "ok") == "ok"
-        ]
-        return sorted(commits, key=lambda c: c.sequence)
+        return sorted(map(tuple, rows), key=lambda row: row[0])
 
     def current(self, layer: str, name: str) -> Commit | None:
-        commits = self.commits(layer, name)
-        return commits[-1] if commits else None
+        """The latest successful load of a table."""
+        fields = RELEASE_SCHEMA.fieldNames()
+        for values in reversed(self.release_log(layer)):
+            row = dict(zip(fields, values, strict=True))
+            if row["table_name"] == name and row["status"] == "ok":
+                return Commit(row["version"], row["run_id"], row["row_count"], row["committed_at"], row["release"])
+        return None
 
     def exists(self, layer: str, name: str) -> bool:
         return self.current(layer, name) is not None
@@ -184,7 +145,7 @@ class TableStore:
         """The current version of a table."""
         commit = self.current(layer, name)
         if commit is None:
-            raise FileNotFoundError(f"no committed version of {layer}.{name} under {self.root}")
+            raise FileNotFoundError(f"no version of {layer}.{name} under {self.root}")
         return self.spark.read.parquet(self.data_path(layer, name, commit.version))
 
     def write_data(self, df: DataFrame, layer: str, name: str) -> tuple[str, int]:
@@ -193,30 +154,35 @@ class TableStore:
         The row count comes from the written files (a scan without columns), so it is the
         count of exactly what was published.
         """
+        self._check_columns(df, layer, name)
         version = new_version()
         path = self.data_path(layer, name, version)
         df.write.mode("errorifexists").parquet(path)
-        self._schemas[path] = df.schema
-        return version, self.spark.read.parquet(path).count()
-
-    def commit(self, layer: str, name: str, version: str, rows: int, run_id: str) -> Commit:
-        """Make a written version current."""
-        commit = Commit(version, run_id, rows, _now(), version)
-        record = self.spark.createDataFrame([(version, run_id, rows, commit.committed_at)], COMMIT_SCHEMA)
-        record.coalesce(1).write.mode("errorifexists").json(f"{self.table_path(layer, name)}/_commits/{version}")
-        self._remember(layer, name, commit)
-        if self.register:
-            self._register(layer, name, self.data_path(layer, name, version))
-        return commit
-
-    def _remember(self, layer: str, name: str, commit: Commit) -> None:
-        known = self.commits(layer, name)
-        self._known[(layer, name)] = sorted(known + [commit], key=lambda c: c.sequence)
+        return version, self.spark.read.schema(df.schema).parquet(path).count()
+
+    def _check_columns(self, df: DataFrame, layer: str, name: str) -> None:
+        schema = self.declared.get((layer, name))
+        if schema is None:
+            return
+        expected = [(f.name, f.dataType.simpleString()) for f in schema.fields]
+        if df.dtypes != expected:
+            wrong = [f"{a} instead of {b}" for a, b in zip_longest(df.dtypes, expected) if a != b]
+            raise OtherColumns(f"{layer}.{name} declares other columns: {wrong[0]}")
 
     def write(self, df: DataFrame, layer: str, name: str, run_id: str) -> Commit:
         """Write a new version and make it current."""
-        version, rows = self.write_data(df, layer, name)
-        return self.commit(layer, name, version, rows, run_id)
+        return self.release(layer, {name: self.write_data(df, layer, name)}, run_id)[name]
+
+    def append(self, df: DataFrame, layer: str, name: str, run_id: str, defaults: dict[str, object] | None = None) -> Commit:
+        """Make the current rows and those of ``df``, matched to its columns by name, the next version.
+
+        Columns that ``df`` lacks take their default, else NULL; columns that the table lacks are refused.
+        """
+        stored = self.read(layer, name)
+        unknown = [c for c in df.columns if c not in stored.columns]
+        if unknown:
+            raise OtherColumns(f"{layer}.{name} has no column {unknown[0]}")
+        return self.write(stored.unionByName(conform(df, stored.schema, defaults)), layer, name, run_id)
 
     def release(
         self,
@@ -227,10 +193,10 @@ class TableStore:
         seconds: dict[str, float] | None = None,
         run_info: dict[str, str] | None = None,
     ) -> dict[str, Commit]:
-        """Make written versions of several tables current together, with one record.
+        """Make written versions of several tables current together, with one entry of the load log.
 
         Readers see either all of them or none.  ``failures`` (table -> error) are recorded in
-        the same record without publishing anything for those tables.
+        the same entry without publishing anything for those tables.
         """
         failures = failures or {}
         if not versions and not failures:
@@ -248,51 +214,56 @@ class TableStore:
              run_info.get("load_time"), run_info.get("as_of"))
             for name, error in failures.items()
         ]
+        self.release_log(layer)
         record = self.spark.createDataFrame(rows, RELEASE_SCHEMA)
         record.coalesce(1).write.mode("errorifexists").json(f"{self.root}/{layer}/_releases/{release}")
-        commits = {name: Commit(version, run_id, count, at, release) for name, (version, count) in versions.items()}
-        for name, commit in commits.items():
-            self._remember(layer, name, commit)
-            if self.register:
-                self._register(layer, name, self.data_path(layer, name, commit.version))
-        self._release_rows.setdefault(layer, []).extend(rows)
-        return commits
-
-    def release_log(self, layer: str) -> list[tuple]:
-        """Release records of a layer, as written (for load audits and run metadata)."""
-        if layer not in self._releases:
-            self._releases[layer] = self._read_records(f"{self.root}/{layer}/_releases/*", RELEASE_SCHEMA)
-        stored = [tuple(r) for r in self._releases[layer]]
-        seen = {(r[0], r[1]) for r in stored}
-        return stored + [r for r in self._release_rows.get(layer, []) if (r[0], r[1]) not in seen]
-
-    def register_empty(self, layer: str, name: str, schema: T.StructType) -> None:
-        """Create the catalog table ``layer.name`` with its schema and no rows, if absent."""
-        if not self.register:
-            return
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
-        if not self.spark.catalog.tableExists(f"{layer}.{name}"):
-            path = f"{self.table_path(layer, name)}/_empty"
-            self._create_catalog_table(layer, name, path, schema)
-
-    def _register(self, layer: str, name: str, data_path: str) -> None:
-        """Point the catalog table ``layer.name`` at the new version (an external table).
-
-        Tables that a store created, in this process or another, follow the latest release; a
-        catalog table of the same name created by someone else is left alone.  The schema of the
-        written DataFrame is passed along, so the catalog does not infer it from the files again.
+        self._log[layer].extend(rows)
+        if self.names is not None:
+            for name, (version, _) in versions.items():
+                self.publish_name(layer, name, self.data_path(layer, name, version))
+        return {name: Commit(version, run_id, count, at, release) for name, (version, count) in versions.items()}
+
+    def full_name(self, layer: str, name: str) -> str:
+        return f"`{self.names}{layer}`.`{name}`"
+
+    def owner_of(self, layer: str, name: str) -> str | None:
+        """The root that a published name belongs to; empty for a table made by others, None if it is free."""
+        full = self.full_name(layer, name)
+        if not self.spark.catalog.tableExists(full):
+            return None
+        found = self.spark.sql(f"SHOW TBLPROPERTIES {full}").where(F.col("key") == OWNER).first()
+        return found["value"] if found else ""
+
+    def publish_name(self, layer: str, name: str, path: str) -> None:
+        """Point the catalog name of a table at the folder ``path``.
+
+        The location changes in one step, so the name never disappears and readers find a whole table.
+        """
+        full, owner = self.full_name(layer, name), self.owner_of(layer, name)
+        if owner not in (None, self.root):
+            raise NameTaken(f"{full} belongs to {owner or 'a table that no warehouse published'}, not to {self.root}")
+        if owner is None:
+            schema = self.declared.get((layer, name)) or self.spark.read.parquet(path).schema
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.names}{layer}`")
+            self.spark.sql(
+                f"CREATE TABLE {full} ({columns}) USING parquet LOCATION {_quoted(path)} "
+                f"TBLPROPERTIES ('{OWNER}' = {_quoted(self.root)})"
+            )
+        else:
+            self.spark.sql(f"ALTER TABLE {full} SET LOCATION {_quoted(path)}")
+
+    def claim_names(self) -> None:
+        """Publish all declared tables: their current versions, or no rows where nothing was loaded.
+
+        If any of the names belongs to another root, none is changed.
         """
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
-        if self.spark.catalog.tableExists(f"{layer}.{name}"):
-            description = self.spark.catalog.getTable(f"{layer}.{name}").description or ""
-            if not description.startswith(CATALOG_LABEL):
-                return
-            # External table: dropping it removes the catalog entry only, never data.
-            self.spark.sql(f"DROP TABLE `{layer}`.`{name}`")
-        schema = self._schemas.get(data_path) or self.spark.read.parquet(data_path).schema
-        self._create_catalog_table(layer, name, data_path, schema)
-
-    def _create_catalog_table(self, layer: str, name: str, path: str, schema: T.StructType) -> None:
-        self.spark.catalog.createTable(
-            f"{layer}.{name}", path=path, source="parquet", schema=schema, description=f"{CATALOG_LABEL} {self.root}"
-        )
+        for layer, name in self.declared:
+            owner = self.owner_of(layer, name)
+            if owner not in (None, self.root):
+                raise NameTaken(f"{self.full_name(layer, name)} belongs to {owner or 'a table that no warehouse published'}")
+        for layer, name in self.declared:
+            commit = self.current(layer, name)
+            if commit or self.owner_of(layer, name) is None:
+                version = commit.version if commit else "_empty"
+                self.publish_name(layer, name, self.data_path(layer, name, version))

@@ -1,12 +1,10 @@
 """Incremental merges of arriving extract batches into silver tables.
 
-Plain parquet has no ``MERGE``.  The merged tables are stored in hash buckets of their merge
-key; each micro-batch (``foreachBatch``) rewrites only the buckets it touches
-(copy-on-write per bucket) and publishes them together with one ``TableStore`` release
-record.  The merge rules make a re-delivered or re-executed batch a no-op, and the stream
-checkpoint records which batches were merged, so a restart neither loses nor doubles rows.
-Choose ``buckets`` so one bucket holds roughly a gigabyte: more buckets mean less rewriting
-per batch but more folders to list on every read.
+The merged tables are partitioned by a hash of their merge key.  Each micro-batch reads and replaces
+only the partitions that its keys fall in.  The merge rules make a repeated batch a no-op, and the
+stream checkpoint records which batches were merged, so a restart neither loses nor doubles rows.
+Choose ``buckets`` so that a partition holds roughly a gigabyte; the number is kept with the table, and
+later calls follow it.
 """
 
 from __future__ import annotations
@@ -21,18 +19,24 @@ from ingot.functions.text import decode, key_prefix_id, key_suffix
 from ingot.operators.cleaning import keep_latest
 from ingot.plans.silver import clean_customers, timestamp_literal
 from ingot.runtime import job_root
-from ingot.sources.schemas import BRONZE, SILVER
-from ingot.sources.store import TableStore
+from ingot.sources.partitions import PartitionedTable
+from ingot.sources.schemas import BRONZE
 from ingot.streaming.sources import read_extract_stream, run_available
 
 CUSTOMERS = "crm_cust_info"
 PRODUCTS = "crm_prd_info"
 
 
-def _current_or_empty(store: TableStore, layer: str, name: str, schema) -> DataFrame:
-    if store.exists(layer, name):
-        return store.read(layer, name)
-    return store.spark.createDataFrame([], schema)
+CUSTOMER_SCHEMA = (
+    "cst_id bigint, cst_key string, cst_firstname string, cst_lastname string, cst_marital_status string, "
+    "cst_gender string, cst_create_date date, dwh_create_time timestamp_ntz, buckets int, bucket int"
+)
+
+
+def _buckets_of(table: PartitionedTable, wanted: int) -> int:
+    """Number of buckets that the table was first written with, or the wanted one."""
+    row = table.read().select("buckets").first()
+    return row.buckets if row else wanted
 
 
 def merge_customers(stored: DataFrame, batch: DataFrame, load_time: dt.datetime) -> DataFrame:
@@ -63,35 +67,29 @@ def merge_silver_customers(
 ) -> DataFrame:
     """Upsert arriving CRM customer batches into the silver customer table.
 
-    The table is stored in ``buckets`` hash buckets of ``cst_id``.  Each micro-batch reads and
-    rewrites only the buckets its customer ids fall in (copy-on-write per bucket) and
-    publishes them with one release record; the other buckets keep their files.
+    The table has ``buckets`` partitions by a hash of ``cst_id``.  A micro-batch replaces only those
+    its customer ids fall in.
     """
     base = root or job_root(spark, source_dir, "merges")
-    store = TableStore(spark, base, register=False)
-    schema = SILVER[CUSTOMERS]
-    # The bucket count is part of the layout: tables and checkpoints are named after it.
-    table = f"{CUSTOMERS}_{buckets}b"
+    table = PartitionedTable(spark, f"{base}/silver/{CUSTOMERS}", CUSTOMER_SCHEMA, ["buckets", "bucket"])
+    buckets = _buckets_of(table, buckets)
     stream = read_extract_stream(
         spark, source_dir, file_glob or f"{CUSTOMERS}*.{fmt}", BRONZE[CUSTOMERS], fmt, max_files_per_trigger
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        touched = [
-            r.b for r in batch.filter(F.col("cst_id").isNotNull()).select(customer_bucket(buckets).alias("b")).distinct().collect()
-        ]
+        if table.resume(f"batch-{batch_id}"):
+            return
+        ids = batch.filter(F.col("cst_id").isNotNull()).select(customer_bucket(buckets).alias("b"))
+        touched = [r.b for r in ids.distinct().collect()]
         if touched:
-            stored = store.read_buckets("silver", table, touched, schema)
+            stored = table.read().where(F.col("bucket").isin(touched)).drop("buckets", "bucket")
             merged = merge_customers(stored, batch, dt.datetime.now().replace(microsecond=0))
-            entries = store.write_buckets(
-                merged.withColumn("_bucket", customer_bucket(buckets)), "silver", table, "_bucket", touched
-            )
-            store.release("silver", entries, f"batch-{batch_id}")
-        batch.unpersist()
+            placed = merged.withColumns({"buckets": F.lit(buckets), "bucket": customer_bucket(buckets)})
+            table.replace(placed, f"batch-{batch_id}")
 
-    run_available(stream.writeStream.foreachBatch(merge), f"{base}/{table}/_checkpoint")
-    return store.read_buckets("silver", table, range(buckets), schema)
+    run_available(stream.writeStream.foreachBatch(merge), f"{base}/silver/{CUSTOMERS}-checkpoint")
+    return table.read().drop("buckets", "bucket")
 
 
 # Stored product versions keep the full source key and start time, which the end dates of a
@@ -157,14 +155,10 @@ def silver_product_columns(stored: DataFrame) -> DataFrame:
     )
 
 
-def _empty_products(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], STORED_SCHEMA)
-
-
 STORED_SCHEMA = (
     "prd_id bigint, _source_key string, _source_start timestamp_ntz, prd_nm string, prd_cost int, "
     "_source_line string, cat_id string, prd_key string, _cost int, prd_line string, prd_start_dt date, "
-    "prd_end_dt date, dwh_create_time timestamp_ntz"
+    "prd_end_dt date, dwh_create_time timestamp_ntz, moved boolean, buckets int, bucket int"
 )
 
 
@@ -184,34 +178,33 @@ def merge_product_versions(
 ) -> DataFrame:
     """Maintain the versioned product table from arriving CRM product batches.
 
-    The table is stored in ``buckets`` hash buckets of the full source key.  A micro-batch
-    rewrites the buckets of the keys it brings, plus the bucket a product id leaves when it
-    arrives under another key (found from a scan of the stored ids and keys only); other
-    buckets keep their files.  The touched buckets are published with one release record.
+    The table has ``buckets`` partitions by a hash of the full source key.  A micro-batch replaces
+    those of the keys it brings, and the one a product id leaves when it arrives under another key
+    (found from a scan of the stored ids and keys only).  The row it leaves stays, marked as moved, so
+    that no partition runs empty.
     """
     base = root or job_root(spark, source_dir, "merges")
-    store = TableStore(spark, base, register=False)
-    schema = _empty_products(spark).schema
-    table = f"{STORED_PRODUCTS}_{buckets}b"
+    table = PartitionedTable(spark, f"{base}/silver/{STORED_PRODUCTS}", STORED_SCHEMA, ["buckets", "bucket"])
+    buckets = _buckets_of(table, buckets)
     stream = read_extract_stream(
         spark, source_dir, file_glob or f"{PRODUCTS}*.{fmt}", BRONZE[PRODUCTS], fmt, max_files_per_trigger
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        ids = batch.select("prd_id").distinct()
+        if table.resume(f"batch-{batch_id}"):
+            return
         arriving = batch.select(product_bucket(buckets, "prd_key").alias("b"))
-        stored_ids = store.read_buckets("silver", table, range(buckets), schema).select("prd_id", "_source_key")
-        leaving = stored_ids.join(ids, "prd_id", "left_semi").select(product_bucket(buckets).alias("b"))
+        leaving = table.read().where("NOT moved").join(batch.select("prd_id").distinct(), "prd_id", "left_semi").select(F.col("bucket").alias("b"))
         touched = [r.b for r in arriving.unionByName(leaving).distinct().collect()]
         if touched:
-            stored = store.read_buckets("silver", table, touched, schema)
-            merged = merge_products(stored, batch, dt.datetime.now().replace(microsecond=0))
-            entries = store.write_buckets(
-                merged.withColumn("_bucket", product_bucket(buckets)), "silver", table, "_bucket", touched
-            )
-            store.release("silver", entries, f"batch-{batch_id}")
-        batch.unpersist()
-
-    run_available(stream.writeStream.foreachBatch(merge), f"{base}/{table}/_checkpoint")
-    return silver_product_columns(store.read_buckets("silver", table, range(buckets), schema))
+            stored = table.read().where(F.col("bucket").isin(touched)).drop("buckets", "bucket")
+            valid = stored.where("NOT moved").drop("moved")
+            merged = merge_products(valid, batch, dt.datetime.now().replace(microsecond=0))
+            left = valid.join(merged.select("prd_id", "_source_key"), ["prd_id", "_source_key"], "left_anti")
+            rows = merged.withColumn("moved", F.lit(False)).unionByName(left.withColumn("moved", F.lit(True)))
+            rows = rows.unionByName(stored.where("moved"))
+            placed = rows.withColumns({"buckets": F.lit(buckets), "bucket": product_bucket(buckets)})
+            table.replace(placed, f"batch-{batch_id}")
+
+    run_available(stream.writeStream.foreachBatch(merge), f"{base}/silver/{STORED_PRODUCTS}-checkpoint")
+    return silver_product_columns(table.read().where("NOT moved"))

@@ -110,7 +110,7 @@ def stream_daily_order_totals(
     """
     use_rocksdb_state(spark)
     base = _root(spark, source_dir, root)
-    store = TableStore(spark, base, register=False)
+    store = TableStore(spark, base)
     totals = daily_totals(clean_sales(_sales_stream(spark, source_dir, fmt, file_glob, max_files_per_trigger)))
 
     def publish(batch: DataFrame, batch_id: int) -> None:

@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ingot.functions.columns import conform
 from ingot.plans import landing, staffing
 from ingot.sources.extracts import Extracts
-from ingot.sources.loaders import ConstraintViolation, conform, constrained_load
+from ingot.sources.loaders import ConstraintViolation, constrained_load
 from ingot.sources.schemas import HEART_DATA, MEDICAL_SERVICES
 from ingot.sources.store import TableStore
 
@@ -23,7 +24,7 @@ def _services(spark, rows):
 
 
 def test_constrained_load_rejects_and_keeps_previous(spark, scratch):
-    store = TableStore(spark, scratch, register=False)
+    store = TableStore(spark, scratch)
     good = [("PT1", "MRI") + ("No",) * 9, ("PT2", " CT Scan") + ("",) * 9]
     loaded = constrained_load(_services(spark, good), store, "landed", "ms", SERVICE_COLUMNS, ["patient_id"])
     assert sorted(map(tuple, loaded.collect())) == sorted(good)
@@ -104,7 +105,7 @@ def test_type_of_control_prediction_held_out(spark):
 
 
 def test_length_limit_and_conform(spark, scratch):
-    store = TableStore(spark, scratch, register=False)
+    store = TableStore(spark, scratch)
     long_name = [("PT9", "x" * 51) + ("No",) * 9]
     with pytest.raises(ConstraintViolation) as too_long:
         constrained_load(_services(spark, long_name), store, "landed", "ms", SERVICE_COLUMNS, ["patient_id"],

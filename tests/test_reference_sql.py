@@ -8,7 +8,6 @@ from ingot.plans import admissions, checks, gold, patients, reports, staffing
 from tests.conftest import as_rows, duck_rows
 
 CASES = [
-    (admissions.flag_admission_duplicates, admissions.FLAG_ADMISSION_DUPLICATES_SQL),
     (admissions.profile_admission_domains, admissions.PROFILE_ADMISSION_DOMAINS_SQL),
     (admissions.zscore_stay_outliers, admissions.ZSCORE_STAY_OUTLIERS_SQL),
     (admissions.profile_admission_nulls, admissions.PROFILE_ADMISSION_NULLS_SQL),
@@ -19,7 +18,6 @@ CASES = [
     (admissions.check_admission_dates, admissions.CHECK_ADMISSION_DATES_SQL),
     (patients.readmitted_patients_by_condition, patients.READMITTED_PATIENTS_BY_CONDITION_SQL),
     (patients.check_patient_service_overlap, patients.CHECK_PATIENT_SERVICE_OVERLAP_SQL),
-    (patients.readmission_cohort, patients.READMISSION_COHORT_SQL),
     (staffing.find_duplicate_staffing_rows, staffing.FIND_DUPLICATE_STAFFING_ROWS_SQL),
     (staffing.check_blank_facility_names, staffing.CHECK_BLANK_FACILITY_NAMES_SQL),
     (staffing.check_unexplained_nulls, staffing.CHECK_UNEXPLAINED_NULLS_SQL),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ingot.plans import gold, reports, silver
 from ingot.plans.reports import EXACT_PRODUCT_SHARES_SQL
 from ingot.sources.extracts import Extracts
+from ingot.sources.partitions import PartitionedTable
 from ingot.streaming import merges, sales
 from ingot.streaming.sales import daily_totals
 from tests.conftest import duck_rows
@@ -167,3 +168,24 @@ def test_merge_products_moves_an_id_to_its_new_key(spark, scratch):
     assert rows[1].prd_key == "Y" and rows[1].prd_end_dt is None
     # Id 2 is now the only version of AA-AA-X, so it is open again.
     assert rows[2].prd_key == "X" and rows[2].prd_end_dt is None
+
+
+def test_merges_keep_their_rows_with_another_number_of_buckets(spark, data_root, scratch):
+    for table in ("crm_cust_info", "crm_prd_info"):
+        _split(spark, f"{data_root}/odd", table, f"{scratch}/in", 2, seed=3)
+    for merge, table in ((merges.merge_silver_customers, "crm_cust_info"), (merges.merge_product_versions, "crm_prd_info")):
+        merge(spark, f"{scratch}/in", root=f"{scratch}/out", file_glob=f"{table}-000.parquet", buckets=4)
+        out = merge(spark, f"{scratch}/in", root=f"{scratch}/out", file_glob=f"{table}-*.parquet", buckets=7)
+        want = silver.silver_customers if table == "crm_cust_info" else silver.silver_products
+        assert out.count() == want(spark, f"{data_root}/odd").count()
+
+
+def test_a_stopped_change_of_partitions_is_completed(spark, scratch):
+    table = PartitionedTable(spark, f"{scratch}/t", "x int, p int", ["p"])
+    rows = lambda *values: spark.createDataFrame(values, "x int, p int")
+    assert table.read().count() == 0 and not table.resume("one")
+    table.replace(rows((1, 1), (2, 2)), "one")
+    assert not table.resume("one")
+    rows((3, 2), (4, 2)).write.parquet(f"{scratch}/t-changes/two")  # stopped before the exchange
+    assert table.resume("two") and table.resume("two")
+    assert sorted(map(tuple, table.read().collect())) == [(1, 1), (3, 2), (4, 2)]

@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from ingot.plans import gold, warehouse
 from ingot.plans.warehouse import RefreshFailed, load_audit, refresh_warehouse, run_bronze, run_gold, run_silver, start_run
 from ingot.sources.extracts import Extracts
-from ingot.sources.schemas import BRONZE_ORDER
-from ingot.sources.store import TableStore
+from ingot.sources.schemas import BRONZE, BRONZE_ORDER, GOLD
+from ingot.sources.store import NameTaken, OtherColumns, TableStore
 
 
 def test_store_keeps_previous_version_on_failure(spark, scratch):
-    store = TableStore(spark, f"{scratch}/store", register=False)
+    store = TableStore(spark, f"{scratch}/store")
     store.write(spark.createDataFrame([(1,), (2,)], "x int"), "bronze", "t", "run1")
     bad = spark.createDataFrame([("a",)], "s string").select(F.raise_error(F.lit("boom")).alias("x"))
     with pytest.raises(Exception):
@@ -29,9 +29,9 @@ def test_store_keeps_previous_version_on_failure(spark, scratch):
 def test_refresh_is_repeatable_and_counts_match_queries(spark, data_root, scratch):
     source = f"{data_root}/sf0.001"
     root = f"{scratch}/warehouse"
-    first = {(r.layer, r.table_name): r.row_count for r in refresh_warehouse(spark, source, root).collect()}
+    first = {(r.layer, r.table_name): r.row_count for r in refresh_warehouse(spark, source, root, names="twice_").collect()}
     assert len(first) == 15
-    second = {(r.layer, r.table_name): r.row_count for r in refresh_warehouse(spark, source, root).collect()}
+    second = {(r.layer, r.table_name): r.row_count for r in refresh_warehouse(spark, source, root, names="twice_").collect()}
     assert first == second
     assert first[("gold", "fact_sales")] == gold.fact_sales(spark, source).count()
     assert first[("silver", "crm_cust_info")] == Extracts(spark, source)["crm_cust_info"].filter("cst_id is not null").select("cst_id").distinct().count()
@@ -39,7 +39,7 @@ def test_refresh_is_repeatable_and_counts_match_queries(spark, data_root, scratc
     published = store.read("gold", "fact_sales").drop("dwh_create_time")
     rebuilt = gold.fact_sales(spark, source)
     assert Counter(map(tuple, published.collect())) == Counter(map(tuple, rebuilt.collect()))
-    assert spark.table("gold.fact_sales").count() == first[("gold", "fact_sales")]
+    assert spark.table("twice_gold.fact_sales").count() == first[("gold", "fact_sales")]
 
 
 def test_silver_rows_share_one_load_time(spark, data_root, scratch):
@@ -106,11 +106,80 @@ def test_failed_gold_load_is_recorded_and_key_checks_survive_a_stop(spark, data_
     assert len(log) == 15 and {(r.run, r.status, r.error) for r in log} == {(1, "ok", None)}
 
 
-def test_catalog_tables_follow_the_latest_release(spark, scratch):
+def test_published_names_follow_their_own_root_only(spark, scratch):
+    table = lambda *values: spark.createDataFrame([(v,) for v in values], "x int")
+    published = lambda: sorted(r.x for r in spark.table("names_test.followed").collect())
     for values in ([1, 2], [3]):  # each store is new, as in another process
-        store = TableStore(spark, f"{scratch}/store-{len(values)}")
-        store.write(spark.createDataFrame([(v,) for v in values], "x int"), "catalog_test", "followed", "run")
-        assert [r.x for r in spark.table("catalog_test.followed").orderBy("x").collect()] == values
+        TableStore(spark, f"{scratch}/it's one", names="names_").write(table(*values), "test", "followed", "run")
+        assert published() == values
+    other = TableStore(spark, f"{scratch}/two", names="names_")
+    with pytest.raises(NameTaken):
+        other.write(table(9), "test", "followed", "run")
+    TableStore(spark, f"{scratch}/two").write(table(9), "test", "followed", "run")  # without a claim
+    assert published() == [3]
+
+
+def test_names_of_others_are_refused_before_anything_is_loaded(spark, data_root, scratch):
+    spark.sql("CREATE DATABASE foreign_gold")
+    spark.sql("CREATE TABLE foreign_gold.fact_sales (x int) USING parquet")
+    with pytest.raises(NameTaken):
+        refresh_warehouse(spark, f"{data_root}/sf0.001", f"{scratch}/w", names="foreign_")
+    assert not os.path.exists(f"{scratch}/w") and not spark.catalog.databaseExists("foreign_bronze")
+
+
+def test_rows_with_other_columns_are_refused(spark, scratch):
+    store = warehouse.warehouse_store(spark, scratch)
+    right = spark.createDataFrame([("AC_BR", "a", "b", "Yes")], BRONZE["erp_px_cat_g1v2"])
+    store.write(right, "bronze", "erp_px_cat_g1v2", "one")
+    for wrong in (right.drop("cat"), right.withColumn("cat", F.lit(1)), right.select("cat", "id", "subcat", "maintenance"), right.withColumn("x", F.lit(1))):
+        with pytest.raises(OtherColumns):
+            store.write(wrong, "bronze", "erp_px_cat_g1v2", "two")
+    assert TableStore(spark, scratch).current("bronze", "erp_px_cat_g1v2").run_id == "one"
+
+
+def test_append_matches_columns_by_name_and_fills_the_others(spark, scratch):
+    store = TableStore(spark, scratch)
+    store.write(spark.createDataFrame([(1, "a", 5)], "x int, y string, z long"), "t", "t", "one")
+    store.append(spark.createDataFrame([("b", 2)], "y string, x long"), "t", "t", "two", {"z": 7})
+    store.append(spark.createDataFrame([(3,)], "x int"), "t", "t", "three")
+    assert sorted(map(tuple, store.read("t", "t").collect())) == [(1, "a", 5), (2, "b", 7), (3, None, None)]
+    with pytest.raises(OtherColumns):
+        store.append(spark.createDataFrame([(3,)], "w int"), "t", "t", "four")
+
+
+def test_data_dictionary_follows_changed_extracts(spark, data_root, scratch):
+    rows = {}
+    for folder in ("sf0.001", "odd"):
+        found = warehouse.describe_warehouse(spark, f"{data_root}/{folder}", f"{scratch}/w", names="dictionary_").collect()
+        assert [(r.column_name, r.data_type) for r in sorted(found, key=lambda r: r.position) if (r.layer, r.table_name) == ("gold", "fact_sales")] == [
+            (f.name, f.dataType.simpleString()) for f in GOLD["fact_sales"].fields
+        ]
+        rows[folder] = {(r.layer, r.table_name): r.row_count for r in found}
+        assert len(rows[folder]) == 15
+        assert rows[folder]["bronze", "crm_cust_info"] == Extracts(spark, f"{data_root}/{folder}")["crm_cust_info"].count()
+    assert rows["sf0.001"] != rows["odd"]
+
+
+def test_csv_extracts_keep_every_character(spark, data_root, scratch):
+    tables = {name: Extracts(spark, f"{data_root}/sf0.001")[name] for name in BRONZE_ORDER}
+    # Made-up text with everything that CSV needs quotes for.
+    odd = ['a, "b"', 'two\nlines', 'two\r\nlines', '"', "", " padded ", None, "é\\", ",", "a\tb", "#x", "NULL"]
+    tables["erp_loc_a101"] = spark.createDataFrame([(f"AW-{i}", text) for i, text in enumerate(odd)] * 2, BRONZE["erp_loc_a101"])
+    for name, table in tables.items():
+        writer = table.coalesce(2).write.option("header", True).option("escape", '"').option("emptyValue", '""')
+        writer.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(f"{scratch}/in/{name}.csv")
+    profile = warehouse.import_csv_extracts(spark, f"{scratch}/in", f"{scratch}/w")
+    figures = {(r.table_name, r.column_name): tuple(r)[2:] for r in profile.collect()}
+    assert figures["erp_loc_a101", "cntry"] == (24, 2, 11, 2 * sum(len(t or "") for t in odd))
+    for name, table in tables.items():
+        loaded = TableStore(spark, f"{scratch}/w").read("bronze", name)
+        assert loaded.dtypes == table.dtypes
+        assert Counter(map(tuple, loaded.collect())) == Counter(map(tuple, table.collect()))
+    with open(f"{scratch}/in/erp_loc_a101.csv/part-9.csv", "w") as file:  # a line with a field too few
+        file.write("cid,cntry\nonly one\n")
+    with pytest.raises(RefreshFailed):
+        warehouse.import_csv_extracts(spark, f"{scratch}/in", f"{scratch}/w")
+    assert TableStore(spark, f"{scratch}/w").read("bronze", "erp_loc_a101").count() == 24
 
 
 def test_restart_with_same_run_id_writes_nothing_twice(spark, data_root, scratch):
