@@ -174,7 +174,7 @@ def test_merges_keep_their_rows_with_another_number_of_buckets(spark, data_root,
     for table in ("crm_cust_info", "crm_prd_info"):
         _split(spark, f"{data_root}/odd", table, f"{scratch}/in", 2, seed=3)
     for merge, table in ((merges.merge_silver_customers, "crm_cust_info"), (merges.merge_product_versions, "crm_prd_info")):
-        merge(spark, f"{scratch}/in", root=f"{scratch}/out", file_glob=f"{table}-000.parquet", buckets=4)
+        merge(spark, f"{scratch}/in", root=f"{scratch}/out", file_glob=f"{table}-00[0].parquet", buckets=4)
         out = merge(spark, f"{scratch}/in", root=f"{scratch}/out", file_glob=f"{table}-*.parquet", buckets=7)
         want = silver.silver_customers if table == "crm_cust_info" else silver.silver_products
         assert out.count() == want(spark, f"{data_root}/odd").count()
