@@ -6,8 +6,8 @@ zeros and the next MANTISSA_BITS bits.  Bands of registers find documents to com
 equal registers (less the chance of a collision) estimates their similarity, and the full shingle
 sets decide.
 
-Groups of similar documents can be large, so not all pairs are looked at.  In a few rounds every
-document is compared with one leader of its bands at most and joins its component.  Then those
+Groups of similar documents can be large, so not all pairs are looked at.  Each document is first
+linked with the most similar of the few leaders of its bands, which joins most of a group.  Then those
 outside the main component of a band are compared with all others there, so no link is lost.
 """
 
@@ -36,7 +36,8 @@ MANTISSA_BITS = 10
 COLLISION = math.log(2) / 4 / 2**MANTISSA_BITS
 # Pairs are verified if their estimate is not over four standard errors too low.
 MARGIN = 4 * math.sqrt(0.8 * 0.2 / BUCKETS)
-LEADER_ROUNDS = 3
+# Leaders of each band that its members are compared with before the rest is.
+LEADERS = 3
 BLOCK_DOCUMENTS = 128
 
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -235,25 +236,25 @@ def link_documents(signed: DataFrame, rows: DataFrame, words: int) -> DataFrame:
     found = members.select("row_id").distinct()
     texts = keep(rows.select("row_id", "text").join(found, "row_id"))
     signed = keep(signed.select("row_id", "registers").join(found, "row_id"))
-    placed, components = members.withColumn("component", F.col("row_id")), None
-    for draw in range(LEADER_ROUNDS + 1):
-        if draw < LEADER_ROUNDS:
-            first = F.min(F.struct(F.xxhash64("row_id", F.lit(draw)).alias("place"), "row_id", "component"))
-            leaders = placed.groupBy("band").agg(first.alias("leader")).select(
-                "band", F.col("leader.row_id").alias("b"), F.col("leader.component").alias("other")
-            )
-            pairs = placed.join(leaders, "band").where("component <> other").select(F.col("row_id").alias("a"), "b")
-            near = estimate_pairs(pairs.distinct(), signed).groupBy("a").agg(F.max_by("b", "estimate").alias("b"))
-            new = keep(verify_pairs(near, texts, words))
-        else:
-            new = keep(compare_rest(placed, signed, texts, words))
-        if components is not None:  # a component counts as links to its first member
-            new = new.unionByName(components.select(F.col("node").alias("a"), F.col("component").alias("b")))
-        components = keep(pair_components(new, "a", "b"))
-        placed = members.join(components.withColumnRenamed("node", "row_id"), "row_id", "left").withColumn(
-            "component", F.coalesce("component", "row_id")
-        )
-    return components
+    place = lambda draw: F.struct(F.xxhash64("row_id", F.lit(draw)).alias("place"), F.col("row_id").alias("b"))
+    leaders = members.groupBy("band").agg(F.array(*(F.min(place(draw)) for draw in range(LEADERS))).alias("leaders"))
+    pairs = (
+        members.join(leaders.select("band", F.posexplode("leaders").alias("draw", "leader")), "band")
+        .select(F.col("row_id").alias("a"), F.col("leader.b").alias("b"), "draw")
+        .where("a <> b")
+    )
+    draws = pairs.groupBy("a", "b").agg(F.min("draw").alias("draw"))
+    estimated = estimate_pairs(draws.select("a", "b"), signed).join(draws, ["a", "b"])
+    near = estimated.groupBy("a", "draw").agg(F.max_by("b", "estimate").alias("b")).select("a", "b").distinct()
+    components = keep(pair_components(keep(verify_pairs(near, texts, words)), "a", "b"))
+    placed = members.join(components.withColumnRenamed("node", "row_id"), "row_id", "left").withColumn(
+        "component", F.coalesce("component", "row_id")
+    )
+    rest = keep(compare_rest(placed, signed, texts, words))
+    if rest.isEmpty():
+        return components
+    known = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    return keep(pair_components(rest.unionByName(known), "a", "b"))
 
 
 def group_documents(docs: DataFrame, unique: str | None = None, words: int = SHINGLE_WORDS) -> DataFrame:
