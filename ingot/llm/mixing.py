@@ -8,7 +8,8 @@ one unsettled document of each group goes on to the next level, and the last one
 rounded.  No group grows with a source.  What a source then misses or has too much is made up by
 the one document whose size comes nearest to it.
 
-Everything runs as built-in functions.  "Random" choices are hashes, so a rerun agrees.
+Everything runs as built-in functions.  "Random" choices are hashes of a row's number in the order of
+the rows' contents, so a rerun agrees however the input is split into files.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ingot.llm.tables import keep, number_rows, read_table, restore_columns
+from ingot.operators.keys import dense_sequence
 
 WEIGHTS = (3, 1, 2)
 TOTAL_SHARE = 1.5
@@ -167,11 +169,21 @@ def count_words(text: str = "text") -> Column:
     return F.coalesce(F.regexp_count(F.col(text), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
+def number_by_content(sizes: DataFrame, content: Column) -> DataFrame:
+    """Add ``row_id``: rows numbered by a hash of their content; equal rows can stand for each other."""
+    return keep(dense_sequence(sizes.withColumn("content", F.xxhash64(content)), ["content"], "row_id").drop("content"))
+
+
 def mix_documents(docs: DataFrame, total_share: float = TOTAL_SHARE, max_repeat: float = MAX_REPEAT) -> DataFrame:
-    """The documents of the mix, each row as often as it is taken; columns stay as they are."""
+    """The documents of the mix, each row as often as it is taken; columns stay as they are.
+
+    Null texts and those without words are left out.  Null sources are one source.  Repeated rows are
+    documents of their own; an empty table gives an empty table.
+    """
     rows = number_rows(docs, source=F.col("source"))
-    sizes = keep(rows.select("row_id", "source", count_words().alias("size")))
-    copies = plan_mix(sizes, total_share, max_repeat).where("copies > 0").select("row_id", "copies")
+    sizes = rows.select(F.col("row_id").alias("own_id"), "source", count_words().alias("size"), F.struct("text", "carried").alias("all"))
+    sizes = number_by_content(sizes.withColumn("all", F.xxhash64("all")), F.col("all")).drop("all")
+    copies = plan_mix(sizes, total_share, max_repeat).where("copies > 0").select(F.col("own_id").alias("row_id"), "copies")
     repeated = rows.join(copies, "row_id").withColumn("copies", F.explode(F.sequence(F.lit(1), F.col("copies"))))
     return restore_columns(repeated, docs.columns)
 
@@ -179,9 +191,7 @@ def mix_documents(docs: DataFrame, total_share: float = TOTAL_SHARE, max_repeat:
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document the mix takes, with the size and target of its source."""
     docs = read_table(spark, folder, "documents").select("doc_id", "source", "text")
-    sizes = keep(
-        docs.select(F.monotonically_increasing_id().alias("row_id"), "doc_id", "source", count_words().alias("size"))
-    )
+    sizes = number_by_content(docs.select("doc_id", "source", count_words().alias("size")), F.col("doc_id"))
     return plan_mix(sizes).select(
         "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken")
     )
