@@ -127,21 +127,22 @@ def search_vectors(vectors: DataFrame, queries: DataFrame, k: int = TOP) -> Data
     """The k highest inner products of every query with all vectors but its own.
 
     Both tables are stored and have ``vec_id`` (long) and ``vector`` (whole numbers as double, sums
-    exact up to 2^53).  Ties go to the smaller vec_id; with fewer vectors, all are returned.
+    exact up to 2^53).  Ties go to the smaller vec_id; with fewer vectors, all are returned.  Without
+    queries or vectors the result is empty.
     """
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
     longest = vectors.agg(F.max(norm)).first()[0] or 0.0
     blocks = -(-queries.count() // BLOCK_QUERIES)
-    result = None
-    for block in range(max(1, blocks)):
-        part = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(max(1, blocks))) == block).toArrow()
+    result = vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
+    for block in range(blocks):
+        part = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block).toArrow()
         ids = part["vec_id"].to_numpy()
-        if not len(ids) and result is not None:
+        if not len(ids):
             continue
         matrix = _matrix(part["vector"].combine_chunks())
         bound = longest * np.sqrt((matrix**2).sum(axis=1)).max(initial=0.0)
         found = search_block(vectors, ids, matrix, bound, k)
-        result = found if result is None else result.unionByName(found)
+        result = result.unionByName(found)
     return result
 
 
