@@ -51,11 +51,11 @@ def word_lines(text: Column) -> Column:
 
 
 def line_parts(host: Column, words: Column) -> Column:
-    """Hashes of a host and each quarter of a line's words; none for lines too short to tell copies by."""
-    size = F.floor(F.size(words) / LINE_PARTS).cast("int")
+    """Hashes of a host and parts of a line: quarters, but two words at least; null for lines too short to have two."""
+    size = F.greatest(F.lit(2), F.floor(F.size(words) / LINE_PARTS)).cast("int")
     # The last two quarters are counted from the end, so an added or missing word shifts one of them at most.
     starts = [F.lit(1), size + 1, F.size(words) - 2 * size + 1, F.size(words) - size + 1]
-    return F.when(size >= 2, F.array(*(F.xxhash64(host, F.slice(words, start, size)) for start in starts)))
+    return F.when(F.size(words) >= 4, F.array(*(F.xxhash64(host, F.slice(words, start, size)) for start in starts)))
 
 
 def measure_lines(host: Column, lines: Column) -> Column:
@@ -160,7 +160,7 @@ def frequent_lines(measured: DataFrame, max_documents: int = MAX_DOCUMENTS_PER_L
     """Keys of lines that many different documents of a host carry.
 
     These are more than ``max_documents`` and than MAX_SHARE_PER_LINE of the host's documents.  Carriers
-    are told apart by their own lines; all those with hardly any count as one.
+    are told apart by their own lines of four words or more; all those with hardly any count as one.
     """
     shared = keep(shared_lines(measured, max_documents))
     host = F.xxhash64("source").alias("host")
@@ -168,9 +168,9 @@ def frequent_lines(measured: DataFrame, max_documents: int = MAX_DOCUMENTS_PER_L
     known = shared.withColumn("shared", F.lit(True)).unionByName(
         changed_lines(lines, shared).withColumn("shared", F.lit(False))
     )
-    own = F.col("shared").isNull()
+    own = F.col("shared").isNull() & F.col("telling")
     carriers = (
-        lines.select("row_id", "host", "key", "chars")
+        lines.select("row_id", "host", "key", "chars", F.col("parts").isNotNull().alias("telling"))
         .join(keep(known), "key", "left")
         .groupBy("row_id", "host")
         .agg(
