@@ -54,8 +54,12 @@ def restore_columns(rows: DataFrame, columns: list[str], *added: str) -> DataFra
 
 
 @atexit.register
-def _remove_made_tables() -> None:
-    for spark, path in _made:
+def drop_tables(but_for: DataFrame | None = None) -> None:
+    """Remove the tables that ``keep`` wrote, but for those that the given DataFrame still reads."""
+    read = " ".join(but_for.inputFiles()) if but_for is not None else ""
+    dropped = [made for made in _made if made[1].rsplit("/", 1)[1] not in read]
+    _made[:] = [made for made in _made if made not in dropped]
+    for spark, path in dropped:
         try:
             target = spark._jvm.org.apache.hadoop.fs.Path(path)
             target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)

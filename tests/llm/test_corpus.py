@@ -219,14 +219,15 @@ def test_menus_of_several_lines_go(spark):
     assert {i: r.text for i, r in got.items()} == dict(enumerate(own))
 
 
-def test_near_copies_stay_whole(spark):
+@pytest.mark.parametrize("words", [10, 7, 6])
+def test_near_copies_stay_whole(spark, words):
     draw = random.Random(8)
     word = lambda: "".join(draw.choices("abcdefghijk", k=5))
-    base, copies = [[word() for _ in range(10)] for _ in range(10)], []
+    base, copies = [[word() for _ in range(words)] for _ in range(10)], []
     for _ in range(400):
         lines = [list(line) for line in base]
         for _ in range(draw.randint(1, 3)):
-            draw.choice(lines)[draw.randrange(10)] = word()
+            draw.choice(lines)[draw.randrange(words)] = word()
         copies.append("\n".join(map(" ".join, lines)))
     got = _by_id(quality.clean_documents(_host(spark, copies)))
     assert {i: r.text for i, r in got.items()} == dict(enumerate(copies))
@@ -244,6 +245,24 @@ def test_common_sentences_of_large_hosts_stay(spark):
     assert {i: r.text for i, r in got.items()} == {i: t.split("\n")[-1] for i, t in enumerate(texts[:100])}
 
 
+def test_the_mix_does_not_depend_on_the_files(spark, docs, scratch):
+    table = docs.select("doc_id", "text", "source")
+    taken = []
+    for parts in (1, 3):
+        table.repartition(parts, "text").write.parquet(f"{scratch}/{parts}/documents.parquet")
+        mixed = mixing.mix_documents(spark.read.parquet(f"{scratch}/{parts}/documents.parquet"))
+        rows = mixing.document_mix(spark, f"{scratch}/{parts}").select("doc_id", "taken").collect()
+        taken.append((sorted(map(tuple, rows)), sorted(r.doc_id for r in mixed.collect())))
+    assert taken[0] == taken[1]
+
+
+def test_search_without_queries_or_vectors_is_empty(spark):
+    for ids in ([], [1, 3]):
+        vectors = spark.createDataFrame([(i, [1.0, 2.0]) for i in ids], "vec_id long, vector array<double>")
+        found = nearest.search_vectors(vectors, vectors.where("vec_id % 2 = 0"))
+        assert found.columns == ["query_id", "rank", "vec_id", "score"] and found.collect() == []
+
+
 def test_operators_take_empty_tables_and_clashing_columns(docs, tokenizer_file):
     for table in (docs, docs.limit(0)):
         rows = table.count()
