@@ -1,4 +1,10 @@
-"""From raw documents to packed training sequences, in stages that each read what the last one kept."""
+"""From raw documents to packed training sequences, in stages that each read what the last one kept.
+
+The result of a stage must be stored before the next one begins: each stage first removes the tables
+that earlier ones needed on the way, unless its own documents still come from them.
+
+Null texts, repeated rows and empty tables pass through every stage as its operator defines.
+"""
 
 from __future__ import annotations
 
@@ -7,31 +13,36 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from ingot.llm import mixing, near_duplicates, packing, quality, suffixes
-from ingot.llm.tables import keep, read_table
+from ingot.llm.tables import drop_tables, keep, read_table
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the rules, and lines that a host repeats on many documents."""
+    drop_tables(docs)
     return quality.clean_documents(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
+    drop_tables(docs)
     return near_duplicates.keep_one_of_each(docs)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut long passages that occur in several places out of the texts."""
+    drop_tables(docs)
     return suffixes.cut_repeated_passages(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources have their target weights."""
+    drop_tables(docs)
     return mixing.mix_documents(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of all documents, packed into sequences."""
+    drop_tables(docs)
     return packing.pack_documents(docs.select("doc_id", "text"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
