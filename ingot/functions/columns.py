@@ -11,10 +11,13 @@ def conform(df: DataFrame, target: T.StructType, defaults: dict[str, object] | N
     """Select and cast ``df`` to a target table's columns, in the target's order.
 
     Columns the target has and ``df`` lacks take their default (NULL unless given), as an
-    ``INSERT INTO t (columns) SELECT ...`` fills omitted columns.
+    ``INSERT INTO t (columns) SELECT ...`` fills omitted columns.  Columns the target lacks are refused.
     """
     defaults = defaults or {}
     present = set(df.columns)
+    unknown = present - set(target.names)
+    if unknown:
+        raise ValueError(f"the table has no column {min(unknown)}")
     cols = []
     for field in target.fields:
         if field.name in present:

@@ -50,6 +50,7 @@ def salted_join(
     how: str = "left",
     min_share: float | None = None,
     extra_condition: Column | None = None,
+    scan: DataFrame | None = None,
 ) -> DataFrame:
     """Equi-join ``big`` to ``small`` with the hot keys of ``big`` split into salted pieces.
 
@@ -58,11 +59,14 @@ def salted_join(
     so its pieces come near the average partition size however large it is; its ``small``
     rows are copied once per salt.  The hot-key table (at most about 1 / ``min_share`` rows)
     is broadcast.  ``how`` is ``inner`` or ``left``; ``small`` may hold several rows per key.
+
+    Finding hot keys reads ``big`` once more.  If that has joins of its own, give the table that its
+    keys come from as ``scan``: a column ``big_key`` with about the same shares.
     """
     spark = big.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     min_share = min_share or min(0.5, 2.0 / partitions)
-    hot = hot_keys(big, big_key, min_share)
+    hot = hot_keys(big if scan is None else scan, big_key, min_share)
     if not hot:
         cond = big[big_key] == small[small_key]
         if extra_condition is not None:
@@ -79,7 +83,8 @@ def salted_join(
     row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
     tagged = big.join(F.broadcast(salts), F.col(big_key) == F.col("_hot_key"), "left")
     pieces = F.when(F.col(big_key).isNull(), F.lit(null_salts)).otherwise(F.coalesce(F.col("_salts"), F.lit(1)))
-    big_salted = tagged.withColumn("_salt", F.pmod(row_hash, pieces).cast("int")).drop("_hot_key", "_salts")
+    salt = F.when(pieces > 1, F.pmod(row_hash, pieces)).otherwise(0)
+    big_salted = tagged.withColumn("_salt", salt.cast("int")).drop("_hot_key", "_salts")
     copies = small.join(F.broadcast(salts), F.col(small_key) == F.col("_hot_key"), "left")
     small_salted = copies.withColumn(
         "_salt_s", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1))
@@ -98,15 +103,16 @@ def lookup_join(
     how: str = "left",
     max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
     extra_condition: Column | None = None,
+    scan: DataFrame | None = None,
 ) -> DataFrame:
-    """Join a lookup: broadcast when its size is bounded, else a salted shuffle join."""
+    """Join a lookup: broadcast when its size is bounded, else a salted shuffle join (``scan`` as there)."""
     hinted, small = broadcast_if_bounded(lookup, max_broadcast_bytes)
     if small:
         cond = base[base_key] == hinted[lookup_key]
         if extra_condition is not None:
             cond = cond & extra_condition
         return base.join(hinted, cond, how)
-    return salted_join(base, lookup, base_key, lookup_key, how, extra_condition=extra_condition)
+    return salted_join(base, lookup, base_key, lookup_key, how, extra_condition=extra_condition, scan=scan)
 
 
 def left_join_chain(base: DataFrame, lookups: Sequence[tuple[DataFrame, Column]]) -> DataFrame:

@@ -17,6 +17,7 @@ from ingot.operators.joins import lookup_join
 from ingot.operators.sketches import approx_distinct, approx_quantile, heavy_hitters
 from ingot.plans.gold import Gold
 from ingot.plans.silver import Silver
+from ingot.runtime import materialize
 from ingot.sources.extracts import Extracts
 
 
@@ -41,11 +42,12 @@ def sales_by_category_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue, quantity and lines per product category, subcategory and order year."""
     gold = _gold(spark, source_dir)
     categories = gold.dim_product.select(F.col("product_key").alias("_pk"), "category", "subcategory")
-    fact = lookup_join(gold.fact_sales, categories, "product_key", "_pk")
-    return fact.groupBy("category", "subcategory", F.year("order_date").alias("order_year")).agg(
-        F.sum("sales").cast("bigint").alias("revenue"),
-        F.sum("quantity").cast("bigint").alias("quantity"),
-        F.count(F.lit(1)).alias("lines"),
+    # Lines are added up per product and year first, so no product is hot in the join.
+    per_product = gold.fact_sales.groupBy("product_key", F.year("order_date").alias("order_year")).agg(
+        F.sum("sales").alias("revenue"), F.sum("quantity").alias("quantity"), F.count("*").alias("lines")
+    )
+    return per_product.join(categories, F.col("product_key") == F.col("_pk"), "left").groupBy("category", "subcategory", "order_year").agg(
+        F.sum("revenue").alias("revenue"), F.sum("quantity").alias("quantity"), F.sum("lines").alias("lines")
     )
 
 
@@ -57,7 +59,7 @@ def top_products_by_revenue(spark: SparkSession, source_dir: str, k: int = 10) -
     step sorts all products in one task.
     """
     gold = _gold(spark, source_dir)
-    revenue = (
+    revenue = materialize(
         gold.fact_sales.filter(F.col("product_key").isNotNull())
         .groupBy("product_key")
         .agg(F.sum("sales").cast("bigint").alias("revenue"))
@@ -161,3 +163,17 @@ EXACT_PRODUCT_SHARES_SQL = """
 SELECT sls_prd_key, count(*) / (SELECT count(*) FROM crm_sales_details) AS share
 FROM crm_sales_details GROUP BY 1
 """
+
+
+def sales_by_customer_cohort(spark: SparkSession, source_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """Revenue per year in which customers were created, and order year."""
+    gold = _gold(spark, source_dir, as_of)
+    customers = gold.dim_customers.select(F.col("customer_key").alias("_ck"), "customer_id", F.year("create_date").alias("cohort_year"))
+    # Lines are added up per customer and year first, so no customer is hot in the join.
+    per_customer = gold.fact_sales.groupBy("customer_key", F.year("order_date").alias("order_year")).agg(
+        F.sum("sales").alias("revenue"), F.count("*").alias("lines")
+    )
+    joined = per_customer.join(customers, F.col("customer_key") == F.col("_ck"), "left")
+    return joined.groupBy("cohort_year", "order_year").agg(
+        F.count_distinct("customer_id").alias("customers"), F.sum("lines").alias("lines"), F.sum("revenue").alias("revenue")
+    )

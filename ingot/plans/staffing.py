@@ -15,14 +15,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ingot.functions.codes import STATEWIDE
+from ingot.functions.columns import conform
 from ingot.functions.text import canonicalize, fingerprint, trimmed
 from ingot.operators.cleaning import dedup_exact
 from ingot.operators.graph import connected_components
 from ingot.operators.imputation import mode_by_group
 from ingot.operators.joins import lookup_join
 from ingot.operators.quality import duplicate_surplus, null_profile, reconcile_totals
-from ingot.runtime import job_root
+from ingot.runtime import job_root, materialize
 from ingot.sources.extracts import Extracts
+from ingot.sources.loaders import land_table
 from ingot.sources.store import TableStore
 
 TABLE = "hospital_staffing"
@@ -357,3 +359,31 @@ def predict_type_of_control(df: DataFrame) -> DataFrame:
 def impute_type_of_control_similar(spark: SparkSession, source_dir: str) -> DataFrame:
     """Type of control predicted from similar facilities for facilities that never report one."""
     return predict_type_of_control(_staffing(spark, source_dir))
+
+
+def merge_delivery(report: DataFrame, delivery: DataFrame) -> DataFrame:
+    """The cleaned report with a cleaned delivery taken in, missing types of control completed.
+
+    A facility's year that the delivery restates is replaced.  Columns that the delivery lacks become
+    NULL.  A missing type of control is the one that the facility reports most; for a facility that
+    reports none, ``similar_control`` holds that of similar facilities.
+    """
+    restated = delivery.select("facility_number", "year").distinct()
+    rows = report.join(restated, ["facility_number", "year"], "left_anti").select(*report.columns)
+    rows = materialize(rows.unionByName(conform(delivery, report.schema)))
+    facilities = rows.where("facility_number IS NOT NULL")
+    reported = mode_by_group(facilities, ["facility_number"], "type_of_control", "reported")
+    similar = predict_type_of_control(rows).select("facility_number", F.col("predicted_type_of_control").alias("similar"))
+    known = reported.join(similar, "facility_number", "full").withColumnRenamed("facility_number", "_facility")
+    joined = lookup_join(rows, known, "facility_number", "_facility")
+    control = F.coalesce("type_of_control", "reported")
+    filled = {"type_of_control": control, "similar_control": F.when(control.isNull(), F.col("similar"))}
+    return joined.withColumns(filled).select(*report.columns, "similar_control")
+
+
+def merge_staffing_delivery(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Write and return the staffing report with the next delivery taken in; both extracts stay as they are."""
+    extracts = Extracts(spark, source_dir)
+    delivery = conform(extracts["staffing_delivery"], extracts[TABLE].schema)
+    merged = merge_delivery(clean_staffing_rows(extracts[TABLE]), clean_staffing_rows(delivery))
+    return land_table(merged, TableStore(spark, root or job_root(spark, source_dir, "staffing")), "merged", TABLE)

@@ -12,6 +12,7 @@ _TYPES = {
     "int": T.IntegerType(),
     "bigint": T.LongType(),
     "double": T.DoubleType(),
+    "boolean": T.BooleanType(),
     "date": T.DateType(),
     "timestamp_ntz": T.TimestampNTZType(),
 }
@@ -121,4 +122,17 @@ HEALTHCARE = {
     "medical_services": MEDICAL_SERVICES,
 }
 
-ALL_EXTRACTS = {**BRONZE, **HEALTHCARE}
+# Later deliveries: changes of sales lines, and the next staffing report.
+DELIVERIES = {
+    "crm_sales_feed": ddl(
+        "change_id bigint, arrived_at timestamp_ntz, cancelled boolean, sls_order_num string, sls_line_num int, "
+        "sls_prd_key string, sls_cust_id bigint, sls_order_dt int, sls_ship_dt int, sls_due_dt int, "
+        "sls_sales int, sls_quantity int, sls_price int"
+    ),
+    "staffing_delivery": ddl(
+        "facility_number bigint, facility_name string, county_name string, year int, hours_type string, "
+        "productive_hours bigint, type_of_control string"
+    ),
+}
+
+ALL_EXTRACTS = {**BRONZE, **HEALTHCARE, **DELIVERIES}

@@ -27,8 +27,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ingot.functions.columns import conform
-
 # One row per table attempted in a release.  Rows with status 'ok' publish their version;
 # the others record a failed load (the table keeps its previous version).  The records of a
 # layer are also its load audit, and carry the run's load time and as_of for restarts.
@@ -173,17 +171,6 @@ class TableStore:
         """Write a new version and make it current."""
         return self.release(layer, {name: self.write_data(df, layer, name)}, run_id)[name]
 
-    def append(self, df: DataFrame, layer: str, name: str, run_id: str, defaults: dict[str, object] | None = None) -> Commit:
-        """Make the current rows and those of ``df``, matched to its columns by name, the next version.
-
-        Columns that ``df`` lacks take their default, else NULL; columns that the table lacks are refused.
-        """
-        stored = self.read(layer, name)
-        unknown = [c for c in df.columns if c not in stored.columns]
-        if unknown:
-            raise OtherColumns(f"{layer}.{name} has no column {unknown[0]}")
-        return self.write(stored.unionByName(conform(df, stored.schema, defaults)), layer, name, run_id)
-
     def release(
         self,
         layer: str,

@@ -52,7 +52,7 @@ class KeyTable:
 def add_missing_keys(lines: DataFrame, products: KeyTable, customers: KeyTable) -> DataFrame:
     """Fill in the keys that fact lines lack, where the product or customer has one by now."""
     with_product = lookup_join(lines, products.read("known_product", "new_product_key"), "product_number", "known_product")
-    with_both = lookup_join(with_product, customers.read("known_customer", "new_customer_key"), "customer_id", "known_customer")
+    with_both = lookup_join(with_product, customers.read("known_customer", "new_customer_key"), "customer_id", "known_customer", scan=lines)
     keys = {key: F.coalesce(key, f"new_{key}") for key in ("product_key", "customer_key")}
     return with_both.withColumns(keys).select(*lines.columns)
 

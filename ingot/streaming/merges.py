@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from ingot.functions.codes import PRODUCT_LINE
 from ingot.functions.text import decode, key_prefix_id, key_suffix
 from ingot.operators.cleaning import keep_latest
-from ingot.plans.silver import clean_customers, timestamp_literal
+from ingot.plans.silver import clean_customers, sales_columns, timestamp_literal
 from ingot.runtime import job_root
 from ingot.sources.partitions import PartitionedTable
-from ingot.sources.schemas import BRONZE
+from ingot.sources.schemas import BRONZE, DELIVERIES
 from ingot.streaming.sources import read_extract_stream, run_available
 
 CUSTOMERS = "crm_cust_info"
@@ -208,3 +208,41 @@ def merge_product_versions(
 
     run_available(stream.writeStream.foreachBatch(merge), f"{base}/silver/{STORED_PRODUCTS}-checkpoint")
     return silver_product_columns(table.read().where("NOT moved"))
+
+
+FEED = "crm_sales_feed"
+LINE = ["sls_order_num", "sls_line_num"]
+
+
+def apply_sales_feed(
+    spark: SparkSession,
+    source_dir: str,
+    root: str | None = None,
+    fmt: str = "parquet",
+    file_glob: str | None = None,
+    max_files_per_trigger: int | None = None,
+    buckets: int = 16,
+) -> DataFrame:
+    """Keep order lines current from a feed of new, corrected and cancelled versions, in any order.
+
+    The newest version of each line is stored as it came, cancelled ones included, so an older version
+    that arrives later never brings a cancelled line back.  The result holds the valid lines, cleaned.
+    """
+    base = root or job_root(spark, source_dir, "merges")
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in DELIVERIES[FEED].fields)
+    table = PartitionedTable(spark, f"{base}/silver/{FEED}", f"{columns}, buckets int, bucket int", ["buckets", "bucket"])
+    buckets = _buckets_of(table, buckets)
+    stream = read_extract_stream(spark, source_dir, file_glob or f"{FEED}*.{fmt}", DELIVERIES[FEED], fmt, max_files_per_trigger)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        if table.resume(f"batch-{batch_id}"):
+            return
+        bucket = F.pmod(F.xxhash64(*LINE), F.lit(buckets)).cast("int")
+        placed = batch.withColumns({"buckets": F.lit(buckets), "bucket": bucket})
+        touched = [row.bucket for row in placed.select("bucket").distinct().collect()]
+        if touched:
+            both = table.read().where(F.col("bucket").isin(touched)).unionByName(placed)
+            table.replace(keep_latest(both, LINE, [F.col("change_id").desc()]), f"batch-{batch_id}")
+
+    run_available(stream.writeStream.foreachBatch(merge), f"{base}/silver/{FEED}-checkpoint")
+    return table.read().where("NOT cancelled").select(*LINE, "change_id", *sales_columns())

@@ -137,16 +137,6 @@ def test_rows_with_other_columns_are_refused(spark, scratch):
     assert TableStore(spark, scratch).current("bronze", "erp_px_cat_g1v2").run_id == "one"
 
 
-def test_append_matches_columns_by_name_and_fills_the_others(spark, scratch):
-    store = TableStore(spark, scratch)
-    store.write(spark.createDataFrame([(1, "a", 5)], "x int, y string, z long"), "t", "t", "one")
-    store.append(spark.createDataFrame([("b", 2)], "y string, x long"), "t", "t", "two", {"z": 7})
-    store.append(spark.createDataFrame([(3,)], "x int"), "t", "t", "three")
-    assert sorted(map(tuple, store.read("t", "t").collect())) == [(1, "a", 5), (2, "b", 7), (3, None, None)]
-    with pytest.raises(OtherColumns):
-        store.append(spark.createDataFrame([(3,)], "w int"), "t", "t", "four")
-
-
 def test_data_dictionary_follows_changed_extracts(spark, data_root, scratch):
     rows = {}
     for folder in ("sf0.001", "odd"):
