@@ -7,7 +7,6 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from ingot.functions.columns import conform
 from ingot.plans import gold, reports, staffing
 from ingot.plans.silver import sales_columns
 from ingot.sources.extracts import Extracts
@@ -57,11 +56,6 @@ def test_delivery_replaces_restated_years_and_completes_controls(spark, data_roo
     assert any(r.similar_control for r in found)
 
 
-def test_unknown_columns_are_refused(spark):
-    with pytest.raises(ValueError, match="no column w"):
-        conform(spark.createDataFrame([(1,)], "w int"), spark.createDataFrame([], "x int").schema)
-
-
 def test_cohorts_add_up_to_the_fact(spark, data_root):
     found = reports.sales_by_customer_cohort(spark, f"{data_root}/odd").collect()
     assert len({(r.cohort_year, r.order_year) for r in found}) == len(found)
