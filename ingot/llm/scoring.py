@@ -23,7 +23,7 @@ from ingot.llm.arrow import slices, text_bytes, word_hashes, word_spans
 from ingot.llm.language import remainder
 from ingot.llm.tables import keep, read_table
 
-DEPTH = 7  # with the byte itself, a context fills a long
+DEPTH = 5  # 7 at most: with the byte itself, a context is kept in a long
 END = 10  # line feed: never part of a word
 # Divergence (in nats, over all occurrences) that keeps a context.
 MIN_DIVERGENCE = 20.0
@@ -31,7 +31,8 @@ MIN_DIVERGENCE = 20.0
 SMOOTHING = 4.0
 # Share of the word frequencies in the score of a token.
 WORD_SHARE = 0.5
-SLICE_BYTES = 4 << 20
+# Text that a task turns into keys at once, which takes about a hundred times its size.
+SLICE_BYTES = 1 << 19
 # Frequent words and byte strings are sent to all tasks; the others are looked up by a join.
 COMMON_WORDS = 100_000
 COMMON_KEYS = 1_000_000
@@ -40,32 +41,32 @@ HELD_KEYS = 500_000
 END_WORD = -1
 
 
-def normal_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def normal_bytes(
+    data: np.ndarray, starts: np.ndarray, ends: np.ndarray, first: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Normalised texts one after another, each with an END before and after it.
 
-    Returns the bytes, the place of each text's first END (and the length), the place and hash of each
-    word, and the offsets of the texts' words.
+    Takes the words of all texts as ``word_spans`` gives them.  Returns the bytes, the place of each
+    text's first END (and the length), and the place of each word.
     """
-    data, offsets = text_bytes(texts, lower=True)
-    starts, ends, first = word_spans(data, offsets)
-    n_texts = len(offsets) - 1
+    n_texts = len(first) - 1
     sizes = ends - starts + 1
     before = np.concatenate([[0], np.cumsum(sizes)])
     # A text has one END, its words with a byte after each, and, without words, one END more.
     empty = np.diff(first) == 0
     shift = np.arange(1, n_texts + 1) + np.concatenate([[0], np.cumsum(empty)])[:-1]
-    text = np.repeat(np.arange(n_texts), np.diff(first))
-    at = before[:-1] + shift[text]
+    at = before[:-1] + np.repeat(shift, np.diff(first))
     out = np.full(before[-1] + n_texts + empty.sum(), 32, np.uint8)
-    take = np.arange(before[-1]) + np.repeat(starts - before[:-1], sizes)
-    put = np.arange(before[-1]) + np.repeat(at - before[:-1], sizes)
-    out[put] = np.append(data, np.uint8(32))[take]
-    out[at + sizes - 1] = 32
+    inside = np.zeros(len(data) + 1, np.int8)
+    inside[starts] += 1
+    inside[ends] -= 1
+    put = np.ones(len(out), bool)
     begin = before[first[:-1]] + shift - 1
     limits = np.append(begin, len(out))
-    out[begin] = END
-    out[limits[1:] - 1] = END
-    return out, limits, at, word_hashes(data, starts, ends).view(np.int64), first
+    put[begin], put[limits[1:] - 1], put[at + sizes - 1] = False, False, False
+    out[put] = data[np.cumsum(inside[:-1], dtype=np.int8).astype(bool)]
+    out[begin], out[limits[1:] - 1] = END, END
+    return out, limits, at
 
 
 def context_keys(data: np.ndarray) -> np.ndarray:
@@ -85,15 +86,22 @@ def count_contexts(texts: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         for part in slices(batches, "text", SLICE_BYTES):
-            data, limits, *_ = normal_bytes(part.column("text"))
+            data, offsets = text_bytes(part.column("text"), lower=True)
+            data, limits, _ = normal_bytes(data, *word_spans(data, offsets))
             inside = np.ones(len(data), bool)
             inside[limits[:-1]] = False
-            found, n = np.unique(context_keys(data)[inside], return_counts=True)
-            keys, place = np.unique(np.concatenate([keys, found]), return_inverse=True)
-            counts = np.bincount(place, np.concatenate([counts, n]), len(keys)).astype(np.int64)
-            if len(keys) > HELD_KEYS:
-                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], names=["key", "n"])
-                keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+            # A long text is counted piece by piece, each with the bytes before it.
+            for begin in range(0, len(data), SLICE_BYTES):
+                piece = slice(begin, begin + SLICE_BYTES)
+                back = min(begin, DEPTH)
+                found, n = np.unique(
+                    context_keys(data[begin - back : piece.stop])[back:][inside[piece]], return_counts=True
+                )
+                keys, place = np.unique(np.concatenate([keys, found]), return_inverse=True)
+                counts = np.bincount(place, np.concatenate([counts, n]), len(keys)).astype(np.int64)
+                if len(keys) > HELD_KEYS:
+                    yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], names=["key", "n"])
+                    keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], names=["key", "n"])
 
     return texts.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
@@ -103,7 +111,7 @@ def count_words(texts: DataFrame) -> DataFrame:
     """(word, n) over all texts: word hashes, and END_WORD once for each text."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text", 4 * SLICE_BYTES):
+        for part in slices(batches, "text", SLICE_BYTES):
             data, offsets = text_bytes(part.column("text"), lower=True)
             starts, ends, _ = word_spans(data, offsets)
             words, n = np.unique(word_hashes(data, starts, ends).view(np.int64), return_counts=True)
@@ -218,7 +226,10 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common_key, common_chance, common_word, common_base = shared.value
         for part in slices(batches, "text", SLICE_BYTES):
-            data, limits, at, word, first = normal_bytes(part.column("text"))
+            data, offsets = text_bytes(part.column("text"), lower=True)
+            starts, ends, first = word_spans(data, offsets)
+            word = word_hashes(data, starts, ends).view(np.int64)
+            data, limits, at = normal_bytes(data, starts, ends, first)
             keys = context_keys(data).view(np.int64)
             different, back = np.unique(keys, return_inverse=True)
             place, found = _find(common_key, different)
