@@ -31,7 +31,7 @@ MIN_DIVERGENCE = 20.0
 SMOOTHING = 4.0
 # Share of the word frequencies in the score of a token.
 WORD_SHARE = 0.5
-# Text that a task turns into keys at once, which takes about a hundred times its size.
+# Text that a task turns into keys at once; the arrays on the way take many times its size.
 SLICE_BYTES = 1 << 19
 # Frequent words and byte strings are sent to all tasks; the others are looked up by a join.
 COMMON_WORDS = 100_000
