@@ -171,15 +171,80 @@ def test_scores_sum_token_frequencies_and_prefer_known_text(docs, texts):
 
 
 def test_scores_do_not_depend_on_what_is_sent_to_tasks(docs, monkeypatch):
+    monkeypatch.setattr(scoring, "MIN_DIVERGENCE", 4.0)
     table = docs.select("doc_id", "text").where("doc_id < 30")
     whole = _by_id(scoring.score_documents(table, table))
-    monkeypatch.setattr(scoring, "COMMON_KEYS", 50)
-    monkeypatch.setattr(scoring, "COMMON_WORDS", 20)
+    monkeypatch.setattr(scoring, "COMMON_ENTRIES", 10)
     for i, r in _by_id(scoring.score_documents(table, table)).items():
         assert (r.n_tokens, r.n_known) == (whole[i].n_tokens, whole[i].n_known)
         assert (r.base_score, r.score) == pytest.approx((whole[i].base_score, whole[i].score))
 
 
+def _tree_scores(texts: list[str], training: list[str], frequent: int, least: float) -> list[float]:
+    """Scores by a suffix tree kept in dictionaries; only words above ``frequent`` occurrences are symbols."""
+    words = lambda text: [None, *WORD.findall(text), None]
+    count = Counter(w for text in training for w in words(text)[1:])
+    space = sum(count.values()) + len(count) + 1
+    symbol = lambda w: w if w is None or count[w] > frequent else "rare word"
+    plain = Counter({"rare word": 1})
+    for w, n in count.items():
+        plain[symbol(w)] += n + 1
+    seen, after = Counter(), Counter()
+    for text in training:
+        own = [symbol(w) for w in words(text)]
+        for i in range(1, len(own)):
+            for begin in range(max(0, i - 2), i):
+                seen[tuple(own[begin : i + 1])] += 1
+                after[tuple(own[begin:i])] += 1
+    tree, held = {}, Counter()
+
+    def chance(context, w):
+        if not context:
+            return plain[w] / space
+        return tree.get((*context, w), 0) + (1 - held[context]) * chance(context[1:], w)
+
+    for length in (2, 3):
+        new = {}
+        for key, n in seen.items():
+            total = after[key[:-1]]
+            if len(key) == length and n * np.log(space) >= least and (length == 2 or key[:-1] in tree):
+                if n * np.log(n / total / chance(key[1:-1], key[-1])) >= least:
+                    new[key] = (n - 0.5) / total
+        tree |= new
+        for key, share in new.items():
+            held[key[:-1]] += share
+    assert {len(key) for key in tree} == {2, 3}
+    scores = []
+    for text in texts:
+        own, score = words(text), 0.0
+        for i in range(1, len(own)):
+            w = symbol(own[i])
+            context = tuple(symbol(v) for v in own[max(0, i - 2) : i])
+            score += np.log10(chance(context, w) / chance((), w) * (count[own[i]] + 1) / space)
+        scores.append(score)
+    return scores
+
+
+@pytest.mark.parametrize("common", [1 << 20, 5])
+def test_scores_equal_a_suffix_tree_in_dictionaries(spark, monkeypatch, common):
+    draw = random.Random(8)
+    vocabulary = [f"w{i}" for i in range(25)]
+    phrases = [draw.choices(vocabulary, k=4) for _ in range(12)]
+    made = [" ".join(w for _ in range(draw.randint(0, 12)) for w in draw.choice(phrases)) for _ in range(120)]
+    made += ["new words only", "w1 once w2 w3", ""]
+    least = 6.0
+    monkeypatch.setattr(scoring, "MIN_DIVERGENCE", least)
+    monkeypatch.setattr(scoring, "COMMON_ENTRIES", common)
+    monkeypatch.setattr(scoring, "FREQUENT_WORDS", 18)
+    training = made[:90]
+    table = spark.createDataFrame(list(enumerate(made)), "doc_id long, text string")
+    learned = table.where("doc_id < 90")
+    frequent = scoring.split_frequent(scoring.count_words(learned).where("word != -1"), 18)[0].agg({"n": "min"}).first()[0]
+    got = _by_id(scoring.score_documents(table, learned))
+    want = _tree_scores(made, training, frequent - 1, least)
+    assert [got[i].score for i in range(len(made))] == pytest.approx(want)
+
+
 def test_mix_comes_near_its_targets(spark):
     draw = random.Random(4)
     rows = [(i, draw.choice(["a", "b", "c", None]), draw.choice([0, 5, 20, 90])) for i in range(900)]
