@@ -81,16 +81,11 @@ class SpanHash:
         return mix((self._sums[ends] - self._sums[starts]) * self._back[starts])
 
 
-_power_tables: dict[int, np.ndarray] = {}
-
-
 def _powers(base: int, n: int) -> np.ndarray:
-    table = _power_tables.get(base)
-    if table is None or len(table) < n:
-        steps = np.full(max(n, SLICE_BYTES * 2), base, np.uint64)
-        steps[0] = 1
-        table = _power_tables[base] = np.cumprod(steps)
-    return table[:n]
+    """The first ``n`` powers; made anew for each use, as tables of every base would fill a worker's memory."""
+    steps = np.full(n, base, np.uint64)
+    steps[:1] = 1
+    return np.cumprod(steps, out=steps)
 
 
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed: int = 1) -> np.ndarray:

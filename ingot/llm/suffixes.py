@@ -5,7 +5,8 @@ group is sorted in two stages: only suffixes smaller than the suffix after them
 directly; one scan over the buckets of first bytes then puts all others in place.  Neighbours in
 that order with a common prefix of WINDOW_BYTES are repeated strings.
 
-An anchor with very many variants would overload one group.  Its windows are counted by hash.
+An anchor with very many variants would overload one group.  Its windows are counted by hash, in blocks
+as far as they are equal.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ WINDOW_BYTES = 200
 BYTES = Scale(window=WINDOW_BYTES, anchor=40, words=False)
 # Variants of one anchor that are sorted together, and bytes of a group of anchors.
 MAX_VARIANTS = 64
-GROUP_BYTES = 1 << 20
+GROUP_BYTES = 1 << 18
 
 
 def sort_suffixes(text: bytes, depth: int) -> np.ndarray:
@@ -129,25 +130,95 @@ def sorted_repeats(stretches: DataFrame, window: int = WINDOW_BYTES) -> DataFram
     )
 
 
-def counted_repeats(stretches: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
-    """The same for anchors with very many variants, by counting windows instead of gathering them."""
+def list_blocks(stretches: DataFrame, scale: Scale = BYTES) -> DataFrame:
+    """Blocks of neighbouring windows of every stretch: (key, variant, core, whole, from, to).
+
+    Windows are counted from the anchor, so equal windows lie in blocks of equal bounds.  ``whole`` hashes
+    all bytes of a block, ``core`` those that each of its windows has: blocks with different cores share none.
+    """
+    width = scale.window - scale.anchor + 1
+    size = math.isqrt(width - 1) + 1
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "stretch"):
+            data, limits = text_bytes(part.column("stretch"))
+            places = np.arange(len(data) - scale.anchor + 1)
+            stretch = np.searchsorted(limits, places, side="right") - 1
+            is_anchor = SpanHash(data, 1).of(places, places + scale.anchor).view(np.int64) == part.column("key").to_numpy()[stretch]
+            _, first = np.unique(stretch[is_anchor], return_index=True)
+            anchor = places[is_anchor][first] - limits[:-1]
+            least = anchor - (np.diff(limits) - scale.window)  # bytes before the anchor in the last window
+            blocks = anchor // size - least // size + 1
+            owner = np.repeat(np.arange(len(anchor)), blocks)
+            low = (np.arange(len(owner)) - np.repeat(np.cumsum(blocks) - blocks, blocks) + (least // size)[owner]) * size
+            high = np.minimum(low + size, width) - 1
+            at, base = anchor[owner], limits[owner]
+            start, end = at - np.minimum(high, at), at - np.maximum(low, least[owner])
+            hashes = SpanHash(data, 3)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    part.column("key").take(pa.array(owner)),
+                    part.column("variant").take(pa.array(owner)),
+                    pa.array(hashes.of(base + at - low, base + at - high + scale.window).view(np.int64)),
+                    pa.array(hashes.of(base + start, base + end + scale.window).view(np.int64)),
+                    pa.array(start.astype(np.int32)),
+                    pa.array(end.astype(np.int32)),
+                ],
+                names=["key", "variant", "core", "whole", "from", "to"],
+            )
+
+    return stretches.select("key", "variant", "stretch").mapInArrow(
+        cut, "key long, variant long, core long, whole long, from int, to int"
+    )
+
+
+def counted_repeats(stretches: DataFrame, scale: Scale = BYTES) -> DataFrame:
+    """Runs of repeated windows of anchors with very many variants: (key, variant, from, to).
+
+    Hashes are counted instead of gathering the variants.  Equal blocks of windows are settled as a
+    whole; single windows are listed only where different blocks have a core in common.
+    """
+    blocks = keep(list_blocks(stretches, scale))
+    wholes = keep(
+        blocks.groupBy("key", "core", "whole").agg(
+            F.count("*").alias("n"), F.min(F.struct("variant", "from", "to")).alias("source")
+        )
+    )
+    copied = blocks.join(wholes.where("n > 1").select("key", "core", "whole"), ["key", "core", "whole"])
+    shared = wholes.groupBy("key", "core").count().where("count > 1").select("key", "core")
+    places = (
+        wholes.join(shared, ["key", "core"])
+        .groupBy("key", "source.variant")
+        .agg(F.collect_list(F.struct("source.from", "source.to", "n")).alias("places"))
+    )
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "stretch"):
             data, limits = text_bytes(part.column("stretch"))
-            count = np.diff(limits) - window + 1
-            owner = pa.array(np.repeat(np.arange(len(count)), count))
-            at = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-            start = np.repeat(limits[:-1], count) + at
-            hashes = SpanHash(data, 3).of(start, start + window).view(np.int64)
-            columns = [part.column("key").take(owner), part.column("variant").take(owner)]
+            lists = part.column("places")
+            own, stretch = lists.flatten(), lists.value_parent_indices().to_numpy()
+            first = own.field("from").to_numpy()
+            count = own.field("to").to_numpy() - first + 1
+            place = np.repeat(np.arange(len(count)), count)
+            at = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + first[place]
+            start = limits[stretch[place]] + at
+            owner = pa.array(stretch[place])
             yield pa.RecordBatch.from_arrays(
-                [*columns, pa.array(at.astype(np.int32)), pa.array(hashes)], names=["key", "variant", "at", "window"]
+                [
+                    part.column("key").take(owner),
+                    part.column("variant").take(owner),
+                    pa.array(at.astype(np.int32)),
+                    pa.array(SpanHash(data, 3).of(start, start + scale.window).view(np.int64)),
+                    own.field("n").take(pa.array(place)),
+                ],
+                names=["key", "variant", "at", "window", "n"],
             )
 
-    windows = keep(stretches.mapInArrow(hashed, "key long, variant long, at int, window long"))
-    twice = windows.groupBy("key", "window").count().where("count > 1").drop("count")
-    return windows.join(twice, ["key", "window"]).select("key", "variant", "at")
+    listed = stretches.select("key", "variant", "stretch").join(places, ["key", "variant"])
+    windows = keep(listed.mapInArrow(hashed, "key long, variant long, at int, window long, n long"))
+    twice = windows.groupBy("key", "window").agg(F.sum("n").alias("total")).where("total > 1").drop("total")
+    found = windows.where("n = 1").join(twice, ["key", "window"]).select("key", "variant", "at")
+    return copied.select("key", "variant", "from", "to").unionByName(join_runs(found))
 
 
 def cut_repeated_bytes(docs: DataFrame, unique: str | None = None, scale: Scale = BYTES) -> DataFrame:
@@ -160,10 +231,8 @@ def cut_repeated_bytes(docs: DataFrame, unique: str | None = None, scale: Scale
     )
     several = variants.where("variants > 1")
     cut = keep(cut_stretches(rows, several, scale.window).join(several.select("key", "variant", "variants"), ["key", "variant"]))
-    found = sorted_repeats(cut.where(F.col("variants") <= MAX_VARIANTS), scale.window).unionByName(
-        counted_repeats(cut.where(F.col("variants") > MAX_VARIANTS), scale.window)
-    )
-    runs = copies.unionByName(join_runs(found))
+    found = join_runs(sorted_repeats(cut.where(F.col("variants") <= MAX_VARIANTS), scale.window))
+    runs = copies.unionByName(found).unionByName(counted_repeats(cut.where(F.col("variants") > MAX_VARIANTS), scale))
     spans = stretches.join(runs, ["key", "variant"]).select(
         "row_id",
         (F.col("first") + F.col("from")).alias("start"),

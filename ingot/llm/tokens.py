@@ -27,7 +27,7 @@ from ingot.llm.tables import read_table
 SAFE_BOUNDARY = re.compile(r"(?<=\S) (?=\S)")
 MARKS = (",", ".")
 # Distinct pieces remembered by a worker before it starts anew, and characters per library call.
-REMEMBERED_PIECES = 2_000_000
+REMEMBERED_PIECES = 500_000
 CALL_CHARS = 1 << 20
 
 

@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -105,6 +106,28 @@ def test_repeated_byte_strings_go_everywhere(docs, texts, monkeypatch, most):
         assert got[i].n_spans == sum(at - 1 not in gone for at in gone)
 
 
+def test_a_passage_in_many_surroundings_lists_few_windows(spark, monkeypatch):
+    draw = random.Random(3)
+    make = lambda n: "".join(draw.choices("abcdefgh ", k=n))
+    passage = make(350)
+    # Made-up texts: one passage, each time between other words, and copies of it with one letter changed.
+    texts = [make(300) + passage + make(300) for _ in range(150)]
+    texts += [passage[:at] + "#" + passage[at + 1 :] for at in range(100, 250)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    stored = []
+    keep = suffixes.keep
+    monkeypatch.setattr(suffixes, "keep", lambda df: stored.append(keep(df)) or stored[-1])
+    got = _by_id(suffixes.remove_repeated_bytes(docs))
+    count = Counter(t[at : at + 200] for t in texts for at in range(len(t) - 199))
+    for i, text in enumerate(texts):
+        gone = {x for at in range(len(text) - 199) if count[text[at : at + 200]] > 1 for x in range(at, at + 200)}
+        assert got[i].kept.decode() == "".join(c for at, c in enumerate(text) if at not in gone)
+    cut = next(df for df in stored if "stretch" in df.columns).where(F.col("variants") > suffixes.MAX_VARIANTS)
+    windows = cut.agg(F.sum(F.length("stretch") - 199)).first()[0]
+    listed = next(df for df in stored if "window" in df.columns).count()
+    assert windows > 10_000 and listed < 0.5 * windows
+
+
 def test_suffixes_are_sorted():
     draw = random.Random(1)
     for _ in range(100):
