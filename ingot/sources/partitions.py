@@ -11,6 +11,21 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
+# Partitions that a task writes side by side.  With more of them it sorts its rows first, all in memory.
+OPEN_PARTITIONS = 64
+
+
+def write_partitions(rows: DataFrame, path: str, by: list[str], **options: str) -> None:
+    """Overwrite ``path`` with rows partitioned by the columns ``by``, without sorting each task's rows."""
+    conf, setting = rows.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
+    before = conf.get(setting)
+    conf.set(setting, str(OPEN_PARTITIONS))
+    try:
+        rows.write.mode("overwrite").options(**options).partitionBy(*by).parquet(path)
+    finally:
+        conf.set(setting, before)
+
+
 class PartitionedTable:
     """A parquet table at ``path``, partitioned by the columns ``by``."""
 
@@ -51,7 +66,7 @@ class PartitionedTable:
 
     def _exchange(self, aside: str) -> None:
         rows = self.spark.read.schema(self.schema).parquet(aside)
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*self.by).parquet(self.path)
+        write_partitions(rows, self.path, self.by, partitionOverwriteMode="dynamic")
 
     def _files(self, path: str, action: str) -> bool:
         target = self.spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -15,7 +15,7 @@ from ingot.operators.joins import lookup_join
 from ingot.operators.keys import dense_sequence
 from ingot.plans.silver import clean_sales
 from ingot.runtime import job_root
-from ingot.sources.partitions import PartitionedTable
+from ingot.sources.partitions import PartitionedTable, write_partitions
 from ingot.sources.schemas import BRONZE
 from ingot.streaming.sources import read_extract_stream, run_available
 
@@ -116,7 +116,7 @@ def merge_fact_sales(
     def take_lines(batch: DataFrame, batch_id: int) -> None:
         keyed = add_missing_keys(fact_lines(batch), products, customers).withColumn("late", lacks_key())
         # The batch has this folder to itself, so a repeated batch replaces all it wrote before.
-        keyed.write.mode("overwrite").partitionBy("late").parquet(f"{fact.path}/batch={batch_id}")
+        write_partitions(keyed, f"{fact.path}/batch={batch_id}", ["late"])
 
     takers = {
         "crm_cust_info": lambda batch, batch_id: customers.assign(batch.select("cst_id"), batch_id),

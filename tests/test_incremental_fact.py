@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from ingot.plans.silver import silver_sales
 from ingot.sources.extracts import Extracts
@@ -70,3 +71,18 @@ def test_a_stop_within_a_run_loses_and_doubles_nothing(spark, source, scratch, m
                 facts.merge_fact_sales(spark, source, f"{scratch}/{step}")
         fact = facts.merge_fact_sales(spark, source, f"{scratch}/{step}")
         assert _with_values_for_keys(spark, f"{scratch}/{step}", fact.collect())[0] == _expected(spark, source)
+
+
+def test_lines_are_not_sorted_to_set_late_ones_apart(spark, source, scratch, monkeypatch):
+    setting, parquet, found = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.parquet, []
+
+    def record(writer, path, *args, **options):
+        found.append((path, int(writer._spark.conf.get(setting))))
+        return parquet(writer, path, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    before = spark.conf.get(setting)
+    facts.merge_fact_sales(spark, source, scratch)
+    open_files = [n for path, n in found if path.startswith(f"{scratch}/fact_sales/")]
+    assert open_files and min(open_files) > 1  # Spark sorts a task's rows if it may open only one file
+    assert spark.conf.get(setting) == before
