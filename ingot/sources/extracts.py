@@ -7,6 +7,7 @@ declared schema, so nothing is inferred and a file that does not match fails the
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ingot.sources.schemas import ALL_EXTRACTS
@@ -42,20 +43,28 @@ def read_extract(
     raise ValueError(f"unsupported extract format: {fmt}")
 
 
+def breaks_inside_text(spark: SparkSession, path: str) -> bool:
+    """Whether a record of a CSV file may go on over a line break: some line leaves a quotation open."""
+    lines = spark.read.option("lineSep", "\n").text(path)
+    marks = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    # A carriage return that does not end its line stands inside a text, too.
+    return bool(lines.agg(F.bool_or((marks % 2 == 1) | F.col("value").rlike(r"\r(?!$)|\r\r"))).first()[0])
+
+
 def read_csv(
     spark: SparkSession, path: str, schema: T.StructType, header: bool = True, multiline: bool = False
 ) -> DataFrame:
     """Strict CSV read: fixed schema, no trimming, quotes doubled inside quoted fields, malformed rows fail.
 
-    Set ``multiline`` if quoted text may hold line breaks.  Such a file cannot be split, so one task
-    reads it whole; let large extracts come as folders of several files.
+    Set ``multiline`` if quoted text may hold line breaks.  Only where some text does, one task reads a file
+    whole; let such extracts come as folders of several files.  All others are split among tasks.
     """
     return (
         spark.read.schema(schema)
         .option("header", header)
         .option("mode", "FAILFAST")
         .option("escape", '"')
-        .option("multiLine", multiline)
+        .option("multiLine", multiline and breaks_inside_text(spark, path))
         .option("nullValue", NO_VALUE)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)

@@ -90,3 +90,18 @@ def test_csv_quotes_and_commas(spark, scratch):
         file.write('id,cat,subcat,maintenance\nA,"He said ""hi"", ok",b,Yes\n')
     rows = read_csv(spark, f"{scratch}/x.csv", ALL_EXTRACTS["erp_px_cat_g1v2"]).collect()
     assert [tuple(r) for r in rows] == [("A", 'He said "hi", ok', "b", "Yes")]
+
+
+def test_only_csv_with_breaks_inside_text_is_read_whole(spark, scratch):
+    schema = ALL_EXTRACTS["erp_loc_a101"]
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        for name, text, tasks in (("plain", 'a, ""b""', 2), ("broken", "two\nlines", 1), ("returned", "two\rlines", 1)):
+            with open(f"{scratch}/{name}.csv", "w", newline="") as file:
+                file.write("cid,cntry\r\n" + "".join(f'{i},"{text}"\r\n' for i in range(2000)))
+            rows = read_csv(spark, f"{scratch}/{name}.csv", schema, multiline=True)
+            assert min(rows.rdd.getNumPartitions(), 2) == tasks
+            assert {tuple(r) for r in rows.collect()} == {(str(i), text.replace('""', '"')) for i in range(2000)}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
