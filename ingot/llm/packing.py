@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ingot.llm.arrow import slices
 from ingot.llm.tables import keep, read_table
-from ingot.llm.tokens import piece_encoder
+from ingot.llm.tokens import SLICE_BYTES, piece_encoder
 
 SEQUENCE_TOKENS = 2048
 END_ID = 1
@@ -58,7 +58,7 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = piece_encoder(tokenizer_file)
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", SLICE_BYTES):
             rows, starts, lengths, ids, totals = [], [], [], [], []
             for row, own in enumerate(encoder.encode([text or "" for text in part.column("text").to_pylist()])):
                 own += end

@@ -1,16 +1,17 @@
 """Token counts and token ids of whole texts with public tokenizer files.
 
-Byte-level BPE never merges across a single space between two other characters, so a text may
-be cut before such a space without changing its tokens.  Both functions here cut texts there
-and encode every distinct piece once per worker, in batches of a bounded number of bytes; long
-texts therefore need no more memory than their own pieces.  Files of other kinds are encoded
-text by text.
+Byte-level BPE never merges across certain places of a text, such as a single space between two
+other characters, so a text may be cut there without changing its tokens.  Both functions here
+cut texts there and encode every distinct piece once per worker, in batches of a bounded number of
+bytes; long texts therefore need no more memory than their own pieces.  Files of other kinds are
+encoded text by text.
 """
 
 from __future__ import annotations
 
 import os
 import re
+import string
 from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -20,63 +21,144 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ingot.llm.arrow import slices
+from ingot.llm.arrow import slices, text_bytes
 from ingot.llm.tables import read_table
 
-# A single space between two characters that are not white space.
-SAFE_BOUNDARY = re.compile(r"(?<=\S) (?=\S)")
-MARKS = (",", ".")
-# Distinct pieces remembered by a worker before it starts anew, and characters per library call.
+# Distinct pieces remembered by a worker before it starts anew, and bytes per library call.
 REMEMBERED_PIECES = 500_000
-CALL_CHARS = 1 << 20
+CALL_BYTES = 1 << 20
+# Text cut at a time; a piece is looked up once in each such slice.
+SLICE_BYTES = 1 << 22
+
+SPACE, LINE_FEED, TAB = 32, 10, 9
+_IS_WHITE = np.zeros(256, bool)
+_IS_WHITE[[*range(9, 14), *range(28, 33)]] = True
+# White space beyond ASCII as the first three bytes from its start; of U+0085 and U+00A0 only two count.
+_WIDE_WHITE = np.array([
+    int.from_bytes(chr(c).encode().ljust(3, b"\0"))
+    for c in (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
+])
+_OPENS_WIDE_WHITE = np.isin(np.arange(256), _WIDE_WHITE >> 16)
+
+# A word of Latin or Cyrillic letters in UTF-8, perhaps with the space before it.
+WORD = re.compile(rb" ?(?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf]|[\xc4-\xc8\xd0\xd1][\x80-\xbf])+")
+_IS_ALNUM = np.isin(np.arange(256), list((string.ascii_letters + string.digits).encode()))
+_OPENS_LETTER = np.isin(np.arange(256), [0xC3, 0xC4, 0xC5, 0xC6, 0xC7, 0xC8, 0xD0, 0xD1])
+# Byte-level vocabularies write each byte as one visible character; here a zero byte parts words.
+BYTE_CHARACTERS = np.arange(256, dtype="<u2")
+_HIDDEN = [*range(33), *range(127, 161), 173]
+BYTE_CHARACTERS[_HIDDEN] = np.arange(256, 256 + len(_HIDDEN))
+BYTE_CHARACTERS[0] = SPACE
+
+
+def piece_starts(data: np.ndarray, limits: np.ndarray, marks: np.ndarray | None = None) -> np.ndarray:
+    """Where the pieces of UTF-8 texts begin; ``limits`` are the offsets of the texts (one more than texts).
+
+    A text is cut before a single space between two characters that are not white space.  With
+    ``marks``, a table of 256 truth values, it is also cut around such a line feed, and between a letter
+    or digit and a marked byte.
+    """
+    noted = _OPENS_WIDE_WHITE.copy()
+    noted[SPACE] = True
+    if marks is not None:
+        noted |= marks
+        noted[LINE_FEED] = True
+    at = np.flatnonzero(noted[data])
+    wide = at[_OPENS_WIDE_WHITE[data[at]]]
+    if len(wide):
+        first, second, third = (data.take(wide + i, mode="clip").astype(np.int64) for i in range(3))
+        code = first << 16 | second << 8 | np.where(first == 0xC2, 0, third)
+        wide = wide[np.isin(code, _WIDE_WHITE)]
+        data = data.copy()
+        for i in range(3):  # tabs in their place; one more after a short one only means fewer cuts
+            data[np.minimum(wide + i, len(data) - 1)] = TAB
+    begins = np.zeros(len(data) + 1, bool)
+    begins[limits] = True
+    own, last = data[at], data[at - 1]
+    gap = (own == SPACE) | (own == LINE_FEED)
+    gap &= ~(_IS_WHITE[last] | _IS_WHITE[data.take(at + 1, mode="wrap")])
+    begins[at[gap]] = True
+    if marks is not None:
+        begins[at[gap & (own == LINE_FEED)] + 1] = True
+        lead = data[at - 2] if len(data) > 1 else last
+        letter = _OPENS_LETTER[lead] & (last >= 0x80) & ~((lead == 0xC3) & ((last == 0x97) | (last == 0xB7)))
+        begins[at[marks[own] & (_IS_ALNUM[last] | letter)]] = True
+    return np.flatnonzero(begins[:-1])
 
 
 class PieceEncoder:
-    """Token ids of texts, as little-endian unsigned 32-bit values, for a byte-level BPE file."""
+    """Token ids of texts, as little-endian unsigned 32-bit values, for a BPE file of the tokenizers library."""
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(path)
-        self._openings: dict[str, bytes] = {}
-        self._pieces: dict[str, bytes] = {}  # ids of a piece with the space before it
-        self._marks: dict[str, bytes] = {}
-        self._encode(self._marks, list(MARKS), "")
+        self._known: dict[bytes, bytes] = {}
+        self._marks = self._words = None
+        splitter = self._tokenizer.pre_tokenizer
+        if (
+            self._tokenizer.normalizer is None
+            and isinstance(splitter, pre_tokenizers.ByteLevel)
+            and splitter.use_regex
+            and not splitter.add_prefix_space
+        ):
+            # Special tokens must stay whole, so their characters are no marks.
+            special = "".join(t.content for t in self._tokenizer.get_added_tokens_decoder().values())
+            self._marks = np.isin(np.arange(256), [ord(c) for c in string.punctuation if c not in special])
+            # The same merges for words that are split already: most of the time goes into splitting.
+            self._words = Tokenizer(self._tokenizer.model)
+            self._words.pre_tokenizer = pre_tokenizers.CharDelimiterSplit(" ")
+            vocabulary = self._words.get_vocab()
+            self._sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+            self._sizes[list(vocabulary.values())] = [len(token) for token in vocabulary]
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        cut = [_cut(text) for text in texts]
-        openings = [pieces.pop(0) for pieces in cut]
-        self._learn(self._openings, set(openings), "")
-        self._learn(self._pieces, set().union(*cut), " ")
-        known = self._pieces.__getitem__
-        return [self._openings[first] + b"".join(map(known, own)) for first, own in zip(openings, cut, strict=True)]
-
-    def _learn(self, known: dict[str, bytes], pieces: set[str], before: str) -> None:
-        """Encode the pieces not known yet; a comma or full stop after a letter is a token apart."""
-        if len(known) > REMEMBERED_PIECES:
-            known.clear()
-        new = [piece for piece in pieces if piece not in known]
-        marked = [piece for piece in new if piece[-1:] in MARKS and piece[-2:-1].isalpha()]
-        plain = set(new).difference(marked)
-        plain.update(stem for piece in marked if (stem := piece[:-1]) not in known)
-        self._encode(known, list(plain), before)
-        known.update((piece, known[piece[:-1]] + self._marks[piece[-1]]) for piece in marked)
-
-    def _encode(self, known: dict[str, bytes], pieces: list[str], before: str) -> None:
-        """Library calls over pieces, balanced by their characters."""
-        call = np.cumsum([len(piece) for piece in pieces]) // CALL_CHARS
-        for batch in np.split(np.array(pieces, object), np.flatnonzero(np.diff(call)) + 1):
-            found = self._tokenizer.encode_batch_fast([before + piece for piece in batch], add_special_tokens=False)
-            known.update((piece, array("I", e.ids).tobytes()) for piece, e in zip(batch, found, strict=True))
-
-
-def _cut(text: str) -> list[str]:
-    """The pieces between safe boundaries; most texts hold no other spaces."""
-    pieces = text.split(" ")
-    if "" in pieces or list(map(str.strip, pieces)) != pieces:
-        return SAFE_BOUNDARY.split(text)
-    return pieces
+        data, limits = text_bytes(pa.array(texts, pa.large_string()))
+        starts = piece_starts(data, limits, self._marks)
+        offsets = np.append(starts, len(data))
+        pieces = pa.Array.from_buffers(
+            pa.large_binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+        ).dictionary_encode()
+        distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
+        found = pa.array(self._ids(distinct), pa.large_binary())
+        ids, ends = text_bytes(found.take(pieces.indices))
+        bounds = ends[np.searchsorted(starts, limits)].tolist()
+        ids = ids.tobytes()
+        return [ids[a:b] for a, b in zip(bounds, bounds[1:], strict=False)]
+
+    def _ids(self, pieces: list[bytes]) -> list[bytes]:
+        """Ids of each piece; those not known yet are encoded in library calls of about equal size."""
+        if len(self._known) > REMEMBERED_PIECES:
+            self._known.clear()
+        ids = list(map(self._known.get, pieces))
+        new = [i for i, own in enumerate(ids) if own is None]
+        words, others = [], []
+        for i in new:
+            (words if self._words and WORD.fullmatch(pieces[i]) else others).append(pieces[i])
+        for batch in _calls(words):
+            self._known.update(zip(batch, self._word_ids(batch), strict=True))
+        for batch in _calls(others):
+            found = self._tokenizer.encode_batch_fast([piece.decode() for piece in batch], add_special_tokens=False)
+            self._known.update((piece, array("I", e.ids).tobytes()) for piece, e in zip(batch, found, strict=True))
+        for i in new:
+            ids[i] = self._known[pieces[i]]
+        return ids
+
+    def _word_ids(self, words: list[bytes]) -> Iterator[bytes]:
+        """Ids of each word from one library call; the bytes that each token stands for tell where words end."""
+        text = BYTE_CHARACTERS[np.frombuffer(b"\0".join(words), np.uint8)].tobytes().decode("utf-16-le")
+        ids = np.array(self._words.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+        ends = np.searchsorted(np.cumsum(self._sizes[ids]), np.cumsum([len(word) for word in words])) + 1
+        bounds, ids = [0, *(4 * ends).tolist()], ids.tobytes()
+        return (ids[a:b] for a, b in zip(bounds, bounds[1:], strict=False))
+
+
+def _calls(pieces: list[bytes]) -> Iterator[list[bytes]]:
+    """Runs of pieces with about CALL_BYTES each."""
+    call = np.cumsum([len(piece) for piece in pieces]) // CALL_BYTES
+    bounds = [0, *(np.flatnonzero(np.diff(call)) + 1).tolist(), len(pieces)]
+    return (pieces[a:b] for a, b in zip(bounds, bounds[1:], strict=False) if a < b)
 
 
 @lru_cache(maxsize=2)
@@ -108,7 +190,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, column: str = "text") ->
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = token_counter(tokenizer_file)
-        for part in slices(batches, column):
+        for part in slices(batches, column, SLICE_BYTES):
             texts = [text or "" for text in part.column(column).to_pylist()]
             yield part.append_column("n_tokens", pa.array(counts(texts), pa.int64()))
 

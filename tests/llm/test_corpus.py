@@ -63,6 +63,32 @@ def test_token_counts_equal_the_tokenizer(docs, texts, tokenizer_file):
     assert [got[i].n_tokens for i in range(len(texts))] == [len(e.ids) for e in whole]
 
 
+def test_encoder_equals_the_tokenizer_around_marks_and_white_space(tokenizer_file):
+    draw = random.Random(8)
+    # Made-up texts of parts that split in different ways.
+    parts = [*"   \n\n\t\r,.'$-_×я҂中。ª½\x00\x1c\x85\xa0\u1680\u2009\u3000\u200b\u0301", "\n\n", "Word", "été", "12", "'s", "<|endoftext|>", "<|"]
+    made = ["".join(draw.choices(parts, k=draw.randint(0, 12))) for _ in range(5000)]
+    whole = Tokenizer.from_file(tokenizer_file).encode_batch(made, add_special_tokens=False)
+    got = tokens.PieceEncoder(tokenizer_file).encode(made)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in got] == [e.ids for e in whole]
+
+
+def test_plain_words_are_not_split_by_the_tokenizer(tokenizer_file, monkeypatch):
+    draw = random.Random(9)
+    made = [" ".join("".join(draw.choices("abcdé", k=9)) + draw.choice(["", ",", ".\nAnd", "!"]) for _ in range(500))]
+    encoder, split = tokens.PieceEncoder(tokenizer_file), []
+    whole = encoder._tokenizer
+
+    class Counting:
+        def encode_batch_fast(self, pieces, **options):
+            split.extend(pieces)
+            return whole.encode_batch_fast(pieces, **options)
+
+    monkeypatch.setattr(encoder, "_tokenizer", Counting())
+    assert np.frombuffer(encoder.encode(made)[0], "<u4").tolist() == whole.encode(made[0]).ids
+    assert sum(map(len, split)) < 10
+
+
 def test_packed_pieces_give_back_every_document(docs, texts, tokenizer_file):
     whole = Tokenizer.from_file(tokenizer_file).encode_batch([t or "" for t in texts], add_special_tokens=False)
     rows = packing.pack_documents(docs.select("doc_id", "text"), tokenizer_file).collect()
