@@ -14,6 +14,7 @@ import math
 import os
 import zlib
 from collections.abc import Iterator
+from operator import itemgetter
 
 import pandas as pd
 import pyarrow as pa
@@ -60,7 +61,7 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE
         encoder = piece_encoder(tokenizer_file)
         for part in slices(batches, "text", SLICE_BYTES):
             rows, starts, lengths, ids, totals = [], [], [], [], []
-            for row, own in enumerate(encoder.encode([text or "" for text in part.column("text").to_pylist()])):
+            for row, own in enumerate(encoder.encode(part.column("text"))):
                 own += end
                 at, total = 0, len(own) // 4
                 for length in piece_lengths(total, zlib.crc32(own) % HALVED_SHARE == 0, capacity):
@@ -85,18 +86,31 @@ def difference(lengths: list[int], windows: int) -> list[tuple[int, list[int]]]:
     A partial packing lists its windows from fullest to emptiest, without empty ones.  The two
     packings with the largest spread are merged until one is left.
     """
-    heap = [(-length, i, [(length, [i])]) for i, length in enumerate(lengths)]
+    # Items of a window are nested pairs until the end; joining lists at every merge takes far longer.
+    heap = [(-length, i, [(length, i)]) for i, length in enumerate(lengths)]
     heapq.heapify(heap)
     while len(heap) > 1:
         _, _, a = heapq.heappop(heap)
-        _, i, b = heapq.heappop(heap)
+        _, i, b = heap[0]
         apart = windows - len(b)  # windows of a that meet an empty one of b
         merged = a[:apart] + b[: max(0, windows - len(a))]
-        merged += [(x + y, p + q) for (x, p), (y, q) in zip(a[apart:], reversed(b[windows - len(a) :]), strict=False)]
-        merged.sort(key=lambda window: -window[0])
+        merged += [(x + y, (p, q)) for (x, p), (y, q) in zip(a[apart:], reversed(b[windows - len(a) :]), strict=False)]
+        merged.sort(key=itemgetter(0), reverse=True)
         spread = merged[0][0] - (merged[-1][0] if len(merged) == windows else 0)
-        heapq.heappush(heap, (-spread, i, merged))
-    return heap[0][2] if heap else []
+        heapq.heapreplace(heap, (-spread, i, merged))
+    return [(length, _flat(items)) for length, items in heap[0][2]] if heap else []
+
+
+def _flat(items: int | tuple) -> list[int]:
+    """The numbers in nested pairs, from left to right."""
+    flat, left = [], [items]
+    while left:
+        item = left.pop()
+        if isinstance(item, tuple):
+            left += reversed(item)
+        else:
+            flat.append(item)
+    return flat
 
 
 def pack_group(lengths: list[int], capacity: int = SEQUENCE_TOKENS) -> list[list[int]]:

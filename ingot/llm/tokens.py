@@ -10,40 +10,47 @@ encoded text by text.
 from __future__ import annotations
 
 import os
-import re
 import string
 from array import array
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ingot.llm.arrow import slices, text_bytes
 from ingot.llm.tables import read_table
 
-# Distinct pieces remembered by a worker before it starts anew, and bytes per library call.
+# Distinct pieces remembered by a worker before it forgets the rarer half, and bytes per library call.
 REMEMBERED_PIECES = 500_000
 CALL_BYTES = 1 << 20
 # Text cut at a time; a piece is looked up once in each such slice.
 SLICE_BYTES = 1 << 22
 
-SPACE, LINE_FEED, TAB = 32, 10, 9
-_IS_WHITE = np.zeros(256, bool)
-_IS_WHITE[[*range(9, 14), *range(28, 33)]] = True
+SPACE, LINE_FEED = 32, 10
 # White space beyond ASCII as the first three bytes from its start; of U+0085 and U+00A0 only two count.
 _WIDE_WHITE = np.array([
     int.from_bytes(chr(c).encode().ljust(3, b"\0"))
     for c in (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
 ])
-_OPENS_WIDE_WHITE = np.isin(np.arange(256), _WIDE_WHITE >> 16)
+
+# What a byte can be, as bits: white space, a gap to cut at, the first byte of wide white space, an ASCII
+# letter or digit, the first byte of a two-byte letter, a mark.
+WHITE, GAP, OPENS_WIDE, ALNUM, OPENS_LETTER, MARK = (np.uint8(1 << i) for i in range(6))
+_KINDS = np.zeros(256, np.uint8)
+_KINDS[[*range(9, 14), *range(28, 33)]] |= WHITE
+_KINDS[SPACE] |= GAP
+_KINDS[np.unique(_WIDE_WHITE >> 16)] |= OPENS_WIDE
+_KINDS[list((string.ascii_letters + string.digits).encode())] |= ALNUM
+_KINDS[[0xC3, 0xC4, 0xC5, 0xC6, 0xC7, 0xC8, 0xD0, 0xD1]] |= OPENS_LETTER
 
 # A word of Latin or Cyrillic letters in UTF-8, perhaps with the space before it.
-WORD = re.compile(rb" ?(?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf]|[\xc4-\xc8\xd0\xd1][\x80-\xbf])+")
-_IS_ALNUM = np.isin(np.arange(256), list((string.ascii_letters + string.digits).encode()))
-_OPENS_LETTER = np.isin(np.arange(256), [0xC3, 0xC4, 0xC5, 0xC6, 0xC7, 0xC8, 0xD0, 0xD1])
+WORD = r"^ ?(?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf]|[\xc4-\xc8\xd0\xd1][\x80-\xbf])+$"
 # Byte-level vocabularies write each byte as one visible character; here a zero byte parts words.
 BYTE_CHARACTERS = np.arange(256, dtype="<u2")
 _HIDDEN = [*range(33), *range(127, 161), 173]
@@ -58,31 +65,34 @@ def piece_starts(data: np.ndarray, limits: np.ndarray, marks: np.ndarray | None
     ``marks``, a table of 256 truth values, it is also cut around such a line feed, and between a letter
     or digit and a marked byte.
     """
-    noted = _OPENS_WIDE_WHITE.copy()
-    noted[SPACE] = True
+    table = _KINDS.copy()
     if marks is not None:
-        noted |= marks
-        noted[LINE_FEED] = True
-    at = np.flatnonzero(noted[data])
-    wide = at[_OPENS_WIDE_WHITE[data[at]]]
+        table[marks] |= MARK
+        table[LINE_FEED] |= GAP
+    kinds = table[data]
+    wide = np.flatnonzero(kinds & OPENS_WIDE)
     if len(wide):
         first, second, third = (data.take(wide + i, mode="clip").astype(np.int64) for i in range(3))
         code = first << 16 | second << 8 | np.where(first == 0xC2, 0, third)
         wide = wide[np.isin(code, _WIDE_WHITE)]
-        data = data.copy()
-        for i in range(3):  # tabs in their place; one more after a short one only means fewer cuts
-            data[np.minimum(wide + i, len(data) - 1)] = TAB
+        for i in range(3):  # one byte more after a short one only means fewer cuts
+            kinds[np.minimum(wide + i, len(data) - 1)] = WHITE
     begins = np.zeros(len(data) + 1, bool)
-    begins[limits] = True
-    own, last = data[at], data[at - 1]
-    gap = (own == SPACE) | (own == LINE_FEED)
-    gap &= ~(_IS_WHITE[last] | _IS_WHITE[data.take(at + 1, mode="wrap")])
-    begins[at[gap]] = True
+    solid = (kinds & WHITE) == 0
+    gap = (kinds[1:-1] & GAP) != 0
+    gap &= solid[:-2]
+    gap &= solid[2:]
+    begins[1:-2] = gap
     if marks is not None:
-        begins[at[gap & (own == LINE_FEED)] + 1] = True
-        lead = data[at - 2] if len(data) > 1 else last
-        letter = _OPENS_LETTER[lead] & (last >= 0x80) & ~((lead == 0xC3) & ((last == 0x97) | (last == 0xB7)))
-        begins[at[marks[own] & (_IS_ALNUM[last] | letter)]] = True
+        begins[2:-1] |= gap & (data[1:-1] == LINE_FEED)
+        letter = (kinds[:-1] & ALNUM) != 0
+        two = (kinds[:-2] & OPENS_LETTER) != 0
+        two &= data[1:-1] >= 0x80
+        two &= (data[:-2] != 0xC3) | ((data[1:-1] | 0x20) != 0xB7)
+        letter[1:] |= two
+        letter &= (kinds[1:] & MARK) != 0
+        begins[1:-1] |= letter
+    begins[limits] = True
     return np.flatnonzero(begins[:-1])
 
 
@@ -94,7 +104,10 @@ class PieceEncoder:
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(path)
-        self._known: dict[bytes, bytes] = {}
+        # Known pieces are numbered in the order they came; their ids and uses lie in that order.
+        self._numbers: defaultdict[bytes, int] = defaultdict(count().__next__)
+        self._known = pa.array([], pa.large_binary())
+        self._uses = np.zeros(0, np.int64)
         self._marks = self._words = None
         splitter = self._tokenizer.pre_tokenizer
         if (
@@ -113,45 +126,64 @@ class PieceEncoder:
             self._sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
             self._sizes[list(vocabulary.values())] = [len(token) for token in vocabulary]
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        data, limits = text_bytes(pa.array(texts, pa.large_string()))
+    def encode(self, texts: pa.Array | list[str | None]) -> list[bytes]:
+        """Ids of each text; a null has none."""
+        data, limits = text_bytes(texts if isinstance(texts, pa.Array) else pa.array(texts, pa.large_string()))
         starts = piece_starts(data, limits, self._marks)
-        offsets = np.append(starts, len(data))
-        pieces = pa.Array.from_buffers(
-            pa.large_binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data)]
-        ).dictionary_encode()
-        distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
-        found = pa.array(self._ids(distinct), pa.large_binary())
-        ids, ends = text_bytes(found.take(pieces.indices))
+        pieces = _binary(np.append(starts, len(data)), data).dictionary_encode()
+        ids, ends = text_bytes(self._ids(pieces.dictionary).take(pieces.indices))
         bounds = ends[np.searchsorted(starts, limits)].tolist()
         ids = ids.tobytes()
         return [ids[a:b] for a, b in zip(bounds, bounds[1:], strict=False)]
 
-    def _ids(self, pieces: list[bytes]) -> list[bytes]:
-        """Ids of each piece; those not known yet are encoded in library calls of about equal size."""
+    def _ids(self, pieces: pa.Array) -> pa.Array:
+        """Ids of each of some distinct pieces; only those not known yet are encoded."""
         if len(self._known) > REMEMBERED_PIECES:
-            self._known.clear()
-        ids = list(map(self._known.get, pieces))
-        new = [i for i, own in enumerate(ids) if own is None]
-        words, others = [], []
-        for i in new:
-            (words if self._words and WORD.fullmatch(pieces[i]) else others).append(pieces[i])
-        for batch in _calls(words):
-            self._known.update(zip(batch, self._word_ids(batch), strict=True))
-        for batch in _calls(others):
-            found = self._tokenizer.encode_batch_fast([piece.decode() for piece in batch], add_special_tokens=False)
-            self._known.update((piece, array("I", e.ids).tobytes()) for piece, e in zip(batch, found, strict=True))
-        for i in new:
-            ids[i] = self._known[pieces[i]]
-        return ids
-
-    def _word_ids(self, words: list[bytes]) -> Iterator[bytes]:
+            self._forget_rare()
+        own = pieces.to_numpy(zero_copy_only=False).tolist()
+        numbers = np.fromiter(map(self._numbers.__getitem__, own), np.int64, len(own))
+        new = pieces.filter(pa.array(numbers >= len(self._known)))
+        if len(new):
+            self._known = pa.concat_arrays([self._known, self._encode_new(new)])
+            self._uses = np.append(self._uses, np.zeros(len(new), np.int64))
+        self._uses[numbers] += 1
+        return self._known.take(pa.array(numbers))
+
+    def _forget_rare(self) -> None:
+        """Keep the most used pieces, of equally used ones the latest; old uses count half from then on."""
+        kept = np.sort(np.argsort(self._uses, kind="stable")[-(REMEMBERED_PIECES // 2) :])
+        pieces = list(self._numbers)
+        self._numbers = defaultdict(count(len(kept)).__next__, zip(map(pieces.__getitem__, kept.tolist()), count()))
+        self._known = self._known.take(pa.array(kept))
+        self._uses = self._uses[kept] // 2
+
+    def _encode_new(self, pieces: pa.Array) -> pa.Array:
+        """Ids of each piece, in library calls of about equal size."""
+        plain = np.zeros(len(pieces), bool)
+        if self._words:
+            plain = pc.match_substring_regex(pieces, WORD).to_numpy(zero_copy_only=False)
+        found = [self._word_ids(batch) for batch in _calls(_values(pieces, plain))]
+        for batch in _calls(_values(pieces, ~plain)):
+            encoded = self._tokenizer.encode_batch_fast([piece.decode() for piece in batch], add_special_tokens=False)
+            found.append(pa.array([array("I", e.ids).tobytes() for e in encoded], pa.large_binary()))
+        order = np.argsort(~plain, kind="stable")  # words first, as they were encoded
+        return pa.concat_arrays(found).take(pa.array(np.argsort(order)))
+
+    def _word_ids(self, words: list[bytes]) -> pa.Array:
         """Ids of each word from one library call; the bytes that each token stands for tell where words end."""
         text = BYTE_CHARACTERS[np.frombuffer(b"\0".join(words), np.uint8)].tobytes().decode("utf-16-le")
         ids = np.array(self._words.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
         ends = np.searchsorted(np.cumsum(self._sizes[ids]), np.cumsum([len(word) for word in words])) + 1
-        bounds, ids = [0, *(4 * ends).tolist()], ids.tobytes()
-        return (ids[a:b] for a, b in zip(bounds, bounds[1:], strict=False))
+        return _binary(np.append(0, 4 * ends), ids)
+
+
+def _binary(offsets: np.ndarray, data: np.ndarray) -> pa.Array:
+    """The stretches of ``data`` between neighbouring offsets, counted in bytes."""
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
+def _values(pieces: pa.Array, chosen: np.ndarray) -> list[bytes]:
+    return pieces.filter(pa.array(chosen)).to_numpy(zero_copy_only=False).tolist()
 
 
 def _calls(pieces: list[bytes]) -> Iterator[list[bytes]]:

@@ -89,6 +89,27 @@ def test_plain_words_are_not_split_by_the_tokenizer(tokenizer_file, monkeypatch)
     assert sum(map(len, split)) < 10
 
 
+def test_encoder_remembers_frequent_words_among_many_rare_ones(tokenizer_file, monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED_PIECES", 400)
+    draw = random.Random(10)
+    # Made-up words: a hundred in every text, among three hundred that never return.
+    word = lambda: "".join(draw.choices("abcdé", k=12))
+    frequent = [word() for _ in range(100)]
+    encoder, encoded = tokens.PieceEncoder(tokenizer_file), []
+    whole, words = Tokenizer.from_file(tokenizer_file), encoder._words
+
+    class Counting:
+        def encode_batch_fast(self, texts, **options):
+            encoded.extend(word for text in texts for word in text.split(" "))
+            return words.encode_batch_fast(texts, **options)
+
+    monkeypatch.setattr(encoder, "_words", Counting())
+    for _ in range(12):
+        text = " ".join(["", *draw.sample(frequent, 100), *(word() for _ in range(300))])
+        assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == whole.encode(text).ids
+    assert len(encoded) == 100 + 12 * 300
+
+
 def test_packed_pieces_give_back_every_document(docs, texts, tokenizer_file):
     whole = Tokenizer.from_file(tokenizer_file).encode_batch([t or "" for t in texts], add_special_tokens=False)
     rows = packing.pack_documents(docs.select("doc_id", "text"), tokenizer_file).collect()
